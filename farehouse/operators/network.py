@@ -1,0 +1,185 @@
+"""The network of routes: paths, journeys, connected parts and central airports.
+
+Each algorithm repeats a join and a partial aggregation until it has provably converged, however long
+that takes, and keeps its state in the shared folder so that lineage stays short.
+"""
+
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.operators.skew import skew_join
+from farehouse.operators.totals import priced
+from farehouse.schemas import DESTINATION, ORIGIN, PRICE_TOTAL, ROUTE
+from farehouse.sources.scratch import materialized
+
+_RANK_STEPS_PER_SAVE = 6
+
+
+def cheapest_paths(quotes: DataFrame, start: str) -> DataFrame:
+    """The cheapest chain of routes from ``start`` to every other airport, each route at its lowest fare ever.
+
+    Ties go to fewer hops and then to the first ``previous_airport_cd``.
+    """
+    links = materialized(
+        priced(quotes)
+        .where(F.col(DESTINATION) != start)
+        .groupBy(F.col(ORIGIN).alias("source"), F.col(DESTINATION).alias("target"))
+        .agg(F.min("quote_price").alias("price"))
+    )
+
+    def path(total: Column, hops: Column) -> Column:
+        return F.struct(
+            (total + F.col("price")).cast(PRICE_TOTAL).alias("total_price"),
+            (hops + 1).alias("hops"),
+            F.col("source").alias("previous_airport_cd"),
+        )
+
+    return _best_labels(links, start, path(F.lit(0), F.lit(0)), lambda label: path(label.total_price, label.hops))
+
+
+def earliest_arrivals(
+    offers: DataFrame, start: str, leave_at: datetime, min_connection: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """How soon chained offers reach every other place from ``start``, and whether that takes a transfer."""
+    departs_at, arrives_at = F.col("departs_at"), F.col("arrives_at")
+    links = materialized(
+        offers.where((departs_at >= leave_at) & (arrives_at > departs_at) & (F.col("destination_airport") != start))
+        .groupBy(F.col("home_airport").alias("source"), F.col("destination_airport").alias("target"), departs_at)
+        .agg(F.min(arrives_at).alias("arrives_at"))
+    )
+
+    def arrival(needs_transfer: bool) -> Column:
+        return F.struct(arrives_at, F.lit(needs_transfer).alias("needs_transfer"))
+
+    return _best_labels(
+        links, start, arrival(False), lambda label: F.when(_micros_between(label.arrives_at, departs_at) >= min_connection // timedelta(microseconds=1), arrival(True))
+    )
+
+
+def _micros_between(earlier: Column, later: Column) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier)
+
+
+def _best_labels(links: DataFrame, start: str, first: Column, extend: Callable[[Column], Column]) -> DataFrame:
+    """Spread the least label to every airport, Bellman-Ford style; only improved airports pass theirs on.
+
+    ``first`` labels the target of a link out of ``start``. ``extend`` labels the target of any other
+    link from its source's label, and is null where the link cannot be taken.
+    """
+
+    def offered(usable_links: DataFrame, label: Column) -> DataFrame:
+        return usable_links.select(F.col("target").alias("airport_cd"), label.alias("label"), F.lit(True).alias("improved"))
+
+    def least(labels: DataFrame) -> DataFrame:
+        # On a tie the label already held wins, because false sorts first.
+        winner = F.min(F.struct("label", "improved")).alias("winner")
+        return materialized(labels.dropna(subset="label").groupBy("airport_cd").agg(winner).select("airport_cd", "winner.*"))
+
+    best = least(offered(links.where(F.col("source") == start), first))
+    while not (frontier := best.where("improved")).isEmpty():
+        onward = links.join(frontier, F.col("source") == F.col("airport_cd"))
+        best = least(best.withColumn("improved", F.lit(False)).unionByName(offered(onward, extend(F.col("label")))))
+    return best.select("airport_cd", "label.*")
+
+
+def connected_networks(quotes: DataFrame) -> DataFrame:
+    """Each airport's network, named after its first airport, and that network's size.
+
+    Every airport merges into the neighbour, or itself, with the lowest hash, under a new hash each time.
+    The graph shrinks by a constant share per pass, so even a long chain needs only logarithmically many
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    ties = materialized(_both_ways(quotes.select(ROUTE).toDF("source", "target")).distinct())
+    merges = []
+    while not merges or not ties.isEmpty():
+        lots = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("code")) for end in ("source", "target")]
+        leaders = materialized(ties.groupBy(F.col("source").alias("member")).agg(F.min(F.least(*lots)).code.alias("leader")))
+        merges.append(leaders)
+        for end in ("source", "target"):
+            ties = ties.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        ties = materialized(ties.where(F.col("source") != F.col("target")).distinct())
+
+    members = merges.pop()
+    for leaders in reversed(merges):
+        members = skew_join(leaders, members.toDF("leader", "root"), "leader", "left").select(
+            "member", F.coalesce("root", "leader").alias("leader")
+        )
+    networks = members.groupBy("leader").agg(F.min("member").alias("network_id"), F.count("*").alias("n_airports"))
+    return skew_join(members, networks, "leader").select(F.col("member").alias("airport_cd"), "network_id", "n_airports")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    return links.select(F.inline(F.array(F.struct("source", "target"), back)))
+
+
+def airport_rank(quotes: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """Each airport's PageRank over the distinct routes, with a relative error of about ``tolerance`` at most.
+
+    Airports without outgoing links spread their score evenly, which only rescales the solution of
+    ``x = 1 + damping * (what x receives)``. So that system is solved and normalised once at the end.
+    """
+    routes = materialized(quotes.select(ROUTE).toDF("source", "target").distinct())
+    moves = F.col("source") != F.col("target")
+    ends = routes.select(moves.alias("moves"), F.posexplode(F.array("source", "target")).alias("end", "airport_cd"))
+    airports = ends.groupBy("airport_cd").agg(
+        F.count_if(F.col("moves") & (F.col("end") == 1)).alias("n_incoming"),
+        F.count_if(F.col("moves") & (F.col("end") == 0)).alias("n_outgoing"),
+    )
+    shares = skew_join(routes.where(moves), airports, F.col("source") == F.col("airport_cd"))
+    # A weightless link from each airport to itself keeps it, and its earlier scores, in every step.
+    links = materialized(
+        shares.select("source", "target", (damping / F.col("n_outgoing")).alias("share")).union(
+            airports.select("airport_cd", "airport_cd", F.lit(0.0))
+        )
+    )
+
+    scores, error = links.where(~moves).select("source", F.lit(1.0).alias("x0")), float("inf")
+    while error > tolerance:
+        scores, error = _extrapolated(materialized(_rank_steps(links, scores)))
+    ranks = scores.select(F.col("source").alias("airport_cd"), (F.col("x0") / scores.agg(F.sum("x0")).scalar()).alias("score"))
+    return ranks.join(airports, "airport_cd")
+
+
+def _rank_steps(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """From the scores ``x0``, add those of the next steps as ``x1``, ``x2`` and so on."""
+    for step in range(_RANK_STEPS_PER_SAVE):
+        own = [F.max(F.when(F.col("source") == F.col("target"), F.col(f"x{n}"))).alias(f"x{n}") for n in range(step + 1)]
+        received = 1 + F.sum(F.col("share") * F.col(f"x{step}"))
+        scores = skew_join(links, scores, "source").groupBy("target").agg(*own, received.alias(f"x{step + 1}"))
+        scores = scores.withColumnRenamed("target", "source")
+    return scores
+
+
+def _extrapolated(steps: DataFrame) -> tuple[DataFrame, float]:
+    """The mix of successive scores that changes least in one more step, and a bound on its error.
+
+    This reduced rank extrapolation about halves the number of steps. The last step is used as it is if
+    that does better. When all changes lie within a range of some width, normalised scores are off by
+    at most about that share.
+    """
+    n = _RANK_STEPS_PER_SAVE
+    changes = [f"(x{step + 1} - x{step})" for step in range(n)]
+    products = steps.selectExpr(*(f"coalesce(sum({a} * {b} / greatest(x{n}, 1)), 0)" for a in changes for b in changes))
+    gram = np.reshape(products.first(), (n, n))
+    weights = np.linalg.solve(gram / (np.trace(gram) or 1) + 1e-13 * np.eye(n), np.ones(n))
+    weights = (weights / weights.sum()).tolist()
+
+    mixed_change = sum(weight * F.expr(change) for weight, change in zip(weights, changes))
+    mixed, last = steps.agg(
+        *(
+            F.struct(F.sum(F.abs(change)).alias("total"), (F.max(change) - F.min(change)).alias("width"), F.max(change).alias("most"))
+            for change in (mixed_change, F.expr(changes[-1]))
+        )
+    ).first()
+    if last.total is None:
+        return steps.select("source", "x0"), 0.0
+    score, changed = F.col(f"x{n}"), last
+    if mixed.total < last.total:
+        score, changed = sum(weight * F.col(f"x{step + 1}") for step, weight in enumerate(weights)), mixed
+    error = changed.width / (1 - changed.most) if changed.most < 1 else float("inf")
+    return steps.select("source", score.alias("x0")), error
