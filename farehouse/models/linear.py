@@ -3,9 +3,8 @@
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,29 +22,32 @@ class LinearModel:
 
     def value(self, features: Features) -> Column:
         """The weighted sum of the features."""
-        return sum((weight * features[name].cast("double") for name, weight in self.weights.items()), F.lit(self.intercept))
+        return sum((weight * features[name] for name, weight in self.weights.items()), F.lit(self.intercept))
 
     def probability(self, features: Features) -> Column:
         """:meth:`value` read as log odds."""
         return 1 / (1 + F.exp(-self.value(features)))
 
 
-def fit_linear(rows: DataFrame, features: Features, label: Column) -> LinearModel:
-    """Ridge regression, solved from one pass over the rows. Without any rows the model predicts zero."""
-    with cached(_examples(rows, features, label)) as examples:
+def fit_linear(rows: DataFrame, features: Features, label: Column, penalty: float = 1e-3) -> LinearModel:
+    """Ridge regression from the normal equations. Without any rows the model predicts zero."""
+    with cached(_examples(rows, features, label, F.lit(1))) as examples:
         low, high = examples.agg(F.min("label"), F.max("label")).first()
-        if low == high:
-            return LinearModel(low or 0.0)
-        return _named(LinearRegression(solver="normal", regParam=1e-3).fit(examples), features)
+        return LinearModel(low or 0.0) if low == high else _fit(examples, features, "gaussian", penalty)
 
 
-def fit_logistic(rows: DataFrame, features: Features, label: Column, penalty: float = 1e-3) -> LinearModel:
-    """Ridge logistic regression. Unless both outcomes occur, the model predicts the smoothed base rate."""
-    with cached(_examples(rows, features, label)) as examples:
-        yes, no = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-        if not (yes and no):
-            return LinearModel(math.log((yes + 1) / (no + 1)))
-        return _named(LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5).fit(examples), features)
+def fit_logistic(
+    rows: DataFrame, features: Features, label: Column, penalty: float = 1e-3, times: str | None = None
+) -> LinearModel:
+    """Ridge logistic regression; the column ``times`` says how many cases each row stands for.
+
+    Unless both outcomes occur, the model predicts the smoothed base rate.
+    """
+    with cached(_examples(rows, features, label, F.col(times) if times else F.lit(1))) as examples:
+        cases = dict(examples.groupBy("label").sum("weight").collect())
+        if len(cases) < 2:
+            return LinearModel(math.log((cases.get(1, 0) + 1) / (cases.get(0, 0) + 1)))
+        return _fit(examples, features, "binomial", penalty)
 
 
 def clipped(value: Column, limit: float) -> Column:
@@ -53,10 +55,12 @@ def clipped(value: Column, limit: float) -> Column:
     return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(limit)), F.lit(-limit))
 
 
-def _examples(rows: DataFrame, features: Features, label: Column) -> DataFrame:
-    values = F.array(*(feature.cast("double") for feature in features.values()))
-    return rows.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
+def _examples(rows: DataFrame, features: Features, label: Column, weight: Column) -> DataFrame:
+    values = array_to_vector(F.array(*(feature.cast("double") for feature in features.values())))
+    return rows.select(values, label.cast("double"), weight.cast("double")).toDF("features", "label", "weight")
 
 
-def _named(fitted, features: Features) -> LinearModel:
+def _fit(examples: DataFrame, features: Features, family: str, penalty: float) -> LinearModel:
+    # With few features, Newton steps need far fewer passes over the data than gradient steps do.
+    fitted = GeneralizedLinearRegression(family=family, regParam=penalty, weightCol="weight", tol=1e-2).fit(examples)
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

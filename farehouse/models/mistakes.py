@@ -1,8 +1,8 @@
 """Telling mistaken prices from real sales.
 
 Nobody labels mistakes, but hindsight does: a sale lasts or ends with a moderate step, whereas a
-mistake is corrected by a huge one. The model learns that verdict from what is known on the day, so it
-can also judge the newest quotes, which are the ones about to be served.
+mistake is corrected by a huge one. The model learns that verdict from features that need no later
+pull, so it can also judge the newest quotes, which are the ones about to be served.
 """
 
 import math
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions import dates
 from farehouse.models.linear import fit_logistic
-from farehouse.operators.distributions import price_histogram, with_median
+from farehouse.operators.distributions import route_medians
 from farehouse.operators.skew import skew_join
 from farehouse.operators.totals import priced
 from farehouse.schemas import PULL_DATE, ROUTE, ROUTE_WEEKEND
@@ -21,38 +21,44 @@ from farehouse.sources.scratch import materialized
 # The next pull corrects a price if it moves it by more than this factor, towards the route's median.
 CORRECTION_FACTOR = 4
 
+_SHOWN = ["quote_id", *ROUTE, PULL_DATE, "quote_price", "median_price"]
+_FEATURES = ["below_median", "above_median", "sudden_part"]
+
 
 def score_mistakes(quotes: DataFrame) -> DataFrame:
-    """Add to every quote its route's ``median_price``, ``p_mistake`` and ``is_mistake``.
+    """Every quote's id, route, pull date and price, with ``median_price``, ``p_mistake`` and ``is_mistake``.
 
     A price of zero or less is always a mistake.
     """
+    evidence = materialized(_evidence(quotes))
+    features = {name: F.col(name) for name in _FEATURES}
+    # Rounded features take few distinct values, so the fit runs on counts and not on all quotes.
+    rounded = (F.round(name, 1).alias(name) for name in _FEATURES)
+    cases = evidence.dropna(subset="corrected").groupBy(*rounded, "corrected").count()
+    model = fit_logistic(cases, features, F.col("corrected"), penalty=1e-3, times="count")
+
+    p_mistake = F.when(F.col("quote_price") > 0, model.probability(features)).otherwise(1.0)
+    return evidence.select(*_SHOWN, p_mistake.alias("p_mistake"), (p_mistake > 0.5).alias("is_mistake"))
+
+
+def _evidence(quotes: DataFrame) -> DataFrame:
+    """How far each log price is from its route's median and from the pull before, and what came next."""
     dated = quotes.withColumn("weekend_start", dates.weekend_start(dates.departure_date()))
     log_price, log_median = F.log("quote_price"), F.log("median_price")
-    medians = with_median(price_histogram(priced(quotes))).select(*ROUTE, "median_price").distinct()
     in_order = Window.partitionBy(*ROUTE_WEEKEND).orderBy(PULL_DATE)
-    context = materialized(
+    pulls = (
         priced(dated)
         .groupBy(*ROUTE_WEEKEND, PULL_DATE)
         .agg(F.avg(log_price).alias("level"))
-        .join(medians, ROUTE)
-        .withColumns({"level_before": F.lag("level").over(in_order), "level_after": F.lead("level").over(in_order)})
-        .drop("level")
+        .join(route_medians(priced(quotes)), ROUTE)
+        .withColumns({"before": F.lag("level").over(in_order), "after": F.lead("level").over(in_order)})
+    )
+    deviation, after = log_price - log_median, F.col("after")
+    leaps = F.abs(after - log_price) > math.log(CORRECTION_FACTOR)
+    return skew_join(dated, pulls, [*ROUTE_WEEKEND, PULL_DATE], "left").select(
+        *_SHOWN,
+        F.greatest(-deviation, F.lit(0.0)).alias("below_median"),
+        F.greatest(deviation, F.lit(0.0)).alias("above_median"),
+        F.least(F.abs(deviation), F.abs(log_price - F.col("before"))).alias("sudden_part"),
+        (leaps & (F.abs(after - log_median) < F.abs(deviation))).alias("corrected"),
     )
-    known = dated.join(context, [*ROUTE_WEEKEND, PULL_DATE], "left")
-
-    deviation, after = log_price - log_median, F.col("level_after")
-    features = {
-        "below_median": F.greatest(-deviation, F.lit(0.0)),
-        "above_median": F.greatest(deviation, F.lit(0.0)),
-        "sudden_part": F.least(F.abs(deviation), F.abs(log_price - F.col("level_before"))),
-    }
-    corrected = (F.abs(after - log_price) > math.log(CORRECTION_FACTOR)) & (F.abs(after - log_median) < F.abs(deviation))
-    model = fit_logistic(priced(known).dropna(subset="level_after"), features, corrected, penalty=1e-5)
-    p_mistake = F.when(F.col("quote_price") > 0, model.probability(features)).otherwise(1.0)
-    return known.select(*quotes.columns, "median_price", p_mistake.alias("p_mistake"), (p_mistake > 0.5).alias("is_mistake"))
-
-
-def without_mistakes(quotes: DataFrame) -> DataFrame:
-    """The quotes that :func:`score_mistakes` takes to be real."""
-    return score_mistakes(quotes).where(~F.col("is_mistake")).select(quotes.columns)

@@ -1,36 +1,82 @@
-"""Predicting film ratings."""
+"""Predicting film ratings by matrix factorisation.
+
+A rating is modelled as the overall mean, plus a bias of the rater and of the film, plus the dot product
+of their tastes. Raters and films are fitted in turn (alternating least squares). Each fit needs only
+sums over ratings, so a film with a third of all ratings is aggregated in parallel like any other,
+whereas MLlib's ALS would gather its ratings in one block.
+"""
 
 from datetime import datetime
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.sources.scratch import materialized
 
-RATING_RANGE = (0.5, 5.0)
+LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
+
+# Ridge penalties. A bias is shrunk as if this many further, average ratings had been seen.
+_BIAS_PENALTY, _TASTE_PENALTY = 3.0, 2.0
 
-# A bias is shrunk as if this many further, average ratings had been seen.
-_PRIOR_RATINGS = 3
 
+def predict_ratings(
+    typed_ratings: DataFrame, cutoff: datetime, n_tastes: int = 4, sweeps: int = 4, seed: int = 123
+) -> DataFrame:
+    """The ``rating`` and ``predicted_rating`` of each rater and film first paired at or after ``cutoff``.
 
-def predict_ratings(typed_ratings: DataFrame, cutoff: datetime) -> DataFrame:
-    """The ``rating`` and ``predicted_rating`` of each rater and film first paired at or after ``cutoff``."""
-    early = F.col("timestamp") < cutoff
+    Only earlier ratings are learnt from. An unknown rater or film has no bias and no tastes.
+    """
+    earlier = F.when(F.col("timestamp") < cutoff, _on_scale(F.col("rating")))
     pairs = materialized(
         typed_ratings.dropna()
         .groupBy("rater_id", "movie_id")
-        .agg(F.avg("rating").alias("rating"), F.avg(F.when(early, F.col("rating"))).alias("known"))
+        .agg(F.avg("rating").alias("rating"), F.avg(earlier).alias("known"))
+    )
+    mean = pairs.agg(F.avg("known")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
+    training = pairs.dropna(subset="known").withColumn("above_mean", F.col("known") - mean)
+
+    # A profile is an array of the bias and the tastes. Films start from their plain bias and random tastes.
+    guesses = (F.pmod(F.xxhash64("movie_id", F.lit(seed + n)), 1000) / 1000 - 0.5 for n in range(n_tastes))
+    bias = F.sum("above_mean") / (F.count("*") + _BIAS_PENALTY)
+    films = materialized(training.groupBy("movie_id").agg(F.array(bias, *guesses).alias("profile")))
+    for _ in range(sweeps):
+        raters = _fit_profiles(training.join(films, "movie_id"), "rater_id", n_tastes)
+        films = _fit_profiles(training.join(raters, "rater_id"), "movie_id", n_tastes)
+
+    rater, film = F.col("rater"), F.col("film")
+    terms = [rater[0], film[0], *(rater[n] * film[n] for n in range(1, n_tastes + 1))]
+    predicted = _on_scale(mean + sum(F.coalesce(term, F.lit(0.0)) for term in terms))
+    return (
+        pairs.where(F.col("known").isNull())
+        .join(raters.toDF("rater_id", "rater"), "rater_id", "left")
+        .join(films.toDF("movie_id", "film"), "movie_id", "left")
+        .select("rater_id", "movie_id", "rating", predicted.alias("predicted_rating"))
     )
-    training = pairs.dropna(subset="known")
-    mean = training.agg(F.avg("known")).first()[0] or sum(RATING_RANGE) / 2
-    biases = {}
-    for key, other in (("movie_id", "rater_id"), ("rater_id", "movie_id"), ("movie_id", "rater_id")):
-        rows = training.join(biases[other], other) if biases else training.withColumn(f"{other}_bias", F.lit(0.0))
-        residual = F.col("known") - mean - F.col(f"{other}_bias")
-        biases[key] = materialized(rows.groupBy(key).agg((F.sum(residual) / (F.count("*") + _PRIOR_RATINGS)).alias(f"{key}_bias")))
-    targets = pairs.where(F.col("known").isNull())
-    for key, bias in biases.items():
-        targets = targets.join(bias, key, "left").fillna({f"{key}_bias": 0.0})
-    predicted = mean + F.col("rater_id_bias") + F.col("movie_id_bias")
-    low, high = map(F.lit, RATING_RANGE)
-    return targets.select("rater_id", "movie_id", "rating", F.greatest(F.least(predicted, high), low).alias("predicted_rating"))
+
+
+def _fit_profiles(ratings: DataFrame, key: str, n_tastes: int) -> DataFrame:
+    """The best profile of each ``key``, given the ``profile`` of the other party to each of its ratings."""
+    size = n_tastes + 1
+    penalty = np.diag([_BIAS_PENALTY] + [_TASTE_PENALTY] * n_tastes)
+
+    @F.arrow_udf("array<double>")
+    def solve(equations: pa.Array) -> pa.Array:
+        rows, columns = np.triu_indices(size)
+        sums = equations.flatten().to_numpy().reshape(-1, len(rows) + size)
+        left = np.empty((len(sums), size, size))
+        left[:, rows, columns] = left[:, columns, rows] = sums[:, :-size]
+        profiles = np.linalg.solve(left + penalty, sums[:, -size:, None])
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * size, profiles.ravel())
+
+    other = F.col("profile")
+    inputs = [F.lit(1.0), *(other[n] for n in range(1, size))]
+    products = [a * b for a, b in combinations_with_replacement(inputs, 2)]
+    products += [value * (F.col("above_mean") - other[0]) for value in inputs]
+    return materialized(ratings.groupBy(key).agg(solve(F.array(*map(F.sum, products))).alias("profile")))
+
+
+def _on_scale(rating: Column) -> Column:
+    return F.greatest(F.least(rating, F.lit(HIGHEST_RATING)), F.lit(LOWEST_RATING))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from farehouse.functions import documents, names
 from farehouse.functions.dates import WEEKENDS_AHEAD
-from farehouse.operators.responses import STATUSES, check_responses, response_files, with_document
+from farehouse.operators.responses import STATUSES, check_responses, response_files, to_quotes, with_document
 from farehouse.operators.searches import listed_routes, planned_routes
-from farehouse.schemas import SEARCHED_ROUTE
+from farehouse.schemas import ORIGIN, SEARCHED_ROUTE
 
 _REFUSALS = "array<struct<param string, errors array<string>>>"
 _MEMBERS = "map<string, variant>"
@@ -105,6 +105,24 @@ def audit_route_lists(route_lists: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def searched_code_airports(files: DataFrame) -> DataFrame:
+    """Count quotes by the home searched and the airport flown, which differ where the home is a city.
+
+    ``n_overnight`` counts those that arrive on a later UTC date than they leave.
+    """
+    return (
+        to_quotes(check_responses(files))
+        .withColumns(names.request_of(F.col("file_path")))
+        .dropna(subset="home_airport")
+        .groupBy("home_airport", ORIGIN)
+        .agg(
+            F.count("*").alias("n_quotes"),
+            F.min("quote_price").alias("min_price"),
+            F.count_if(F.col("date_arrival_key") > F.col("date_departure_key")).alias("n_overnight"),
+        )
+    )
+
+
 def _answers(files: DataFrame) -> DataFrame:
     """The day, status and route label of every response that is named after a search."""
     labelled = check_responses(files).withColumn("route_label", names.route_label_of(F.col("file_path")))

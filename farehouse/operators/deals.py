@@ -92,7 +92,7 @@ def backtest(quotes: DataFrame) -> DataFrame:
         # The calendar has one row per day.
         .join(F.broadcast(calendar), "pull_date")
         .withColumn("n_runs", n_runs)
-        .dropna(subset="deal_value")
+        .where((F.col("n_runs") > 0) & F.col("deal_value").isNotNull())
         .groupBy(F.floor("deal_value", 1).cast("decimal(12,1)").alias("score_band"))
         .agg(
             F.sum("n_runs").alias("n_deals"),

@@ -43,10 +43,9 @@ def route_percentiles(quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_median(histogram: DataFrame) -> DataFrame:
-    """Add the route's ``median_price`` to each row of a :func:`price_histogram`."""
-    median = F.sum(_share_of_percentile(50)).over(Window.partitionBy(*ROUTE)) * F.lit(Decimal("0.0001"))
-    return histogram.withColumn("median_price", median.cast("decimal(13,3)"))
+def route_medians(quotes: DataFrame) -> DataFrame:
+    """Each route's ``median_price``."""
+    return price_histogram(quotes).groupBy(*ROUTE).agg(_as_median(F.sum(_share_of_percentile(50))))
 
 
 def fare_outliers(quotes: DataFrame, factor: int = 4) -> DataFrame:
@@ -54,10 +53,17 @@ def fare_outliers(quotes: DataFrame, factor: int = 4) -> DataFrame:
     price, median = F.col("quote_price"), F.col("median_price")
     side = F.when(price * factor < median, "low").when(price > median * factor, "high")
     # Only the few outlying price levels are joined back to the quotes.
-    outlying = with_median(price_histogram(quotes)).withColumn("side", side).where((median > 0) & side.isNotNull())
-    return skew_join(quotes, outlying, [*ROUTE, "quote_price"]).select(
-        "quote_id", *ROUTE, "quote_price", "median_price", "side"
+    outlying = (
+        price_histogram(quotes)
+        .select(*ROUTE, price, _as_median(F.sum(_share_of_percentile(50)).over(Window.partitionBy(*ROUTE))))
+        .withColumn("side", side)
+        .where((median > 0) & side.isNotNull())
     )
+    return skew_join(quotes, outlying, [*ROUTE, "quote_price"]).select("quote_id", *outlying.columns)
+
+
+def _as_median(shares: Column) -> Column:
+    return (shares * F.lit(Decimal("0.0001"))).cast("decimal(13,3)").alias("median_price")
 
 
 def _share_of_percentile(percent: int) -> Column:

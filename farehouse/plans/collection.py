@@ -42,5 +42,10 @@ def audit_route_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection_audit.audit_route_lists(*_lists_and_files(spark, data_dir))
 
 
+def searched_code_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which airports each searched home's fares leave from, and how many of them land a day later."""
+    return collection_audit.searched_code_airports(read_table(spark, data_dir, "raw_responses"))
+
+
 def _lists_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "route_lists"), read_table(spark, data_dir, "raw_responses")

@@ -1,6 +1,6 @@
 """The collection queries' results for their default parameters, in DuckDB SQL."""
 
-from farehouse.plans.common_sql import DATED_QUOTES, RESPONSES, SEARCHED, friday_of, requests
+from farehouse.plans.common_sql import DATED_QUOTES, LANDED_QUOTES, RESPONSES, SEARCHED, friday_of, requests, time_at
 from farehouse.plans.offers_sql import MATCH_OFFERS
 
 COLLECT_QUOTES = f"""
@@ -46,3 +46,12 @@ AUDIT_ROUTE_LISTS = f"""
     LEFT JOIN ({RESPONSES}) ON file_path[12:] = file
     GROUP BY {SEARCHED}, times_listed
 """
+
+SEARCHED_CODE_AIRPORTS = f"""
+    SELECT name.home AS home_airport, origin_airport_cd, count(*) AS n_quotes, min(quote_price) AS min_price,
+           count(*) FILTER (strftime({time_at("doc", "$.data[0].aTimeUTC")}, '%Y%m%d')::INT > date_departure_key)
+               AS n_overnight
+    FROM ({LANDED_QUOTES}) JOIN ({RESPONSES}) USING (file_path)
+    WHERE name.weekend <> ''
+    GROUP BY ALL
+"""

@@ -9,7 +9,6 @@ from farehouse.models.buy_or_wait import fall_probabilities
 from farehouse.operators.deals import compute_deals, pulled_before
 from farehouse.operators.ratings import type_ratings
 from farehouse.plans import defaults
-from farehouse.schemas import PULL_DATE, ROUTE
 from farehouse.sources.dataset import read_table
 
 
@@ -35,15 +34,13 @@ def cluster_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_mistake_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every quote the chance that its price is a mistake and not a sale."""
-    return mistakes.score_mistakes(read_table(spark, data_dir, "quote_fact")).select(
-        "quote_id", *ROUTE, PULL_DATE, "quote_price", "median_price", "p_mistake", "is_mistake"
-    )
+    return mistakes.score_mistakes(read_table(spark, data_dir, "quote_fact"))
 
 
 def vetted_deals(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Score the deals with mistaken prices left out, so that none is served or skews an average."""
-    history = pulled_before(read_table(spark, data_dir, "quote_fact"), run_date)
-    return compute_deals(mistakes.without_mistakes(history), run_date)
+    scored = mistakes.score_mistakes(pulled_before(read_table(spark, data_dir, "quote_fact"), run_date))
+    return compute_deals(scored.where(~scored.is_mistake), run_date)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, cutoff: datetime = defaults.RATING_CUTOFF) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.jobs import upkeep
+from farehouse.jobs import staging, upkeep
 from farehouse.operators import digest, payloads, subscribers
 from farehouse.operators.deals import compute_deals, pulled_on
 from farehouse.plans import defaults
@@ -25,6 +25,14 @@ def column_layout_payloads(spark: SparkSession, data_dir: str, run_date: date =
     return payloads.column_layout_payloads(users, top, pulled_on(quotes, run_date))
 
 
+def stage_payloads(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
+    """Check each subscriber's payload and stage it under its object key."""
+    users, quotes = _users_and_quotes(spark, data_dir)
+    area = staging.StagingArea(spark, new_folder(spark, "staging"))
+    staging.stage_payloads(users, compute_deals(quotes, run_date), pulled_on(quotes, run_date), area, run_date)
+    return area.read(run_date)
+
+
 def city_digest(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """List each subscriber's best deals, also where their home is a city code or is typed loosely."""
     users, quotes = _users_and_quotes(spark, data_dir)

@@ -50,6 +50,7 @@ def get_session(
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

@@ -10,9 +10,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from farehouse import schemas
-from farehouse.functions.names import day_folder
+from farehouse.functions.names import day_folder, pull_date_of
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LOOSE_FILES = {"format": "binaryFile", "schema": _BINARY_FILE, "pathGlobFilter": "*.json"}
@@ -32,23 +33,27 @@ def read_loose_files(spark: SparkSession, root: str, day: date | None = None) ->
 
 def stream_loose_files(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
     """Follow all day folders for new ``.json`` files, however old their modification time."""
-    files = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_landed(files.load(f"{root}/*", **_LOOSE_FILES))
+    return _as_landed(_follower(spark, files_per_batch).load(f"{root}/*", **_LOOSE_FILES))
 
 
-def read_bundles(spark: SparkSession, root: str) -> DataFrame:
-    """Read all bundles below ``root``. A damaged bundle stops the job, as it may hide many answers."""
-    return spark.read.load(root, **_BUNDLES)
+def read_bundles(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+    """Read one day's bundles, or all. A damaged bundle stops the job, as it may hide many answers."""
+    return spark.read.load(f"{root}/pull_date={day}" if day else root, **_BUNDLES)
 
 
 def stream_bundles(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
     """Follow ``root`` for new bundles, however old their modification time."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(root, **_BUNDLES)
+    return _follower(spark, files_per_batch).load(root, **_BUNDLES)
 
 
 def write_bundles(files: DataFrame, root: str) -> None:
-    """Add answers to the landing area as bundles."""
-    files.write.mode("append").options(**JSON_WRITE_OPTIONS).json(root)
+    """Add answers to the landing area as bundles, in a folder per pull date."""
+    dated = files.withColumn("pull_date", pull_date_of(F.col("file_path")))
+    dated.write.mode("append").options(**JSON_WRITE_OPTIONS).partitionBy("pull_date").json(root)
+
+
+def _follower(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def _as_landed(files: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Where the jobs keep their tables."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.session import configure
+from farehouse.sources import filesystem
 from farehouse.sources.day_table import DayTable
 from farehouse.sources.landing import JSON_WRITE_OPTIONS
 from farehouse.sources.scratch import new_folder
@@ -83,9 +86,20 @@ class Warehouse:
         """One small, mergeable summary per pull date."""
         return SummaryTable(self.spark, f"{self.root}/coverage_sketches", schemas.COVERAGE_SKETCHES)
 
-    def read_deals(self) -> DataFrame:
-        """The deals of the latest run."""
-        return self.spark.read.schema(schemas.DEALS).parquet(f"{self.root}/deals")
+    def read_deals(self, run_date: date | None = None) -> DataFrame:
+        """The deals of the latest run. If that wasn't on ``run_date``, reading them fails."""
+        deals = self.spark.read.schema(schemas.DEALS).parquet(f"{self.root}/deals")
+        if run_date is None:
+            return deals
+        check = F.assert_true(F.col("deal_date") == run_date, f"the deals table was not built for {run_date}")
+        return deals.where(check.isNull())
+
+    def fare_tables(self) -> dict[str, DataFrame]:
+        """The history and, once they are built, the deals, by table name."""
+        tables = {"quote_fact": self.quotes.read()}
+        if filesystem.exists(self.spark, f"{self.root}/deals"):
+            tables["deals"] = self.read_deals()
+        return tables
 
     def replace_deals(self, deals: DataFrame) -> None:
         """Replace the whole deals table."""
