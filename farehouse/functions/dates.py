@@ -1,5 +1,7 @@
 """The weekend calendar, date keys and epoch times."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(((micros - F.pmod(micros, _MICROS_PER_DAY)) / _MICROS_PER_DAY).cast("int"))
 
 
+def micros_after(instant: Column | str, wait: timedelta) -> Column:
+    """The epoch microseconds of a timestamp plus a wait, unaffected by changes of the local clock."""
+    return F.unix_micros(instant) + F.lit(wait // timedelta(microseconds=1))
+
+
 def midnight_millis(day: Column | str) -> Column:
     """The epoch milliseconds at which a date starts in UTC."""
     return F.unix_date(day).cast("bigint") * (_MICROS_PER_DAY // 1000)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farehouse.schemas import PRICE
+from farehouse.schemas import PRICE, PRICE_TOTAL
 
 # Every price lies strictly between minus and plus this many cents.
 _CENTS_LIMIT = 10**12
@@ -31,6 +31,17 @@ def from_cents(cents: Column) -> Column:
     return cents * F.lit(Decimal("0.01"))
 
 
+def sum_prices(price: Column) -> Column:
+    """The exact sum of prices, as an aggregate.
+
+    A decimal sum rebuilds a big integer for every row. Here the high and low bits of the cents are added
+    up as two bigints, which is several times cheaper and holds eight trillion prices of any size.
+    """
+    cents = to_cents(price)
+    high, low = F.sum(F.shiftright(cents, 20)), F.sum(cents.bitwiseAND(2**20 - 1))
+    return from_cents(high.cast("decimal(19,0)") * 2**20 + low).cast(PRICE_TOTAL)
+
+
 def recency_key(day: Column, price: Column) -> Column:
     """One integer that is greatest for the newest day and, within it, for the lowest price.
 

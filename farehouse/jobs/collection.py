@@ -15,7 +15,8 @@ from farehouse.sources.warehouse import Warehouse
 
 _REQUEST_KEY = "home_airport string, destination_airport string, weekend_no int"
 _ANSWERS = f"{schemas.LANDED_FILES}, {_REQUEST_KEY}, pull_date date"
-_ANSWER_BODY = f"search_params struct<{_REQUEST_KEY}>, data array<struct<offer_id bigint, price {schemas.PRICE}, local_date date>>"
+_OFFER = f"offer_id bigint, price {schemas.PRICE}, local_date date"
+_ANSWER_BODY = f"search_params struct<{_REQUEST_KEY}>, data array<struct<{_OFFER}>>"
 
 
 def plan_day(spark: SparkSession, route_list_path: str, run_date: date) -> DataFrame:

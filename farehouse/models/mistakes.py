@@ -10,11 +10,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions import dates
 from farehouse.models.linear import fit_logistic
 from farehouse.operators.distributions import route_medians
 from farehouse.operators.skew import skew_join
-from farehouse.operators.totals import priced
+from farehouse.operators.totals import priced, with_weekend_start
 from farehouse.schemas import PULL_DATE, ROUTE, ROUTE_WEEKEND
 from farehouse.sources.scratch import materialized
 
@@ -35,7 +34,7 @@ def score_mistakes(quotes: DataFrame) -> DataFrame:
     # Rounded features take few distinct values, so the fit runs on counts and not on all quotes.
     rounded = (F.round(name, 1).alias(name) for name in _FEATURES)
     cases = evidence.dropna(subset="corrected").groupBy(*rounded, "corrected").count()
-    model = fit_logistic(cases, features, F.col("corrected"), penalty=1e-3, times="count")
+    model = fit_logistic(cases, features, F.col("corrected"), times="count")
 
     p_mistake = F.when(F.col("quote_price") > 0, model.probability(features)).otherwise(1.0)
     return evidence.select(*_SHOWN, p_mistake.alias("p_mistake"), (p_mistake > 0.5).alias("is_mistake"))
@@ -43,7 +42,7 @@ def score_mistakes(quotes: DataFrame) -> DataFrame:
 
 def _evidence(quotes: DataFrame) -> DataFrame:
     """How far each log price is from its route's median and from the pull before, and what came next."""
-    dated = quotes.withColumn("weekend_start", dates.weekend_start(dates.departure_date()))
+    dated = with_weekend_start(quotes)
     log_price, log_median = F.log("quote_price"), F.log("median_price")
     in_order = Window.partitionBy(*ROUTE_WEEKEND).orderBy(PULL_DATE)
     pulls = (

@@ -16,7 +16,8 @@ _MEMBERS = "map<string, variant>"
 def api_error_summary(files: DataFrame) -> DataFrame:
     """Count the service's refusals by day, parameter and text. A plain-text refusal has no parameter."""
     document = F.col("document")
-    plain = F.struct(F.lit("").alias("param"), F.array(documents.value_at(document, "$.message", "string")).alias("errors"))
+    text = documents.value_at(document, "$.message", "string")
+    plain = F.struct(F.lit("").alias("param"), F.array(text).alias("errors"))
     refusals = F.coalesce(documents.value_at(document, "$.message", _REFUSALS), F.array(plain))
     # Few bodies need parsing: a member called "message" is either spelt out or has an escaped letter.
     candidates = response_files(files).where(

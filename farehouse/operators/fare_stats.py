@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions import dates, prices
-from farehouse.operators.totals import daily_totals, priced, weekend_lows
+from farehouse.operators.totals import (
+    daily_totals,
+    merged_figures,
+    price_figures,
+    priced,
+    weekend_lows,
+    with_weekend_start,
+)
 from farehouse.schemas import DESTINATION, ORIGIN, PRICE, PRICE_TOTAL, PULL_DATE, ROUTE, ROUTE_WEEKEND
 
 
@@ -20,7 +27,8 @@ def price_drops(quotes: DataFrame, min_drop: Decimal = Decimal("0.2")) -> DataFr
     price, previous = F.col("quote_price"), F.col("previous_price")
     return (
         weekend_lows(priced(quotes))
-        .withColumns({"previous_date": F.lag("pull_date").over(in_order), "previous_price": F.lag(price).over(in_order)})
+        .withColumn("previous_date", F.lag("pull_date").over(in_order))
+        .withColumn("previous_price", F.lag(price).over(in_order))
         .where(price <= previous * F.lit(1 - min_drop))
         .withColumn("saving", (previous - price).cast(PRICE))
     )
@@ -71,35 +79,27 @@ def fare_rollup(quotes: DataFrame) -> DataFrame:
     before the four grains multiply the rows, and the count of distinct days stays exact.
     """
     keys = [*ROUTE, "departure_month"]
-    day = F.unix_date(PULL_DATE)
-    months = quotes.groupBy(
-        *ROUTE, (F.col("date_departure_key") / 100).cast("int").alias("departure_month"), F.shiftright(day, 6).alias("span")
-    ).agg(
-        F.count("*").alias("n_quotes"),
-        F.count_if("direct_flight").alias("n_direct"),
-        F.sum("quote_price").alias("total_price"),
-        F.min("quote_price").alias("min_price"),
-        F.max("quote_price").alias("max_price"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 64))).alias("days"),
+    day, month = F.unix_date(PULL_DATE), (F.col("date_departure_key") / 100).cast("int")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 64))
+    months = (
+        quotes.withColumns({"departure_month": month, "span": F.shiftright(day, 6)})
+        .groupBy(*keys, "span")
+        .agg(*price_figures(), F.count_if("direct_flight").alias("n_direct"), F.bit_or(day_bit).alias("days"))
     )
-    figures = [
-        *(F.sum(name).alias(name) for name in ("n_quotes", "n_direct", "total_price")),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-    ]
+    figures = [*merged_figures(), F.sum("n_direct").alias("n_direct")]
     grain = (
         F.when(F.grouping(ORIGIN) == 1, "all")
         .when(F.grouping(DESTINATION) == 1, "origin")
         .when(F.grouping("departure_month") == 1, "route")
         .otherwise("month")
     )
-    average = prices.mean_price(F.col("total_price").cast(PRICE_TOTAL), "n_quotes")
+    average = prices.mean_price("total_price", "n_quotes").alias("average_price")
     return (
         months.groupingSets([["span", *keys[:depth]] for depth in range(len(keys) + 1)], "span", *keys)
         .agg(grain.alias("grain"), *figures, F.bit_or("days").alias("days"))
         .groupBy("grain", *keys)
         .agg(*figures, F.sum(F.bit_count("days")).alias("n_pull_days"))
-        .select("grain", *keys, "n_quotes", "n_direct", "n_pull_days", "min_price", "max_price", average.alias("average_price"))
+        .select("grain", *keys, "n_quotes", "n_direct", "n_pull_days", "min_price", "max_price", average)
     )
 
 
@@ -121,8 +121,8 @@ def direct_flight_premium(quotes: DataFrame) -> DataFrame:
     direct, price = F.col("direct_flight"), F.col("quote_price")
     n_weekends = F.count("*")
     return (
-        priced(quotes)
-        .groupBy(*ROUTE, dates.weekend_start(dates.departure_date()).alias("weekend_start"))
+        with_weekend_start(priced(quotes))
+        .groupBy(*ROUTE_WEEKEND)
         .agg(F.min(F.when(direct, price)).alias("direct"), F.min(F.when(~direct, price)).alias("connecting"))
         .dropna(subset=["direct", "connecting"])
         .groupBy(*ROUTE)

@@ -37,13 +37,8 @@ def stratified_sample(
     Rows are drawn in the order of a seeded hash of their unique ``key``.
     """
     share = Fraction(str(fraction))
-    size, quota = F.col("_size"), F.col("_quota")
     keyed = rows.withColumns({"_stratum": F.struct(*strata), "_lot": F.xxhash64(F.lit(seed), key)})
-    quotas = (
-        rows.groupBy(*strata)
-        .agg(F.count("*").alias("_size"))
-        .select(F.struct(*strata).alias("_stratum"), size)
-        .withColumn("_quota", F.call_function("div", size * share.numerator + share.denominator - 1, F.lit(share.denominator)))
-    )
-    numbered = with_row_number(skew_join(keyed, quotas, "_stratum"), strata, ["_lot", key], "_draw", sized_by=rows)
+    size, quota = F.col("_size"), F.ceil(F.col("_size") * share.numerator / share.denominator)
+    sizes = rows.groupBy(*strata).agg(F.count("*").alias("_size")).select(F.struct(*strata).alias("_stratum"), size)
+    numbered = with_row_number(skew_join(keyed, sizes, "_stratum"), strata, ["_lot", key], "_draw", sized_by=rows)
     return numbered.where(F.col("_draw") <= quota).select(*rows.columns, (size / quota).alias("weight"))

@@ -51,15 +51,16 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     of that; counts are off by less than a fifth of that share.
     """
     reported, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
-    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
+    sketch = F.expr(f"approx_top_k_accumulate(value, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        rows.select(F.col(column).alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .dropna()
+        rows.dropna(subset=column)
+        .select(F.col(column).alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", "value", F.lit(tracked)).alias("sketch"), F.count("*").alias("n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
         # Grouping by a constant, unlike a global aggregate, yields no row for an empty input.
         .groupBy(F.lit(True))
-        .agg(F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias("top"), F.sum("n").alias("n_total"))
+        .agg(top.alias("top"), F.sum("n").alias("n_total"))
         .select(F.inline("top").alias(column, "approx_count"), "n_total")
         .where(F.col("approx_count") >= 0.75 * min_share * F.col("n_total"))
     )

@@ -1,12 +1,15 @@
 """Joins and ordered windows that hold up when one airport or route has a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.sources.scratch import materialized
 
+Order = Sequence[Column | str]
+
 HOT_GROUP_ROWS_SETTING = "spark.farehouse.hotGroupRows"
 
 _HOT_GROUP_ROWS = 100_000
@@ -24,9 +27,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
     """Keep each group's first ``k`` rows, numbered from 1 in the column ``name``.
 
     For ``k`` up to 1,000 Spark cuts every group to ``k`` rows per task before it shuffles.
@@ -36,11 +37,7 @@ def top_per_group(
 
 
 def with_row_number(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    sized_by: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, sized_by: DataFrame | None = None
 ) -> DataFrame:
     """Number all rows of each group from 1, as a bigint. See :func:`with_running`."""
     return with_running(rows, keys, order, sums={name: F.lit(1)}, sized_by=sized_by)
@@ -49,7 +46,7 @@ def with_row_number(
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     sums: dict[str, Column] | None = None,
     minima: dict[str, Column] | None = None,
     sized_by: DataFrame | None = None,
@@ -60,38 +57,49 @@ def with_running(
     least as large. Groups over ``spark.farehouse.hotGroupRows`` are cut into ordered slices; each slice
     runs on its own and is then corrected by the totals of the slices before it. The result is exact.
     """
-    sums, minima = sums or {}, minima or {}
-    measures = {name: (F.sum, value) for name, value in sums.items()}
-    measures |= {name: (F.min, value) for name, value in minima.items()}
-
-    def accumulate(frame: DataFrame, groups: Sequence[str]) -> DataFrame:
-        so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return frame.withColumns({name: total(value).over(so_far) for name, (total, value) in measures.items()})
-
+    measures = [_Measure(name, value, F.sum, _add) for name, value in (sums or {}).items()]
+    measures += [_Measure(name, value, F.min, F.least) for name, value in (minima or {}).items()]
     is_hot = _in_hot_group(rows if sized_by is None else sized_by, keys)
     if is_hot is None:
-        return accumulate(rows, keys)
+        return _accumulate(rows, keys, order, measures)
+    cold = _accumulate(rows.where(~is_hot), keys, order, measures)
+    return cold.unionByName(_accumulate_in_slices(rows.where(is_hot), keys, order, measures))
+
 
-    # Range bounds come from a sample, so the slices are stored before they are read twice.
-    sliced = materialized(rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(*keys))
+class _Measure(NamedTuple):
+    name: str
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def _add(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
+
+
+def _accumulate(rows: DataFrame, keys: Sequence[str], order: Order, measures: list[_Measure]) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({m.name: m.aggregate(m.value).over(so_far) for m in measures})
+
+
+def _accumulate_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, measures: list[_Measure]) -> DataFrame:
+    # Range bounds come from a random sample, so the slices are stored before they are read twice.
+    sliced = materialized(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced, slice_key = sliced.withColumn("_group", F.struct(*keys)), ["_group", "_slice"]
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(m.aggregate(F.col(m.name)).over(earlier).alias(m.name) for m in measures))
     carried = (
-        sliced.groupBy("_group", "_slice")
-        .agg(*(total(value).alias(name) for name, (total, value) in measures.items()))
-        .select(
-            "_group",
-            "_slice",
-            F.struct(*(total(name).over(earlier).alias(name) for name, (total, _) in measures.items())).alias("_before"),
-        )
+        sliced.groupBy(slice_key)
+        .agg(*(m.aggregate(m.value).alias(m.name) for m in measures))
+        .select(*slice_key, before.alias("_before"))
+    )
+    return (
+        _accumulate(sliced, slice_key, order, measures)
+        # The broadcast holds at most one row per hot group plus one per shuffle partition.
+        .join(F.broadcast(carried), slice_key)
+        .withColumns({m.name: m.combine(F.col(m.name), F.col("_before")[m.name]) for m in measures})
+        .drop(*slice_key, "_before")
     )
-    before = F.col("_before")
-    corrected = {name: F.coalesce(F.col(name) + before[name], name, before[name]) for name in sums}
-    corrected |= {name: F.least(name, before[name]) for name in minima}
-    # The broadcast holds at most one row per hot group plus one per shuffle partition.
-    hot = accumulate(sliced, ["_group", "_slice"]).join(F.broadcast(carried), ["_group", "_slice"])
-    hot = hot.withColumns(corrected).drop("_group", "_slice", "_before")
-    return accumulate(rows.where(~is_hot), keys).unionByName(hot)
 
 
 def _in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -14,29 +14,34 @@ from farehouse.functions import dates, prices
 from farehouse.schemas import PRICE_TOTAL, PULL_DATE, ROUTE
 
 
+def price_figures() -> list[Column]:
+    """Aggregates of quotes: ``n_quotes``, ``total_price``, ``min_price`` and ``max_price``."""
+    return [
+        F.count("*").alias("n_quotes"),
+        prices.sum_prices(F.col("quote_price")).alias("total_price"),
+        F.min("quote_price").alias("min_price"),
+        F.max("quote_price").alias("max_price"),
+    ]
+
+
+def merged_figures() -> list[Column]:
+    """Aggregates that combine rows of :func:`price_figures`."""
+    return [
+        F.sum("n_quotes").alias("n_quotes"),
+        F.sum("total_price").cast(PRICE_TOTAL).alias("total_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    ]
+
+
 def route_totals(quotes: DataFrame, by: Sequence[Column | str] = ROUTE) -> DataFrame:
     """The totals of the quotes of each route, or of each group of ``by``."""
-    price = F.col("quote_price")
-    return _combine(quotes, by, F.count("*"), price, price, price, F.col(PULL_DATE))
+    return quotes.groupBy(*by).agg(*price_figures(), *_latest_low(PULL_DATE))
 
 
 def merge_totals(totals: DataFrame, by: Sequence[Column | str] = ROUTE) -> DataFrame:
     """Combine several rows of totals per route into one."""
-    return _combine(totals, by, F.sum("n_quotes"), *map(F.col, ("total_price", "min_price", "max_price", "last_pull_date")))
-
-
-def _combine(
-    rows: DataFrame, by: Sequence[Column | str], count: Column, total: Column, low: Column, high: Column, day: Column
-) -> DataFrame:
-    latest = F.max(prices.recency_key(day, F.col("quote_price")))
-    return rows.groupBy(*by).agg(
-        count.alias("n_quotes"),
-        F.sum(total).cast(PRICE_TOTAL).alias("total_price"),
-        F.min(low).alias("min_price"),
-        F.max(high).alias("max_price"),
-        prices.day_of_key(latest).alias("last_pull_date"),
-        prices.price_of_key(latest).alias("quote_price"),
-    )
+    return totals.groupBy(*by).agg(*merged_figures(), *_latest_low("last_pull_date"))
 
 
 def with_score(totals: DataFrame, price: str = "quote_price") -> DataFrame:
@@ -46,18 +51,29 @@ def with_score(totals: DataFrame, price: str = "quote_price") -> DataFrame:
 
 
 def daily_totals(quotes: DataFrame) -> DataFrame:
-    """Totals per route and ``pull_date``. However hot a route is, it has only one row per day here."""
-    return route_totals(quotes, [*ROUTE, F.col(PULL_DATE).alias("pull_date")]).drop("last_pull_date", "quote_price")
+    """Price figures per route and ``pull_date``. However hot a route is, it has only one row per day here."""
+    return quotes.groupBy(*ROUTE, F.col(PULL_DATE).alias("pull_date")).agg(*price_figures())
 
 
 def weekend_lows(quotes: DataFrame) -> DataFrame:
     """The lowest ``quote_price`` per route, ``weekend_start`` and ``pull_date``."""
-    weekend = dates.weekend_start(dates.departure_date())
-    return quotes.groupBy(*ROUTE, weekend.alias("weekend_start"), F.col(PULL_DATE).alias("pull_date")).agg(
-        F.min("quote_price").alias("quote_price")
+    return (
+        with_weekend_start(quotes)
+        .groupBy(*ROUTE, "weekend_start", F.col(PULL_DATE).alias("pull_date"))
+        .agg(F.min("quote_price").alias("quote_price"))
     )
 
 
+def with_weekend_start(quotes: DataFrame) -> DataFrame:
+    """Add the Friday of the weekend on which each quoted flight leaves."""
+    return quotes.withColumn("weekend_start", dates.weekend_start(dates.departure_date()))
+
+
 def priced(quotes: DataFrame) -> DataFrame:
-    """The quotes with a positive price; the service sends zero when it has none."""
+    """The quotes with a positive price; any other is no real fare."""
     return quotes.where(F.col("quote_price") > 0)
+
+
+def _latest_low(day: str) -> list[Column]:
+    latest = F.max(prices.recency_key(F.col(day), F.col("quote_price")))
+    return [prices.day_of_key(latest).alias("last_pull_date"), prices.price_of_key(latest).alias("quote_price")]

@@ -16,7 +16,6 @@ from farehouse.schemas import REQUEST, SEARCHED_ROUTE
 
 _FIRST_HOP = ["home_airport", "via_airport"]
 _SECOND_HOP = ["via_airport", "destination_airport"]
-_MICROSECOND = timedelta(microseconds=1)
 
 
 def round_trips(routes: DataFrame, offers: DataFrame, run_date: date) -> DataFrame:
@@ -73,7 +72,7 @@ def self_transfer_trips(
     flights = offers.where(moves & F.col("price").isNotNull())
     detours = _detours(routes.where(moves), flights.select(*SEARCHED_ROUTE).distinct())
 
-    ready_at = F.unix_micros("arrives_at") + min_layover // _MICROSECOND
+    ready_at = dates.micros_after("arrives_at", min_layover)
     firsts = (
         weekend_offers(flights.dropna(subset="arrives_at"), run_date)
         .withColumnRenamed("destination_airport", "via_airport")
@@ -86,9 +85,8 @@ def self_transfer_trips(
         .groupBy(*_SECOND_HOP, F.unix_micros("departs_at").alias("at"))
         .agg(F.min(fare()).alias("second"))
     )
-    paired = _with_cheapest_onward(
-        skew_join(firsts, detours, _FIRST_HOP), seconds, (max_layover - min_layover) // _MICROSECOND
-    )
+    slack = (max_layover - min_layover) // timedelta(microseconds=1)
+    paired = _with_cheapest_onward(skew_join(firsts, detours, _FIRST_HOP), seconds, slack)
 
     trip = F.struct(
         (F.col("first.price") + F.col("second.price")).alias("total_price"),
@@ -100,8 +98,8 @@ def self_transfer_trips(
     return (
         paired.groupBy(*REQUEST)
         .agg(F.min(trip).alias("trip"))
+        .select(*REQUEST, "trip.via_airport", "trip.first_offer_id", "trip.second_offer_id", "trip.total_price")
         .join(singles, REQUEST, "left")
-        .select(*REQUEST, "trip.via_airport", "trip.first_offer_id", "trip.second_offer_id", "trip.total_price", "single_price")
     )
 
 

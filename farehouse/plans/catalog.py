@@ -12,7 +12,8 @@ from farehouse import plans
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of this package that takes a session and a data folder."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "farehouse.plans."))
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

@@ -4,7 +4,8 @@ from farehouse.plans.common_sql import DATED_QUOTES, LANDED_QUOTES, RESPONSES, S
 from farehouse.plans.offers_sql import MATCH_OFFERS
 
 COLLECT_QUOTES = f"""
-    SELECT {SEARCHED}, weekend_no, object_key, if(offer_id IS NULL, 'empty', 'ok') AS status, offer_id, price, local_date
+    SELECT {SEARCHED}, weekend_no, object_key, if(offer_id IS NULL, 'empty', 'ok') AS status,
+           offer_id, price, local_date
     FROM (SELECT DISTINCT * FROM ({requests("2024-02-29")}))
     LEFT JOIN (FROM ({MATCH_OFFERS}) WHERE price_rank = 1) USING ({SEARCHED}, weekend_no)
 """
@@ -18,7 +19,9 @@ WEEKEND_CALENDAR = f"""
     SELECT pull_date, n AS weekend_no, friday AS date_from, friday + 2 AS date_to,
            strftime(pull_date, '%d-%m-%Y') AS folder_label,
            count(*) FILTER (departure BETWEEN friday AND friday + 3) AS n_quotes
-    FROM (SELECT *, {friday_of("pull_date")} + 7 * n AS friday FROM ({DATED_QUOTES}), unnest([1, 2, 3, 4]) AS weekends(n))
+    FROM (
+        SELECT *, {friday_of("pull_date")} + 7 * n AS friday FROM ({DATED_QUOTES}), unnest([1, 2, 3, 4]) AS weekends(n)
+    )
     GROUP BY ALL
 """
 
@@ -42,7 +45,10 @@ AUDIT_ROUTE_LISTS = f"""
                 WHEN times_listed > 1 THEN 'repeated' WHEN n_files = 0 THEN 'unsearched'
                 WHEN bool_and(status = 'api_error') THEN 'refused' WHEN n_ok = 0 THEN 'no_fares'
                 ELSE 'fine' END AS verdict
-    FROM (SELECT {SEARCHED}, object_key[12:] AS file, count(*) AS times_listed FROM ({requests("2024-02-29")}) GROUP BY ALL)
+    FROM (
+        SELECT {SEARCHED}, object_key[12:] AS file, count(*) AS times_listed
+        FROM ({requests("2024-02-29")}) GROUP BY ALL
+    )
     LEFT JOIN ({RESPONSES}) ON file_path[12:] = file
     GROUP BY {SEARCHED}, times_listed
 """

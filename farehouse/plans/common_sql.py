@@ -106,7 +106,8 @@ DATED_QUOTES = f"""
 
 RESPONSES = rf"""
     SELECT *, contains(body, 'search_id') AS healthy,
-           regexp_extract(file_path, '^.{{11}}([^_]*)_([^_]*)_([1-4])\.json$', ['home', 'destination', 'weekend']) AS name,
+           regexp_extract(file_path, '^.{{11}}([^_]*)_([^_]*)_([1-4])\.json$', ['home', 'destination', 'weekend'])
+               AS name,
            CASE WHEN doc IS NULL OR json_type(doc) <> 'OBJECT' THEN 'malformed'
                 WHEN coalesce(json_type(doc, '$.data'), 'NULL') = 'NULL' AND json_type(doc, '$.message') <> 'NULL'
                     THEN 'api_error'

@@ -1,6 +1,15 @@
 """The deal queries' results for their default parameters, in DuckDB SQL."""
 
-from farehouse.plans.common_sql import DATED_QUOTES, LANDED_QUOTES, ROUTE, STORED_AND_LANDED, deals, mean, score, top_three
+from farehouse.plans.common_sql import (
+    DATED_QUOTES,
+    LANDED_QUOTES,
+    ROUTE,
+    STORED_AND_LANDED,
+    deals,
+    mean,
+    score,
+    top_three,
+)
 
 COMPUTE_DEALS = deals("2024-02-28")
 
@@ -49,7 +58,8 @@ BACKFILL_DEALS = f"""
             AS deal_date
         FROM quote_fact
     )
-    SELECT {ROUTE}, latest AS quote_price, average_price, deal_date, {score("latest")} AS deal_value, min_price, max_price
+    SELECT {ROUTE}, latest AS quote_price, average_price, deal_date, {score("latest")} AS deal_value,
+           min_price, max_price
     FROM (
         SELECT {ROUTE}, deal_date, first(quote_price ORDER BY date_of_api_pull_key DESC, quote_price) AS latest,
                {mean("quote_price")} AS average_price, min(quote_price) AS min_price, max(quote_price) AS max_price

@@ -14,7 +14,8 @@ _SAMPLED_COLUMNS = ["quote_id", *ROUTE, PULL_DATE, "quote_price"]
 
 def keyed_sample(spark: SparkSession, data_dir: str, seed: int = sampling.SEED) -> DataFrame:
     """Draw a tenth of the quotes by the hash of their id, the same on any cluster."""
-    return sampling.keyed_sample(read_table(spark, data_dir, "quote_fact").select(_SAMPLED_COLUMNS), "quote_id", seed=seed)
+    quotes = read_table(spark, data_dir, "quote_fact").select(_SAMPLED_COLUMNS)
+    return sampling.keyed_sample(quotes, "quote_id", seed=seed)
 
 
 def stratified_quote_sample(spark: SparkSession, data_dir: str, seed: int = sampling.SEED) -> DataFrame:

@@ -26,7 +26,10 @@ ROLLING_ROUTE_FARES = f"""
 BOOKING_CURVE = f"""
     SELECT origin_airport_cd, (departure - pull_date)::INT AS lead_days, count(*) AS n_quotes,
            avg(quote_price) AS mean_price, avg(quote_price / route_mean) AS mean_relative_price
-    FROM (SELECT *, avg(quote_price) OVER (PARTITION BY {ROUTE}) AS route_mean FROM ({DATED_QUOTES}) WHERE quote_price > 0)
+    FROM (
+        SELECT *, avg(quote_price) OVER (PARTITION BY {ROUTE}) AS route_mean
+        FROM ({DATED_QUOTES}) WHERE quote_price > 0
+    )
     GROUP BY ALL
 """
 
@@ -46,7 +49,8 @@ ROUTE_PRICE_PERCENTILES = f"""
 FARE_OUTLIERS = f"""
     SELECT *, if(quote_price < median_price, 'low', 'high') AS side
     FROM (
-        SELECT quote_id, {ROUTE}, quote_price, median(quote_price::DECIMAL(13,3)) OVER (PARTITION BY {ROUTE}) AS median_price
+        SELECT quote_id, {ROUTE}, quote_price,
+               median(quote_price::DECIMAL(13,3)) OVER (PARTITION BY {ROUTE}) AS median_price
         FROM quote_fact
     )
     WHERE median_price > 0 AND (quote_price * 4 < median_price OR quote_price > median_price * 4)

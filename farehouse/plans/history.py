@@ -24,7 +24,11 @@ def extend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         warehouse.quotes.read()
         .groupBy(*ROUTE, PULL_DATE)
-        .agg(F.count("*").alias("n_quotes"), F.count("load_id").alias("n_new"), F.sum("quote_price").alias("total_price"))
+        .agg(
+            F.count("*").alias("n_quotes"),
+            F.count("load_id").alias("n_new"),
+            F.sum("quote_price").alias("total_price"),
+        )
     )
 
 

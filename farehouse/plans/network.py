@@ -4,28 +4,28 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators import network
+from farehouse.operators import centrality, components, paths
 from farehouse.plans import defaults
 from farehouse.sources.dataset import read_table
 
 
 def cheapest_fare_paths(spark: SparkSession, data_dir: str, start: str = defaults.HOME_AIRPORT) -> DataFrame:
     """Find the cheapest chain of quoted routes from one airport to each airport it can reach."""
-    return network.cheapest_paths(read_table(spark, data_dir, "quote_fact"), start)
+    return paths.cheapest_paths(read_table(spark, data_dir, "quote_fact"), start)
 
 
 def earliest_arrivals(
     spark: SparkSession, data_dir: str, start: str = defaults.HOME_AIRPORT, leave_at: datetime = defaults.LEAVE_AT
 ) -> DataFrame:
     """Find how soon each place can be reached from one airport by chaining offers."""
-    return network.earliest_arrivals(read_table(spark, data_dir, "fare_offers"), start, leave_at)
+    return paths.earliest_arrivals(read_table(spark, data_dir, "fare_offers"), start, leave_at)
 
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the quoted airports into networks that no route joins to each other."""
-    return network.connected_networks(read_table(spark, data_dir, "quote_fact"))
+    return components.connected_networks(read_table(spark, data_dir, "quote_fact"))
 
 
 def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each airport is, by PageRank over the quoted routes."""
-    return network.airport_rank(read_table(spark, data_dir, "quote_fact"))
+    return centrality.airport_rank(read_table(spark, data_dir, "quote_fact"))

@@ -7,7 +7,8 @@ EARLIEST_ARRIVALS = f"""
         SELECT DISTINCT home_airport, destination_airport, {utc("departs_at")} AS leaves, {utc("arrives_at")} AS lands
         FROM fare_offers WHERE arrives_at > departs_at
     ), journeys(airport_cd, arrives_at, needs_transfer) AS (
-        SELECT destination_airport, lands, false FROM flights WHERE home_airport = 'ZQV' AND leaves >= '2024-03-01 12:00'
+        SELECT destination_airport, lands, false
+        FROM flights WHERE home_airport = 'ZQV' AND leaves >= '2024-03-01 12:00'
         UNION
         SELECT destination_airport, lands, true
         FROM journeys JOIN flights ON home_airport = airport_cd AND leaves >= arrives_at + INTERVAL 1 HOUR

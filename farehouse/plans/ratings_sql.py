@@ -16,7 +16,8 @@ TOP_TITLES_PER_GENRE = f"""
            title, count("timestamp") AS qty_ratings, avg(rating) AS avg_rating
     FROM ({TYPED_RATINGS})
     JOIN (
-        SELECT movie_id, nullif(title, '') AS title, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM movies
+        SELECT movie_id, nullif(title, '') AS title, unnest(list_distinct(string_split(genres, '|'))) AS genre
+        FROM movies
     ) USING (movie_id)
     WHERE genre <> ''
     GROUP BY genre, title

@@ -32,8 +32,7 @@ FLATTEN_ITINERARIES = f"""
 """
 
 FLATTEN_LEGS = f"""
-    SELECT *, date_diff('second', lag(arrives_at) OVER (PARTITION BY file_path, itinerary_no ORDER BY leg_no), departs_at)
-        AS layover_seconds
+    SELECT *, date_diff('second', lag(arrives_at) OVER trip, departs_at) AS layover_seconds
     FROM (
         SELECT file_path, itinerary_no, leg_no, {text_at("leg", "$.flyFrom")} AS fly_from,
                {text_at("leg", "$.flyTo")} AS fly_to, {text_at("leg", "$.airline")} AS airline,
@@ -41,6 +40,7 @@ FLATTEN_LEGS = f"""
                {time_at("leg", "$.dTimeUTC")} AS departs_at, {time_at("leg", "$.aTimeUTC")} AS arrives_at
         FROM ({_LEGS})
     )
+    WINDOW trip AS (PARTITION BY file_path, itinerary_no ORDER BY leg_no)
 """
 
 _MENTIONS = " UNION ALL ".join(
@@ -89,7 +89,8 @@ API_ERROR_SUMMARY = f"""
     WITH refusals AS MATERIALIZED (FROM ({RESPONSES}) WHERE status = 'api_error'), errors AS (
         SELECT pull_date, file_path, '' AS param, json_extract(doc, '$.message') AS reason FROM refusals
         UNION ALL
-        SELECT pull_date, file_path, coalesce({text_at("part", "$.param")}, ''), unnest(json_extract(part, '$.errors[*]'))
+        SELECT pull_date, file_path, coalesce({text_at("part", "$.param")}, ''),
+               unnest(json_extract(part, '$.errors[*]'))
         FROM (SELECT pull_date, file_path, unnest(json_extract(doc, '$.message[*]')) AS part FROM refusals)
     )
     SELECT pull_date, param, json_extract_string(reason, '$') AS error_text, count(*) AS n_errors,

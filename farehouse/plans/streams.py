@@ -52,7 +52,8 @@ def stream_dedupe_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cheapest_offers(spark: SparkSession, data_dir: str, run_date: date = defaults.NEXT_PULL) -> DataFrame:
     """Keep each home's cheapest destination per weekend up to date as offers arrive."""
     table = SummaryTable(spark, new_folder(spark, "cheapest"), offers.CHEAPEST_OFFERS)
-    feed, routes = stream_table(spark, data_dir, "fare_offers"), planned_routes(read_table(spark, data_dir, "route_lists"))
+    feed = stream_table(spark, data_dir, "fare_offers")
+    routes = planned_routes(read_table(spark, data_dir, "route_lists"))
     offers.track_cheapest_offers(feed, routes, run_date, table, new_folder(spark, "stream")).awaitTermination()
     return table.read()
 

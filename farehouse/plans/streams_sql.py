@@ -27,7 +27,8 @@ STREAM_COLLECTION_RUNS = f"""
 """
 
 STREAM_DEDUPE_OFFERS = f"""
-    SELECT DISTINCT offer_id, {SEARCHED}, local_date, price, len(legs) <= 1 AS direct_flight, {utc("seen_at")} AS seen_at
+    SELECT DISTINCT offer_id, {SEARCHED}, local_date, price, len(legs) <= 1 AS direct_flight,
+           {utc("seen_at")} AS seen_at
     FROM fare_offers
 """
 

@@ -47,13 +47,15 @@ def weekly_newsletter(spark: SparkSession, data_dir: str, week_start: date = def
 
 def clean_mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest sign-up of each address and quarantine addresses that cannot be mailed."""
-    return upkeep.clean_mailing_list(read_table(spark, data_dir, "subscribed_users"), new_folder(spark, "bad-addresses"))
+    signups = read_table(spark, data_dir, "subscribed_users")
+    return upkeep.clean_mailing_list(signups, new_folder(spark, "bad-addresses"))
 
 
 def subscriber_coverage(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Count subscribers and deals per home, and say why a home has no deals."""
     users, quotes = _users_and_quotes(spark, data_dir)
-    return subscribers.subscriber_coverage(users, read_table(spark, data_dir, "route_lists"), compute_deals(quotes, run_date))
+    route_lists = read_table(spark, data_dir, "route_lists")
+    return subscribers.subscriber_coverage(users, route_lists, compute_deals(quotes, run_date))
 
 
 def _users_and_quotes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -27,7 +27,8 @@ CITY_DIGEST = f"""
 _WEEKLY_PICKS = f"""
     SELECT *, {score()} AS deal_value
     FROM (
-        FROM quote_fact WHERE date_of_api_pull_key BETWEEN '2024-02-19' AND '2024-02-25' AND date_departure_key > 20240225
+        FROM quote_fact
+        WHERE date_of_api_pull_key BETWEEN '2024-02-19' AND '2024-02-25' AND date_departure_key > 20240225
         QUALIFY row_number() OVER (PARTITION BY {ROUTE} ORDER BY quote_price, quote_id) = 1
     ) JOIN (
         SELECT {ROUTE}, {mean("quote_price")} AS average_price

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from farehouse import schemas
 from farehouse.session import configure
+from farehouse.sources import filesystem
 
 TABLE_SCHEMAS = {
     "route_lists": schemas.ROUTE_LISTS,
@@ -25,8 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files."""
-    # A stream source must be a folder or a pattern. The braces make a pattern, which fits a lone file too.
-    return configure(spark).readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if not filesystem.is_folder(spark, path):
+        # A stream source must be a folder or a pattern, so a lone file is named by a pattern.
+        path = f"{data_dir}/{{{name}}}.parquet"
+    return configure(spark).readStream.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file; None if it is missing."""
     filesystem, location = _resolve(spark, path)

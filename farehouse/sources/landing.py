@@ -28,7 +28,10 @@ def read_loose_files(spark: SparkSession, root: str, day: date | None = None) ->
 
     As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen.
     """
-    return _as_landed(spark.read.load(f"{root}/{day_folder(day) if day else '*'}", **_LOOSE_FILES))
+    files = spark.read.load(f"{root}/{day_folder(day) if day else '*'}", **_LOOSE_FILES)
+    # Spark would start a task, and later write a file, for every few dozen of these small files.
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return _as_landed(files).coalesce(n_tasks)
 
 
 def stream_loose_files(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:

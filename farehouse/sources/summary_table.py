@@ -59,7 +59,8 @@ class SummaryTable:
         """Insert ``rows``, replacing stored rows of the same key."""
         stored = self.read()
         versions = stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
-        self.commit(versions.groupBy(*key).agg(F.max_by(F.struct(*stored.columns), "is_new").alias("row")).select("row.*"))
+        newest = F.max_by(F.struct(*stored.columns), "is_new")
+        self.commit(versions.groupBy(*key).agg(newest.alias("row")).select("row.*"))
 
     def _latest(self) -> tuple[int, list[str]]:
         notes = (filesystem.read_note(self.spark, f"{self._folder(copy)}/_commit") for copy in range(_COPIES))

@@ -10,8 +10,8 @@ from farehouse.functions.dates import utc_date
 from farehouse.operators.offers import is_direct, weekend_offers
 from farehouse.operators.skew import skew_join
 from farehouse.schemas import PRICE, SEARCHED_ROUTE
+from farehouse.sources.dataset import conformed
 from farehouse.sources.day_table import DayTable, distinct_days
-from farehouse.sources.scratch import cached
 from farehouse.sources.summary_table import SummaryTable
 from farehouse.streaming.batches import for_each_batch
 
@@ -40,9 +40,8 @@ def track_cheapest_offers(
     counted = DayTable(table.spark, f"{checkpoint}/counted_offers", STORED_OFFERS, "seen_date")
 
     def store(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            _add_new(skew_join(batch, routes, SEARCHED_ROUTE, "left_semi"), load_id, counted)
-            days = distinct_days(batch.withColumn("seen_date", utc_date("seen_at")), "seen_date")
+        _add_new(skew_join(batch, routes, SEARCHED_ROUTE, "left_semi"), load_id, counted)
+        days = distinct_days(batch.withColumn("seen_date", utc_date("seen_at")), "seen_date")
         new = weekend_offers(counted.read_days(days).where(F.col("load_id") == load_id), run_date)
         new = new.withColumn("n_offers", F.lit(1))
         table.apply_once(load_id, lambda so_far: _cheapest(so_far.unionByName(new.select(so_far.columns))))
@@ -51,10 +50,12 @@ def track_cheapest_offers(
 
 
 def _add_new(batch: DataFrame, load_id: str, table: DayTable) -> None:
-    offers = batch.select(
-        "offer_id", *SEARCHED_ROUTE, "local_date", "price", is_direct(F.array_size("legs")).alias("direct_flight"), "seen_at"
-    )
-    table.append_missing(offers.distinct().withColumns({"seen_date": utc_date("seen_at"), "load_id": F.lit(load_id)}), "offer_id")
+    derived = {
+        "direct_flight": is_direct(F.array_size("legs")),
+        "seen_date": utc_date("seen_at"),
+        "load_id": F.lit(load_id),
+    }
+    table.append_missing(conformed(batch.withColumns(derived), STORED_OFFERS).distinct(), "offer_id")
 
 
 def _cheapest(candidates: DataFrame) -> DataFrame:

@@ -153,7 +153,8 @@ def _body(rng: random.Random) -> str:
         extras = {"duration": damaged({"total": 7200}), "availability": {"seats": rng.choice([None, 3])}}
         bags = rng.choice([{}, {"1": 20.5, "2": 41}, {"1": "free"}, {"2": 9}, {"1": 0.004}])
         fare = {"price": rng.choice([0, 40, 40, 49.994, 99.995]), "deep_link": rng.choice(["", "l1", "é"])}
-        return damaged(flight() | fare | extras | {"bags_price": bags, "route": [leg() for _ in range(rng.randrange(4))]})
+        legs = [leg() for _ in range(rng.randrange(4))]
+        return damaged(flight() | fare | extras | {"bags_price": bags, "route": legs})
 
     refusal = rng.choice(
         ["Slow down", 503, {}, [{"param": "to", "errors": ["No é", "No é", None, 1]}, {"errors": ["Slow down"]}, "x"]]

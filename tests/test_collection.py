@@ -74,8 +74,9 @@ def test_collected_answers_load_as_quotes(spark, offers, area, warehouse, tmp_pa
 
 def test_staging_keeps_what_parses_and_reports_the_rest(spark, area, tmp_path):
     body = json.dumps({"city": "Éla", "data": [itinerary()]}, ensure_ascii=False, indent=2)
-    # The last two bodies are damaged on purpose.
-    contents = {"a.json": body, "a copy.json": "[]", "a.JSON": body, "e.json": "", "b.json": body[:-1], "c.json": "{}{}"}
+    contents = {"a.json": body, "a copy.json": "[]", "a.JSON": body, "empty.json": ""}
+    # These two bodies are damaged on purpose.
+    contents |= {"b.json": body[:-1], "c.json": "{}{}"}
     folder = tmp_path / "landing" / "29-02-2024"
     folder.mkdir(parents=True)
     for name, text in contents.items():

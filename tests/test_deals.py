@@ -95,7 +95,8 @@ def test_sql_parameters_are_only_ever_values(spark, quotes):
 
 def test_pandas_reads_the_column_layout(quotes, users):
     top = digest.best_deals(compute_deals(quotes, SATURDAY))
-    encoded = dict(rows_of(payloads.column_layout_payloads(users, top, pulled_on(quotes, SATURDAY)), "user_id", "payload"))
+    documents = payloads.column_layout_payloads(users, top, pulled_on(quotes, SATURDAY))
+    encoded = dict(rows_of(documents, "user_id", "payload"))
     frame = pd.read_json(io.StringIO(encoded[1]), convert_dates=["deal_date"])
     assert frame.destination_airport_cd.tolist() == ["TYS", "BHB", "MIA"]
     assert set(frame.deal_date) == {pd.Timestamp(SATURDAY)}
@@ -129,7 +130,8 @@ def test_links_too_many_to_inline_are_all_kept_beside_the_payloads(spark, quotes
     top = payloads.with_link_counts(digest.best_deals(compute_deals(quotes, SATURDAY)), day_quotes)
 
     served = dict(rows_of(payloads.nested_payloads(users, top, day_quotes, SATURDAY), "user_id", "deals"))
-    assert [(deal.n_links, deal.links) for deal in served[1]] == [(n_links, None), (0, []), (1, [today[-1]["deep_link"]])]
+    assert [deal.n_links for deal in served[1]] == [n_links, 0, 1]
+    assert [deal.links for deal in served[1]] == [None, [], [today[-1]["deep_link"]]]
     assert served[3] == served[4] == served[5] == []
     kept = payloads.overflow_links(top, day_quotes)
     assert sorted(link for (link,) in rows_of(kept, "deep_link")) == sorted(row["deep_link"] for row in today[:-1])

@@ -25,7 +25,8 @@ def data_dir(request, data_root, awkward_dir):
 
 def test_lines_end_at_any_line_break_and_match_exactly(spark, tmp_path):
     (tmp_path / "notes.txt").write_bytes("aa\nab\r\nb\rA á\n\nlast a".encode())
-    assert rows_of(profiling.count_matching_lines(spark, str(tmp_path), ["a", "b", "z"])) == [("a", 3), ("b", 2), ("z", 0)]
+    counts = profiling.count_matching_lines(spark, str(tmp_path), ["a", "b", "z"])
+    assert rows_of(counts) == [("a", 3), ("b", 2), ("z", 0)]
     assert rows_of(lines.lines_containing(text_files.read_lines(spark, str(tmp_path)), "b")) == [("ab",), ("b",)]
 
 
@@ -70,7 +71,8 @@ def test_a_stratified_sample_depends_on_the_seed_and_not_on_the_layout(spark, aw
 
 def test_estimated_percentiles_are_within_a_percent_in_rank(spark, data_dir):
     prices = defaultdict(list)
-    for origin, price in sorted(read_table(spark, data_dir, "quote_fact").select(schemas.ORIGIN, "quote_price").collect()):
+    quotes = read_table(spark, data_dir, "quote_fact")
+    for origin, price in sorted(quotes.select(schemas.ORIGIN, "quote_price").collect()):
         prices[origin].append(price)
     estimated = estimates.approx_fare_percentiles(spark, data_dir).collect()
     assert {origin: n for origin, n, *_ in estimated} == {origin: len(fares) for origin, fares in prices.items()}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farehouse import schemas
 from farehouse.jobs import loading
 from farehouse.operators import responses
+from farehouse.operators.quote_ids import with_quote_ids
 from farehouse.sources.day_table import DayTable
 from tests.support import Interrupted, answer, instant, interrupt, itinerary, landed, quote, rows_of, table
 
@@ -54,7 +55,8 @@ def files(spark, **bodies_by_day):
 
 
 def day_prices(warehouse):
-    return sorted((day.day, int(price)) for day, price in rows_of(warehouse.quotes.read(), schemas.PULL_DATE, "quote_price"))
+    stored = rows_of(warehouse.quotes.read(), schemas.PULL_DATE, "quote_price")
+    return sorted((day.day, int(price)) for day, price in stored)
 
 
 @pytest.fixture
@@ -85,15 +87,15 @@ def test_quote_ids_are_unique_unused_and_independent_of_layout(spark):
     new = spark.range(60_000).select(F.col("id").cast("string").alias("file_path"), F.lit(DAY).alias(schemas.PULL_DATE))
     in_the_way = [2**63 - 1, -1, 5, *range(202402290000000000, 202402290000000500)]
     taken = table(spark, [(n,) for n in in_the_way], "quote_id bigint")
-    ids = dict(responses.with_quote_ids(new, taken).select("file_path", "quote_id").collect())
+    ids = dict(with_quote_ids(new, taken).select("file_path", "quote_id").collect())
     assert len(set(ids.values()) - set(in_the_way)) == 60_000
-    assert dict(responses.with_quote_ids(new.repartition(3), taken).select("file_path", "quote_id").collect()) == ids
+    assert dict(with_quote_ids(new.repartition(3), taken).select("file_path", "quote_id").collect()) == ids
 
 
 def test_running_out_of_quote_ids_is_an_error(spark):
     new = table(spark, [("file", DAY)], f"file_path string, {schemas.PULL_DATE} date")
     with pytest.raises(PySparkException, match="run out of quote ids"):
-        responses.with_quote_ids(new, table(spark, [(202402299999999999,)], "quote_id bigint")).collect()
+        with_quote_ids(new, table(spark, [(202402299999999999,)], "quote_id bigint")).collect()
 
 
 def test_loading_a_day_replaces_that_day_only(spark, stocked):
@@ -143,6 +145,7 @@ def test_appending_keeps_stored_quotes_and_takes_each_file_once(spark, stocked):
 
 def test_new_ids_stay_clear_of_imported_ids_on_other_days(spark, warehouse):
     awkward_id = 202402290000099999
-    loading.import_history(table(spark, [quote("A-B", "2020-01-01", 1, quote_id=awkward_id)], schemas.QUOTES), warehouse)
+    history = [quote("A-B", "2020-01-01", 1, quote_id=awkward_id)]
+    loading.import_history(table(spark, history, schemas.QUOTES), warehouse)
     loading.load_day(files(spark, feb29=[GOOD]), warehouse, DAY)
     assert warehouse.quotes.read_days([DAY]).first().quote_id > awkward_id

@@ -1,7 +1,7 @@
 """Models beat simple yardsticks on held-out rows, see nothing of the future, and cope with thin data."""
 
 import random
-from datetime import date, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -114,7 +114,8 @@ def test_falls_are_labelled_from_the_next_seven_days_and_predicted_without_them(
         SELECT {key}, today.pull_date, min(today.quote_price) AS quote_price,
                min(later.quote_price) < min(today.quote_price) AS fell
         FROM quotes AS today JOIN quotes AS later USING ({key})
-        WHERE later.pull_date - today.pull_date BETWEEN 1 AND 7 AND today.pull_date BETWEEN '2024-02-15' AND '2024-02-21'
+        WHERE later.pull_date - today.pull_date BETWEEN 1 AND 7
+            AND today.pull_date BETWEEN '2024-02-15' AND '2024-02-21'
         GROUP BY ALL
     """
     cases = fall_probabilities(awkward_quotes, FALL_CUTOFF)
@@ -122,7 +123,8 @@ def test_falls_are_labelled_from_the_next_seven_days_and_predicted_without_them(
 
     altered = fall_probabilities(dearer_from(awkward_quotes, FALL_CUTOFF + timedelta(1)), FALL_CUTOFF)
     chances, again = (
-        by_key(rows.where(F.col("pull_date") == FALL_CUTOFF), *schemas.ROUTE_WEEKEND, "p_fall") for rows in (cases, altered)
+        by_key(rows.where(F.col("pull_date") == FALL_CUTOFF), *schemas.ROUTE_WEEKEND, "p_fall")
+        for rows in (cases, altered)
     )
     assert chances and again == pytest.approx(chances)
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from farehouse import schemas
-from farehouse.operators import network
+from farehouse.operators import centrality, components, paths
 from farehouse.sources.dataset import read_table
 from tests.support import instant, offer, quote, rows_of, table
 
@@ -38,7 +38,7 @@ def test_cheapest_paths_equal_dijkstras(quotes):
                 if origin == airport:
                     heapq.heappush(queue, (total + price, hops + 1, airport, destination))
     del settled["ZQV"]
-    assert sorted(rows_of(network.cheapest_paths(quotes, "ZQV"))) == sorted(settled.values())
+    assert sorted(rows_of(paths.cheapest_paths(quotes, "ZQV"))) == sorted(settled.values())
 
 
 def test_ranks_equal_the_exact_solution(quotes):
@@ -49,7 +49,7 @@ def test_ranks_equal_the_exact_solution(quotes):
     passed = np.where(linked.any(axis=0), linked / np.maximum(linked.sum(axis=0), 1), 1 / n)
     exact = np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))
 
-    airports, scores, incoming, outgoing = map(list, zip(*sorted(network.airport_rank(quotes).collect())))
+    airports, scores, incoming, outgoing = map(list, zip(*sorted(centrality.airport_rank(quotes).collect())))
     assert (airports, incoming, outgoing) == (codes, linked.sum(axis=1).tolist(), linked.sum(axis=0).tolist())
     assert scores == pytest.approx(exact, rel=5e-4)
     assert sum(scores) == pytest.approx(1, abs=1e-12)
@@ -60,7 +60,7 @@ def test_a_long_chain_is_one_network(spark):
     random.Random(5).shuffle(stops)
     quotes = links(spark, *((f"{a}-{b}", 0) for a, b in pairwise(stops)), ("X-X", 1), ("b-B", 1))
     expected = [(stop, "C000", 300) for stop in stops] + [("X", "X", 1), ("b", "B", 2), ("B", "B", 2)]
-    assert sorted(rows_of(network.connected_networks(quotes))) == sorted(expected)
+    assert sorted(rows_of(components.connected_networks(quotes))) == sorted(expected)
 
 
 def test_a_connection_needs_its_full_hour(spark):
@@ -75,7 +75,7 @@ def test_a_connection_needs_its_full_hour(spark):
         offer("C-D", "2024-03-10 08:00", "2024-03-10 08:00", 1),
     ]
     noon = instant("2024-03-01 12:00")
-    assert rows_of(network.earliest_arrivals(table(spark, flights, schemas.OFFERS), "H", noon)) == [
+    assert rows_of(paths.earliest_arrivals(table(spark, flights, schemas.OFFERS), "H", noon)) == [
         ("A", noon + timedelta(hours=1), False),
         ("B", noon + timedelta(hours=3), True),
         ("C", instant("2024-03-09 09:00"), False),
