@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from farehouse import get_session
-from farehouse.operators.skew import HOT_GROUP_ROWS_SETTING
 from farehouse.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.support import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Without checksum files, each tiny write starts half as many processes.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     with get_session("farehouse-tests", "local[*]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
@@ -70,12 +72,4 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def like_a_cluster(set_conf: Callable[[dict[str, str]], None]) -> None:
-    """Make tiny tables take the paths meant for huge ones: no broadcasts, many tasks, hot groups."""
-    set_conf(
-        {
-            HOT_GROUP_ROWS_SETTING: "3",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "4",
-        }
-    )
+    set_conf(LIKE_A_CLUSTER)

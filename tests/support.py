@@ -9,8 +9,21 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from farehouse.operators.skew import HOT_GROUP_ROWS_SETTING
+
+# Makes tiny tables take the paths meant for huge ones: no broadcasts, several tasks, hot groups.
+LIKE_A_CLUSTER = {
+    HOT_GROUP_ROWS_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
 
 _ids = itertools.count(1)
 
@@ -123,9 +136,9 @@ def interrupt(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, call_no
 
 def table(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:
     """A small table held in the plan, which needs no Python workers to read."""
-    layout = spark.createDataFrame([], schema).limit(0).toArrow()
-    records = [row if isinstance(row, dict) else dict(zip(layout.schema.names, row)) for row in rows]
-    return spark.createDataFrame(layout.from_pylist(records, layout.schema), schema)
+    declared = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
 def _in_order(rows: Iterable) -> list[tuple]:

@@ -80,6 +80,17 @@ def test_mean_price_rounds_exactly(spark, cases):
     assert evaluate(spark, prices.mean_price("total", "n"), "total decimal(22,2), n bigint", cases) == expected
 
 
+@few_examples
+@given(st.lists(any_price, min_size=1))
+def test_prices_sum_exactly(spark, amounts):
+    assert evaluate(spark, prices.sum_prices(F.col("price")), "price decimal(12,2)", amounts) == [sum(amounts)]
+
+
+def test_a_sum_of_prices_may_exceed_a_bigint_of_cents(spark):
+    dearest, n = Decimal("9999999999.99"), 20_000_000
+    assert spark.range(n).agg(prices.sum_prices(F.lit(dearest))).first()[0] == dearest * n
+
+
 def test_deal_value_rounds_halves_away_from_zero(spark):
     cases = [(Decimal(average), Decimal(price)) for average, price in [(8, 7), (8, 9), (8, 8), (0, 0), (3, 1)]]
     score = prices.deal_value(F.col("a"), F.col("p")).cast("string")

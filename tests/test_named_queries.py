@@ -2,11 +2,13 @@
 
 import importlib
 import importlib.util
+import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from farehouse.plans.catalog import named_queries
-from tests.support import assert_matches_sql
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql
 
 QUERIES = named_queries()
 
@@ -39,18 +41,33 @@ def test_only_open_ended_and_iterative_queries_lack_sql():
     }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), stated_sql(name), data_dir) > 0
+@pytest.fixture(scope="module")
+def row_counts(request, spark, data_root, awkward_dir, empty_dir):
+    """Start the checks of all selected tests side by side, since small queries leave most cores idle."""
+    folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+
+    def check(name: str, data: str) -> int:
+        session = spark.newSession()
+        if data == "awkward":
+            for key, value in (LIKE_A_CLUSTER | {"spark.sql.session.timeZone": "America/St_Johns"}).items():
+                session.conf.set(key, value)
+        result = QUERIES[name](session, folders[data])
+        return len(result.collect()) if data == "empty" else assert_matches_sql(result, stated_sql(name), folders[data])
+
+    cases = [item.callspec.params for item in request.session.items if "row_counts" in item.fixturenames]
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        yield {(case["name"], case["data"]): pool.submit(check, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows_in_another_time_zone(spark, awkward_dir, like_a_cluster, set_conf, name):
-    set_conf({"spark.sql.session.timeZone": "America/St_Johns"})
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), stated_sql(name), awkward_dir) > 0
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_matches_its_sql(row_counts, name, data):
+    """The awkward rows are queried as a cluster would do it, and in another time zone."""
+    assert row_counts[name, data].result() > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+def test_empty_tables_give_an_empty_result(row_counts, name, data):
+    assert row_counts[name, data].result() == 0

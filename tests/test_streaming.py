@@ -1,4 +1,4 @@
-"""Every stream gets its input in several deliveries, crashes once, and must end like a batch over all of it."""
+"""Every stream gets its input in several deliveries, crashes twice, and must end like a batch over all of it."""
 
 from datetime import date
 
@@ -19,17 +19,15 @@ from farehouse.sources.summary_table import SummaryTable
 from farehouse.streaming import alerts, ingest, monitoring, offers, ratings
 from tests.support import answer, assert_matches_sql, interrupt, itinerary, rows_of
 
-BEFORE_COMMIT = {"owner": filesystem, "name": "write_note"}
-AFTER_COMMIT = BEFORE_COMMIT | {"after": True}
-around_the_commit = pytest.mark.parametrize("crash", [BEFORE_COMMIT, AFTER_COMMIT], ids=["before", "after"])
+AROUND_THE_COMMIT = [{"owner": filesystem, "name": "write_note", "after": after} for after in (False, True)]
 
 
 @pytest.fixture
 def feed(spark, awkward_dir, tmp_path, monkeypatch, set_conf):
-    """Deliver a table in thirds and restart the stream for each. The second batch crashes and is replayed."""
+    """Deliver a table in thirds and restart the stream for each. The last two batches crash and are replayed."""
     set_conf({"spark.sql.shuffle.partitions": "2"})
 
-    def run(name, start, crash, order=None):
+    def run(name, start, crashes=AROUND_THE_COMMIT, order=None):
         rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
         rows = rows.sort_by([(column, "ascending") for column in order]) if order else rows
         size = len(rows) // 3 + 1
@@ -38,9 +36,9 @@ def feed(spark, awkward_dir, tmp_path, monkeypatch, set_conf):
         def catch_up():
             start(stream_table(spark, str(tmp_path), name), str(tmp_path / "checkpoint")).awaitTermination()
 
-        for part in range(3):
+        for part, crash in enumerate([None, *crashes]):
             pq.write_table(rows.slice(part * size, size), tmp_path / f"{name}.parquet" / f"{part}.parquet")
-            if part == 1:
+            if crash:
                 interrupt(monkeypatch, **crash)
                 with pytest.raises(StreamingQueryException, match="Interrupted"):
                     catch_up()
@@ -54,10 +52,9 @@ def summary(spark, tmp_path):
     return lambda schema: SummaryTable(spark, str(tmp_path / "summary"), schema)
 
 
-@pytest.mark.parametrize("writes_done", [1, 2])
-def test_each_landed_file_is_loaded_or_quarantined_once(feed, warehouse, awkward_dir, writes_done):
-    crash = {"owner": DayTable, "name": "append", "call_no": writes_done, "after": True}
-    feed("raw_responses", lambda files, checkpoint: ingest.ingest_responses(files, warehouse, checkpoint), crash)
+def test_each_landed_file_is_loaded_or_quarantined_once(feed, warehouse, awkward_dir):
+    crashes = [{"owner": DayTable, "name": "append", "call_no": writes, "after": True} for writes in (1, 2)]
+    feed("raw_responses", lambda files, checkpoint: ingest.ingest_responses(files, warehouse, checkpoint), crashes)
     quotes = warehouse.quotes.read()
     fixed = quotes.select("file_path", *quotes.drop("quote_id", "quote_datetime", "file_path", "load_id").columns)
     n_quotes = assert_matches_sql(fixed, f"SELECT * EXCLUDE (quote_datetime) FROM ({LANDED_QUOTES})", awkward_dir)
@@ -66,13 +63,12 @@ def test_each_landed_file_is_loaded_or_quarantined_once(feed, warehouse, awkward
     assert_matches_sql(rejects, f"SELECT file_path, status, body FROM ({RESPONSES}) WHERE status <> 'ok'", awkward_dir)
 
 
-@around_the_commit
-def test_deals_follow_the_stream(spark, feed, warehouse, awkward_dir, crash):
+def test_deals_follow_the_stream(spark, feed, warehouse, awkward_dir):
     def start(files, checkpoint):
         return ingest.refresh_deals(files, warehouse, checkpoint, lambda: date(2024, 3, 2))
 
     import_history(read_table(spark, awkward_dir, "quote_fact"), warehouse)
-    feed("raw_responses", start, crash)
+    feed("raw_responses", start)
     assert_matches_sql(warehouse.read_deals(), streams_sql.STREAM_REFRESH_DEALS, awkward_dir)
 
 
@@ -91,51 +87,46 @@ def test_loose_files_count_for_their_own_day_once_the_run_date_has_passed_it(spa
     assert [day.day for (day,) in rows_of(warehouse.quotes.read(), schemas.PULL_DATE)] == [28, 28, 29]
 
 
-@around_the_commit
-def test_health_counts_each_file_once(feed, summary, awkward_dir, crash):
+def test_health_counts_each_file_once(feed, summary, awkward_dir):
     table = summary(monitoring.HEALTH)
-    feed("raw_responses", lambda files, checkpoint: monitoring.track_health(files, table, checkpoint), crash)
+    feed("raw_responses", lambda files, checkpoint: monitoring.track_health(files, table, checkpoint))
     assert_matches_sql(table.read(), streams_sql.STREAM_RESPONSE_HEALTH, awkward_dir)
 
 
-@around_the_commit
-def test_runs_are_joined_across_batches(feed, summary, awkward_dir, crash):
+def test_runs_are_joined_across_batches(feed, summary, awkward_dir):
     table = summary(monitoring.RUNS)
-    feed("raw_responses", lambda files, checkpoint: monitoring.track_runs(files, table, checkpoint), crash)
+    feed("raw_responses", lambda files, checkpoint: monitoring.track_runs(files, table, checkpoint))
     assert_matches_sql(table.read(), streams_sql.STREAM_COLLECTION_RUNS, awkward_dir)
 
 
 def test_repeated_offers_are_recognised_after_a_restart(spark, feed, awkward_dir, tmp_path):
     table = DayTable(spark, str(tmp_path / "offers"), offers.STORED_OFFERS, "seen_date")
-    crash = {"owner": DayTable, "name": "append", "after": True}
-    feed("fare_offers", lambda stream, checkpoint: offers.store_offers(stream, table, checkpoint), crash)
+    crashes = [{"owner": DayTable, "name": "append", "after": after} for after in (False, True)]
+    feed("fare_offers", lambda stream, checkpoint: offers.store_offers(stream, table, checkpoint), crashes)
     assert_matches_sql(table.read().drop("seen_date", "load_id"), streams_sql.STREAM_DEDUPE_OFFERS, awkward_dir)
 
 
-@around_the_commit
-def test_cheapest_offers_count_each_offer_once(spark, feed, summary, awkward_dir, crash):
+def test_cheapest_offers_count_each_offer_once(spark, feed, summary, awkward_dir):
     table, routes = summary(offers.CHEAPEST_OFFERS), planned_routes(read_table(spark, awkward_dir, "route_lists"))
 
     def start(stream, checkpoint):
         return offers.track_cheapest_offers(stream, routes, date(2024, 2, 29), table, checkpoint)
 
-    feed("fare_offers", start, crash)
+    feed("fare_offers", start)
     assert_matches_sql(table.read(), streams_sql.STREAM_CHEAPEST_OFFERS, awkward_dir)
 
 
-@around_the_commit
-def test_each_record_low_is_alerted_once(spark, feed, awkward_dir, tmp_path, crash):
+def test_each_record_low_is_alerted_once(spark, feed, awkward_dir, tmp_path):
     users, path = read_table(spark, awkward_dir, "subscribed_users"), str(tmp_path / "alerts")
 
     def start(quotes, checkpoint):
         return alerts.alert_on_record_lows(quotes, users, path, checkpoint)
 
-    feed("quote_fact", start, crash, order=["quote_datetime", "quote_id"])
+    feed("quote_fact", start, order=["quote_datetime", "quote_id"])
     assert_matches_sql(alerts.read_alerts(spark, path), streams_sql.STREAM_RECORD_LOWS, awkward_dir)
 
 
-@around_the_commit
-def test_title_totals_count_each_batch_once(spark, feed, summary, awkward_dir, crash):
+def test_title_totals_count_each_batch_once(spark, feed, summary, awkward_dir):
     totals, movies = summary(TITLE_TOTALS), read_table(spark, awkward_dir, "movies")
-    feed("ratings", lambda stream, checkpoint: ratings.track_title_ratings(stream, movies, totals, checkpoint), crash)
+    feed("ratings", lambda stream, checkpoint: ratings.track_title_ratings(stream, movies, totals, checkpoint))
     assert_matches_sql(with_mean_rating(totals.read()), streams_sql.STREAM_TITLE_RATINGS, awkward_dir)
