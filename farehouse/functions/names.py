@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farehouse.functions.dates import WEEKENDS_AHEAD
+from farehouse.functions.text import null_if_empty
 
 # Asks the fare service for the one cheapest itinerary; the gaps are home, destination and the two dates.
 SEARCH_URL = (
@@ -59,8 +60,8 @@ def pull_date_of(path: Column) -> Column:
 
 
 def route_label_of(path: Column) -> Column:
-    """The :func:`route_label` in a response's path; empty if the name ends in no weekend number."""
-    return F.regexp_extract(F.substring_index(path, "/", -1), _ROUTE_LABEL, 1)
+    """The :func:`route_label` in a response's path; null if the name ends in no weekend number."""
+    return null_if_empty(F.regexp_extract(F.substring_index(path, "/", -1), _ROUTE_LABEL, 1))
 
 
 def request_of(path: Column) -> dict[str, Column]:

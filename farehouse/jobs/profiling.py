@@ -31,9 +31,9 @@ def count_matching_lines(spark: SparkSession, path: str, needles: Sequence[str]
 def sample_and_tag(
     spark: SparkSession, csv_path: str, output_path: str, fraction: float = sampling.FRACTION, seed: int = sampling.SEED
 ) -> Sample:
-    """Draw a sample of a CSV table, tag each row with a ``uuid``, store it, and log its size and first rows."""
+    """Store a sample of a CSV table in a new folder, each row with a ``uuid``; log its size and first rows."""
     tagged = read_csv(spark, csv_path).transform(sampling.sample_rows, fraction, seed).transform(sampling.with_uuid)
-    tagged.write.parquet(output_path, mode="overwrite")
+    tagged.write.parquet(output_path)
     stored = spark.read.schema(tagged.schema).parquet(output_path)
     sample = Sample(stored, stored.count(), stored.take(PREVIEW_ROWS))
     log.info("sampled %d rows, among them:\n%s", sample.n_rows, "\n".join(map(str, sample.preview)))

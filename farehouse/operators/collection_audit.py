@@ -8,6 +8,7 @@ from farehouse.functions.dates import WEEKENDS_AHEAD
 from farehouse.operators.responses import STATUSES, check_responses, response_files, to_quotes, with_document
 from farehouse.operators.searches import listed_routes, planned_routes
 from farehouse.schemas import ORIGIN, SEARCHED_ROUTE
+from farehouse.sources.scratch import materialized
 
 _REFUSALS = "array<struct<param string, errors array<string>>>"
 _MEMBERS = "map<string, variant>"
@@ -59,9 +60,10 @@ def field_drift(files: DataFrame) -> DataFrame:
 def collection_coverage(route_lists: DataFrame, files: DataFrame) -> DataFrame:
     """Per pull date and home, how many planned searches ended in each status and how many never landed."""
     routes = planned_routes(route_lists)
-    answered = _answers(files).join(routes.withColumn("route_label", names.route_label(*SEARCHED_ROUTE)), "route_label")
+    answers = materialized(_answers(files))
+    answered = answers.join(routes.withColumn("route_label", names.route_label(*SEARCHED_ROUTE)), "route_label")
     # The plan is the same every day, so only each home's total is repeated for the days.
-    days = response_files(files).agg(F.collect_set("pull_date")).scalar()
+    days = answers.agg(F.collect_set("pull_date")).scalar()
     planned = (
         routes.groupBy("home_airport")
         .agg((F.count("*") * WEEKENDS_AHEAD).alias("n_planned"))
@@ -125,6 +127,6 @@ def searched_code_airports(files: DataFrame) -> DataFrame:
 
 
 def _answers(files: DataFrame) -> DataFrame:
-    """The day, status and route label of every response that is named after a search."""
-    labelled = check_responses(files).withColumn("route_label", names.route_label_of(F.col("file_path")))
-    return labelled.where(F.col("route_label") != "").select("pull_date", "route_label", "status")
+    """The day, status and route label of every response. Paths are unique, so a label has few rows a day."""
+    label = names.route_label_of(F.col("file_path"))
+    return check_responses(files).select("pull_date", label.alias("route_label"), "status")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.jobs import collection
 from farehouse.jobs.staging import StagingArea
 from farehouse.operators import collection_audit, searches
+from farehouse.operators.responses import in_day_folder
 from farehouse.plans import defaults
 from farehouse.sources.dataset import read_table
 from farehouse.sources.scratch import new_folder
@@ -24,7 +25,7 @@ def pending_requests(spark: SparkSession, data_dir: str, run_date: date = defaul
     """List the searches of a day for which no response has landed."""
     route_lists, files = _lists_and_files(spark, data_dir)
     plan = searches.plan_requests(searches.planned_routes(route_lists), run_date)
-    return searches.pending_requests(plan, files).drop("url")
+    return searches.pending_requests(plan, in_day_folder(files, run_date)).drop("url")
 
 
 def weekend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

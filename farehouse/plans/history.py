@@ -12,7 +12,6 @@ from farehouse.operators.totals import with_score
 from farehouse.plans import defaults
 from farehouse.schemas import DESTINATION, ORIGIN, PULL_DATE, ROUTE
 from farehouse.sources.dataset import read_table
-from farehouse.sources.scratch import new_folder
 from farehouse.sources.warehouse import Warehouse
 
 
@@ -51,7 +50,9 @@ def reload_quote_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history without the copies that loads which ran twice left in it."""
-    return upkeep.write_clean_history(read_table(spark, data_dir, "quote_fact"), new_folder(spark, "clean-history"))
+    warehouse = Warehouse.scratch(spark)
+    upkeep.write_clean_history(read_table(spark, data_dir, "quote_fact"), warehouse)
+    return warehouse.clean_quotes.read()
 
 
 def audit_quote_loads(spark: SparkSession, data_dir: str) -> DataFrame:

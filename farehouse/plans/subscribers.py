@@ -10,6 +10,7 @@ from farehouse.operators.deals import compute_deals, pulled_on
 from farehouse.plans import defaults
 from farehouse.sources.dataset import read_table
 from farehouse.sources.scratch import new_folder
+from farehouse.sources.warehouse import Warehouse
 
 
 def subscriber_digest(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
@@ -47,8 +48,7 @@ def weekly_newsletter(spark: SparkSession, data_dir: str, week_start: date = def
 
 def clean_mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest sign-up of each address and quarantine addresses that cannot be mailed."""
-    signups = read_table(spark, data_dir, "subscribed_users")
-    return upkeep.clean_mailing_list(signups, new_folder(spark, "bad-addresses"))
+    return upkeep.clean_mailing_list(read_table(spark, data_dir, "subscribed_users"), Warehouse.scratch(spark))
 
 
 def subscriber_coverage(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:

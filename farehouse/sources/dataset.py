@@ -24,13 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream of its files."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = 2**38) -> DataFrame:
+    """Read an input table as a stream of its files, 256 GiB at a time, or all that is new for ``None``."""
     path = f"{data_dir}/{name}.parquet"
     if not filesystem.is_folder(spark, path):
         # A stream source must be a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"
-    return configure(spark).readStream.schema(TABLE_SCHEMAS[name]).parquet(path)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return configure(spark).readStream.schema(TABLE_SCHEMAS[name]).options(**limit).parquet(path)
 
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:

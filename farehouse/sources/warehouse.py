@@ -40,6 +40,11 @@ class Warehouse:
         """The price history."""
         return self._by_day("quote_fact", schemas.STORED_QUOTES, schemas.PULL_DATE)
 
+    @property
+    def clean_quotes(self) -> DayTable:
+        """The price history with each set of copies reduced to its first quote."""
+        return self._by_day("clean_quotes", f"{schemas.QUOTES}, n_copies bigint", schemas.PULL_DATE)
+
     @property
     def imported_ids(self) -> SummaryTable:
         """The imported quote ids that new ids must stay clear of, so that no load has to search the history."""
@@ -86,6 +91,11 @@ class Warehouse:
         """One small, mergeable summary per pull date."""
         return SummaryTable(self.spark, f"{self.root}/coverage_sketches", schemas.COVERAGE_SKETCHES)
 
+    @property
+    def unusable_signups(self) -> SummaryTable:
+        """The sign-ups that cannot be mailed, with the reason."""
+        return SummaryTable(self.spark, f"{self.root}/unusable_signups", f"{schemas.SUBSCRIBERS}, reason string")
+
     def read_deals(self, run_date: date | None = None) -> DataFrame:
         """The deals of the latest run. If that wasn't on ``run_date``, reading them fails."""
         deals = self.spark.read.schema(schemas.DEALS).parquet(f"{self.root}/deals")
