@@ -32,6 +32,10 @@ class DayTable:
         """Where one day's files are."""
         return f"{self.path}/{self.day_column}={day.isoformat()}"
 
+    def create(self) -> None:
+        """Make the table readable before anything is written to it. Existing rows stay."""
+        filesystem.make_folder(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows. A missing table is an error."""
         return self._load([self.path])

@@ -22,6 +22,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file; None if it is missing."""
     filesystem, location = _resolve(spark, path)

@@ -25,6 +25,8 @@ def ingest_responses(
     files: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Add each landed file to the price history or to the quarantine, exactly once."""
+    warehouse.quotes.create()
+    warehouse.rejects.create()
     return for_each_batch(
         files, lambda batch, load_id: append_files(batch, warehouse, load_id, datetime.now(UTC)), checkpoint, every
     )

@@ -30,6 +30,7 @@ def store_offers(offers: DataFrame, table: DayTable, checkpoint: str, every: str
     The table itself is the memory of what has arrived. Copies share their ``seen_at``, so a batch is
     compared only with the days it mentions, and no stream state grows with the age of the feed.
     """
+    table.create()
     return for_each_batch(offers, lambda batch, load_id: _add_new(batch, load_id, table), checkpoint, every)
 
 

@@ -167,7 +167,8 @@ def _body(rng: random.Random) -> str:
     )
     text = json.dumps(document, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
     faults = ["", " ", text[:-2], text + text, f"{text},{text}", text + "]", "<html>search_id</html>"]
-    return rng.choice([text] * 30 + [f" \n{text}\r\n", text.replace("message", r"message")] + faults)
+    escaped = text.replace("message", rf"\u{ord('m'):04x}essage")
+    return rng.choice([text] * 30 + [f" \n{text}\r\n", escaped, escaped, escaped] + faults)
 
 
 def _responses(rng: random.Random) -> list[tuple]:
