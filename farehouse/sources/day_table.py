@@ -51,7 +51,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days."""
-        self._writer(rows).save(self.path, mode="append")
+        self._writer(rows).save(self.path, mode="append", **filesystem.isolated_commit())
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose ``key`` their day doesn't hold yet, so that a repeated call adds nothing."""

@@ -1,5 +1,6 @@
 """Markers and look-ups through the session's Hadoop file systems, so any URI that Spark reads will do."""
 
+import secrets
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,14 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"could not create {path}")
 
 
+def isolated_commit() -> dict[str, int]:
+    """Writer options that give an append a pending folder of its own.
+
+    By default all jobs share one, and a commit would also publish what a killed job left there.
+    """
+    return {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme that Spark would assume for it."""
     filesystem, location = _resolve(spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from farehouse import schemas
 from farehouse.functions.names import day_folder, pull_date_of
+from farehouse.sources.filesystem import isolated_commit
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LOOSE_FILES = {"format": "binaryFile", "schema": _BINARY_FILE, "pathGlobFilter": "*.json"}
@@ -52,7 +53,7 @@ def stream_bundles(spark: SparkSession, root: str, files_per_batch: int = 10_000
 def write_bundles(files: DataFrame, root: str) -> None:
     """Add answers to the landing area as bundles, in a folder per pull date."""
     dated = files.withColumn("pull_date", pull_date_of(F.col("file_path")))
-    dated.write.mode("append").options(**JSON_WRITE_OPTIONS).partitionBy("pull_date").json(root)
+    dated.write.mode("append").options(**JSON_WRITE_OPTIONS, **isolated_commit()).partitionBy("pull_date").json(root)
 
 
 def _follower(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -37,7 +37,11 @@ def store_offers(offers: DataFrame, table: DayTable, checkpoint: str, every: str
 def track_cheapest_offers(
     offers: DataFrame, routes: DataFrame, run_date: date, table: SummaryTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a :data:`CHEAPEST_OFFERS` table: per home and weekend, the best offer on ``routes`` and their number."""
+    """Keep a :data:`CHEAPEST_OFFERS` table: per home and weekend, the best offer on ``routes`` and their number.
+
+    Offers are first stored as in :func:`store_offers`, with the checkpoint. Only those that a batch was
+    the first to bring are then merged into the table.
+    """
     counted = DayTable(table.spark, f"{checkpoint}/counted_offers", STORED_OFFERS, "seen_date")
 
     def store(batch: DataFrame, load_id: str) -> None:

@@ -12,6 +12,9 @@ from farehouse.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_tables
 from tests.support import LIKE_A_CLUSTER
 
+# Thousands of short queries repay only the JVM's quick compiler, whose default code cache is too small.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log -XX:TieredStopAtLevel=1",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log {QUICK_COMPILER}",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
