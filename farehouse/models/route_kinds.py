@@ -37,6 +37,7 @@ def cluster_routes(quotes: DataFrame, kinds: int = 5, seed: int = 123) -> DataFr
     scaled = [F.col(name) / spread for name, spread in spreads.items() if spread and spread > _LEAST_SPREAD]
     if not scaled:
         return routes.withColumn("cluster_id", F.lit(0))
-    points = routes.withColumn("features", array_to_vector(F.array(*scaled)))
+    # Rounding keeps the order in which prices were added up from telling equal routes apart.
+    points = routes.withColumn("features", array_to_vector(F.array(*(F.round(value, 9) for value in scaled))))
     model = KMeans(k=kinds, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

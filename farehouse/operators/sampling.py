@@ -34,11 +34,18 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw exactly ``fraction`` of every stratum, rounded up, with the ``weight`` that restores its size.
 
-    Rows are drawn in the order of a seeded hash of their unique ``key``.
+    Each row gets a lot from a seeded hash of its unique ``key``, and the lowest lots are drawn. Where the
+    lots below twice the fraction already fill a stratum's quota, only those rows are sorted.
     """
     share = Fraction(str(fraction))
-    keyed = rows.withColumns({"_stratum": F.struct(*strata), "_lot": F.xxhash64(F.lit(seed), key)})
     size, quota = F.col("_size"), F.ceil(F.col("_size") * share.numerator / share.denominator)
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("_size")).select(F.struct(*strata).alias("_stratum"), size)
-    numbered = with_row_number(skew_join(keyed, sizes, "_stratum"), strata, ["_lot", key], "_draw", sized_by=rows)
+    keyed = rows.withColumn("_lot", F.xxhash64(F.lit(seed), key) / float(2**64) + 0.5)
+    is_likely = F.col("_lot") < 2 * fraction
+    sizes = keyed.groupBy(*strata).agg(F.count("*").alias("_size"), F.count_if(is_likely).alias("_n_likely"))
+
+    # Joined on a struct, strata with a null in their key match too.
+    stratum = {"_stratum": F.struct(*strata)}
+    sized = skew_join(keyed.withColumns(stratum), sizes.withColumns(stratum).drop(*strata), "_stratum")
+    contenders = sized.where(is_likely | (F.col("_n_likely") < quota))
+    numbered = with_row_number(contenders, strata, ["_lot", key], "_draw", sized_by=rows)
     return numbered.where(F.col("_draw") <= quota).select(*rows.columns, (size / quota).alias("weight"))
