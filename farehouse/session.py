@@ -12,7 +12,7 @@ _REQUIRED = {
 }
 
 # Stream state never expires here, so on a cluster it is kept off the heap.
-_CLUSTER_DEFAULTS = {
+CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -58,7 +58,7 @@ def get_session(
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
     given = context.getConf()
-    defaults = _local_defaults(context.defaultParallelism) if is_local(spark) else _CLUSTER_DEFAULTS
+    defaults = _local_defaults(context.defaultParallelism) if is_local(spark) else CLUSTER_DEFAULTS
     for key, value in defaults.items():
         if not given.contains(key):
             spark.conf.set(key, value)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.jobs import collection, loading, staging
+from farehouse.operators.collection_audit import api_error_summary
 from farehouse.sources import landing
 from tests.support import Interrupted, answer, interrupt, itinerary, landed, offer, rows_of, table
 
@@ -97,6 +98,13 @@ def test_staging_a_day_again_replaces_it_and_no_other(spark, area, set_conf):
     assert rows_of(area.read(other_day)) + rows_of(area.read(DAY)) == [("a", True, "1"), ("c", True, "2")]
 
 
+def test_a_refusal_is_counted_however_its_member_name_is_escaped(spark):
+    spellings = ["message", *("message".replace(letter, rf"\u{ord(letter):04X}") for letter in "mesag")]
+    files = [landed(f"29-02-2024/{n}.json", f'{{"{name}": "Slow down"}}') for n, name in enumerate(spellings)]
+    summary = api_error_summary(table(spark, files, schemas.LANDED_FILES))
+    assert rows_of(summary) == [(DAY, "", "Slow down", 6, 6, "29-02-2024/0.json")]
+
+
 def test_compacting_again_adds_only_late_files(spark, warehouse):
     on_time = landed("29-02-2024/BOS_MIA_1.json", answer(), "2024-02-29 23:59:59")
     late = landed("29-02-2024/BOS_MIA_2.json", "line\r\nbreak", "2024-03-01 00:00")

@@ -12,6 +12,7 @@ from farehouse.operators.ratings import TITLE_TOTALS, with_mean_rating
 from farehouse.operators.searches import planned_routes
 from farehouse.plans import streams_sql
 from farehouse.plans.common_sql import LANDED_QUOTES, RESPONSES
+from farehouse.session import CLUSTER_DEFAULTS
 from farehouse.sources import filesystem, landing
 from farehouse.sources.dataset import read_table, stream_table
 from farehouse.sources.day_table import DayTable
@@ -99,6 +100,18 @@ def test_runs_are_joined_across_batches(feed, summary, awkward_dir):
     assert_matches_sql(table.read(), streams_sql.STREAM_COLLECTION_RUNS, awkward_dir)
 
 
+def test_a_stream_on_an_interval_keeps_running_with_a_clusters_settings(spark, summary, awkward_dir, set_conf):
+    set_conf(CLUSTER_DEFAULTS | {"spark.sql.shuffle.partitions": "2"})
+    table, files = summary(monitoring.RUNS), stream_table(spark, awkward_dir, "raw_responses")
+    stream = monitoring.track_runs(files, table, f"{table.path}-checkpoint", every="1 second")
+    try:
+        stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert_matches_sql(table.read(), streams_sql.STREAM_COLLECTION_RUNS, awkward_dir)
+
+
 def test_repeated_offers_are_recognised_after_a_restart(spark, feed, awkward_dir, tmp_path):
     table = DayTable(spark, str(tmp_path / "offers"), offers.STORED_OFFERS, "seen_date")
     crashes = [{"owner": DayTable, "name": "append", "after": after} for after in (False, True)]
