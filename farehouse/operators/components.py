@@ -1,6 +1,6 @@
-"""The connected parts of the route network.
+"""The connected parts of a graph, such as the route network.
 
-Every airport merges into the neighbour, or itself, with the lowest hash, under a new hash each pass.
+Every node merges into the neighbour, or itself, with the lowest hash, under a new hash each pass.
 The graph shrinks by a constant share per pass, so even a long chain needs only logarithmically many
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
@@ -10,39 +10,49 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.skew import skew_join
 from farehouse.schemas import ROUTE
-from farehouse.sources.scratch import materialized
+from farehouse.sources.scratch import discard, materialized, materialized_and_counted
 
 _ENDS = ("source", "target")
 
 
 def connected_networks(quotes: DataFrame) -> DataFrame:
     """Each airport's network, named after its first airport, and that network's size."""
+    return connected_components(quotes.select(ROUTE)).toDF("airport_cd", "network_id", "n_airports")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each ``node`` of a two-column table of edges: its ``component``'s smallest node, and its ``n_nodes``."""
     back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    routes = quotes.select(ROUTE).distinct().toDF(*_ENDS)
-    ties = materialized(routes.select(F.inline(F.array(F.struct(*_ENDS), back))))
+    both_ways = edges.toDF(*_ENDS).distinct().select(F.inline(F.array(F.struct(*_ENDS), back)))
+    ties, n_ties = materialized_and_counted(both_ways)
+    if not n_ties:
+        return ties.select(*_ENDS, F.lit(0).cast("bigint")).toDF("node", "component", "n_nodes").limit(0)
 
-    merges = [_leaders(ties, seed=0)]
-    while not (ties := _contracted(ties, merges[-1])).isEmpty():
+    merges = []
+    while n_ties:
         merges.append(_leaders(ties, seed=len(merges)))
+        spent, (ties, n_ties) = ties, materialized_and_counted(_contracted(ties, merges[-1]))
+        discard(spent)
 
     # Merges are followed from the last and smallest, so the joins grow only as fast as the graph shrank.
-    members = merges.pop()
-    for leaders in reversed(merges):
+    members = merges[-1]
+    for leaders in reversed(merges[:-1]):
         followed = skew_join(leaders, members.toDF("leader", "root"), "leader", "left")
-        members = followed.select("member", F.coalesce("root", "leader").alias("leader"))
-    members = materialized(members.withColumnRenamed("member", "airport_cd"))
-    networks = members.groupBy("leader").agg(F.min("airport_cd").alias("network_id"), F.count("*").alias("n_airports"))
-    return skew_join(members, networks, "leader").drop("leader")
+        members = followed.select("node", F.coalesce("root", "leader").alias("leader"))
+    members = materialized(members)
+    discard(ties, *merges)
+    components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("n_nodes"))
+    return skew_join(members, components, "leader").drop("leader")
 
 
 def _leaders(ties: DataFrame, seed: int) -> DataFrame:
-    """The ``leader`` that each ``member`` merges into."""
+    """The ``leader`` that each ``node`` merges into."""
     lots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("code")) for end in _ENDS]
-    return materialized(ties.groupBy("source").agg(F.min(F.least(*lots)).code).toDF("member", "leader"))
+    return materialized(ties.groupBy("source").agg(F.min(F.least(*lots)).code).toDF("node", "leader"))
 
 
 def _contracted(ties: DataFrame, leaders: DataFrame) -> DataFrame:
     """The ties that remain between leaders."""
     for end in _ENDS:
         ties = ties.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-    return materialized(ties.where(F.col("source") != F.col("target")).distinct())
+    return ties.where(F.col("source") != F.col("target")).distinct()

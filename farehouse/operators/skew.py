@@ -6,15 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.sources.scratch import materialized
+from farehouse.sources.scratch import materialized, materialized_and_counted
 
 Order = Sequence[Column | str]
 
 HOT_GROUP_ROWS_SETTING = "spark.farehouse.hotGroupRows"
 
 _HOT_GROUP_ROWS = 100_000
-# A group that isn't among this many largest holds under 0.01% of the rows; a plain window takes it.
-_MAX_HOT_GROUPS = 10_000
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -56,14 +54,22 @@ def with_running(
     Group sizes are counted right away, on ``sized_by`` if that is a cheaper table whose groups are at
     least as large. Groups over ``spark.farehouse.hotGroupRows`` are cut into ordered slices; each slice
     runs on its own and is then corrected by the totals of the slices before it. The result is exact.
+    With no ``keys``, all rows are one group.
     """
     measures = [_Measure(name, value, F.sum, _add) for name, value in (sums or {}).items()]
     measures += [_Measure(name, value, F.min, F.least) for name, value in (minima or {}).items()]
-    is_hot = _in_hot_group(rows if sized_by is None else sized_by, keys)
-    if is_hot is None:
+    # As a struct, a key with nulls in it still equals itself in a join.
+    group = F.struct(*keys) if keys else F.struct(F.lit(0))
+    sizes = (rows if sized_by is None else sized_by).groupBy(group.alias("_hot")).count()
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(_HOT_GROUP_ROWS)))
+    hot, n_hot = materialized_and_counted(sizes.where(F.col("count") > limit).select("_hot"))
+    if not n_hot:
         return _accumulate(rows, keys, order, measures)
-    cold = _accumulate(rows.where(~is_hot), keys, order, measures)
-    return cold.unionByName(_accumulate_in_slices(rows.where(is_hot), keys, order, measures))
+    if not keys:
+        return _accumulate_in_slices(rows.withColumn("_group", group), order, measures)
+    cold_rows, hot_rows = (rows.join(hot, group == F.col("_hot"), how) for how in ("left_anti", "left_semi"))
+    in_slices = _accumulate_in_slices(hot_rows.withColumn("_group", group), order, measures)
+    return _accumulate(cold_rows, keys, order, measures).unionByName(in_slices)
 
 
 class _Measure(NamedTuple):
@@ -82,10 +88,10 @@ def _accumulate(rows: DataFrame, keys: Sequence[str], order: Order, measures: li
     return rows.withColumns({m.name: m.aggregate(m.value).over(so_far) for m in measures})
 
 
-def _accumulate_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, measures: list[_Measure]) -> DataFrame:
+def _accumulate_in_slices(rows: DataFrame, order: Order, measures: list[_Measure]) -> DataFrame:
     # Range bounds come from a random sample, so the slices are stored before they are read twice.
-    sliced = materialized(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced, slice_key = sliced.withColumn("_group", F.struct(*keys)), ["_group", "_slice"]
+    sliced = materialized(rows.repartitionByRange("_group", *order).withColumn("_slice", F.spark_partition_id()))
+    slice_key = ["_group", "_slice"]
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*(m.aggregate(F.col(m.name)).over(earlier).alias(m.name) for m in measures))
     carried = (
@@ -95,17 +101,7 @@ def _accumulate_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, me
     )
     return (
         _accumulate(sliced, slice_key, order, measures)
-        # The broadcast holds at most one row per hot group plus one per shuffle partition.
-        .join(F.broadcast(carried), slice_key)
+        .join(carried, slice_key)
         .withColumns({m.name: m.combine(F.col(m.name), F.col("_before")[m.name]) for m in measures})
         .drop(*slice_key, "_before")
     )
-
-
-def _in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the rows of oversized groups, or None if there are none. A hash collision is harmless."""
-    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(_HOT_GROUP_ROWS)))
-    sizes = rows.groupBy(F.expr(fingerprint)).count().where(F.col("count") > limit)
-    hot = [str(value) for value, _ in sizes.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)]
-    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None

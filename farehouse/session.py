@@ -1,5 +1,8 @@
 """Spark session set-up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings that the library's results and its handling of hot keys rely on.
@@ -42,6 +45,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some of Spark's runtime settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def get_session(
     app_name: str = "farehouse", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:

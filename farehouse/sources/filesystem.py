@@ -38,16 +38,22 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+def write_note(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Create a small new file that appears whole or not at all."""
     filesystem, location = _resolve(spark, path)
     draft = location.suffix(".part")
     with closing(filesystem.create(draft, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     if not filesystem.rename(draft, location):
         raise OSError(f"could not create {path}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that this run made."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.delete(location, True)
+
+
 def isolated_commit() -> dict[str, int]:
     """Writer options that give an append a pending folder of its own.
 

@@ -1,45 +1,99 @@
-"""One file per row, for readers that fetch single documents by key."""
+"""Single files that tasks read and write themselves, such as one object per key."""
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.sources import filesystem
+from farehouse.sources.scratch import ship_library
 
 # An empty, "." or ".." step in a key could name a file outside the target folder.
 _UNSAFE_KEY = r"(\A|/)\.{0,2}(/|\z)|\x00"
 
+# Hadoop's settings for S3, and Arrow's names for them.
+_S3_SETTINGS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.assumed.role.arn": "role_arn",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder that can be handed to tasks, with the session's S3 credentials and endpoint."""
+
+    uri: str
+    s3_options: dict[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> "TaskFolder":
+        """The folder at any path or URI that the session can reach. It is created if it is missing."""
+        filesystem.make_folder(spark, root)
+        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+        options = {name: hadoop.get(setting) for setting, name in _S3_SETTINGS.items()}
+        return cls(filesystem.qualified(spark, root), {name: value for name, value in options.items() if value})
+
+    def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading from any position."""
+        store, base = self._location
+        return store.open_input_file(f"{base}/{name}")
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file that appears whole, when the block ends, or not at all."""
+        store, base = self._location
+        path = f"{base}/{name}"
+        if store.type_name in ("local", "hdfs"):
+            store.create_dir(posixpath.dirname(path))
+            draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.part"
+            with store.open_output_stream(draft, compression=None) as stream:
+                yield stream
+            store.move(draft, path)
+        else:
+            # Closing an upload publishes it even after an error, so it starts only once the content is complete.
+            content = pa.BufferOutputStream()
+            yield content
+            with store.open_output_stream(path, compression=None) as stream:
+                stream.write(content.getvalue())
+
+    @cached_property
+    def _location(self) -> tuple[fs.FileSystem, str]:
+        scheme, _, path = self.uri.partition(":")
+        if scheme in ("s3", "s3a"):
+            return fs.S3FileSystem(**self.s3_options), path.strip("/")
+        if scheme != "file":
+            return fs.FileSystem.from_uri(self.uri)
+        store = fs.LocalFileSystem()
+        if store.get_file_info(path).type != fs.FileType.Directory:
+            raise OSError(f"{self.uri} is not shared with the executors")
+        return store, path
+
 
 def write_objects(rows: DataFrame, root: str, key: str = "object_key", body: str = "body") -> int:
     """Write each row's body to ``root/<key>`` from the executors and return the number written.
 
     A file appears whole or not at all, and a retried task writes the same content again.
     """
-    uri = filesystem.qualified(rows.sparkSession, root).replace("s3a://", "s3://", 1)
+    ship_library(rows.sparkSession)
+    folder = TaskFolder.at(rows.sparkSession, root)
 
     def write(batches):
-        if uri.startswith("file:"):
-            store, base = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            store, base = fs.FileSystem.from_uri(uri)
-        # An object store shows an upload only once it is complete; a file system needs a rename.
-        has_folders = store.type_name in ("local", "hdfs")
         for batch in batches:
-            paths = [f"{base}/{name}" for name in batch[0].to_pylist()]
-            for folder in {posixpath.dirname(path) for path in paths if has_folders}:
-                store.create_dir(folder)
-            draft_name = f".{uuid.uuid4().hex}.part"
-            for path, content in zip(paths, batch[1].to_pylist()):
-                draft = f"{posixpath.dirname(path)}/{draft_name}" if has_folders else path
-                with store.open_output_stream(draft, compression=None) as stream:
+            for name, content in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+                with folder.create(name) as stream:
                     stream.write(content)
-                if has_folders:
-                    store.move(draft, path)
-            yield pa.record_batch({"n": [len(paths)]})
+            yield pa.record_batch({"n": [len(batch)]})
 
     name = F.col(key)
     refusal = F.raise_error(F.concat_ws(" ", F.lit("unsafe object key:"), name))

@@ -1,13 +1,26 @@
 """Working storage that outlives any one executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakKeyDictionary, WeakSet
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.session import is_local
+from farehouse.session import is_local, settings_changed
+from farehouse.sources import filesystem
+
+_PACKAGE = Path(__file__).parents[1]
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders_of_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,12 +53,51 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them as Parquet in the shared folder.
 
-    Unlike a checkpoint, the copy can be read by column and tells the planner its true size.
+    Unlike a checkpoint, the copy can be read by column and tells the planner its true size. The
+    shuffle files that led to it are released, since nothing needs them again.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with shuffles_released(spark):
+        rows.write.parquet(path, compression="zstd")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders_of_tables[stored] = path
+    return stored
+
+
+def materialized_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialized`, and the number of rows, counted as they are written."""
+    written = Observation()
+    stored = materialized(rows.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialized` returned and that nothing will read again."""
+    for table in tables:
+        filesystem.delete(table.sparkSession, _folders_of_tables.pop(table))
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Actions in this block free their shuffle files as they end, and not at some later garbage collection."""
+    with settings_changed(spark, _DROP_SHUFFLE_FILES):
+        yield
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that tasks can import it where it is not installed."""
+    context = spark.sparkContext
+    if context in _supplied_contexts or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    path = f"{new_folder(spark, _PACKAGE.name)}.zip"
+    filesystem.write_note(spark, path, content.getvalue())
+    context.addPyFile(filesystem.qualified(spark, path))
+    _supplied_contexts.add(context)
 
 
 @contextmanager
