@@ -92,7 +92,7 @@ class ContentArchive:
         return joined.select("file", "position", F.concat("header", payload, F.lit(RECORD_END)).alias("record"))
 
     def captures(self) -> DataFrame:
-        """Each record's ``header`` and ``record_type`` with its full ``payload``, ``payload_bytes`` and ``payload_sha1``.
+        """Each record's ``header``, ``record_type``, full ``payload``, ``payload_bytes`` and ``payload_sha1``.
 
         A revisit has those of the record that it refers to, whose header is ``original_header``; they
         are null if the archive lacks that record.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import Ragged, ranges, slices
+from farehouse.llm.batches import Ragged, slices
 from farehouse.llm.words import Words, non_space_ascii_lower, scrambled
 from farehouse.sources.scratch import ship_library
 

@@ -55,7 +55,7 @@ def test_odd_rows_long_texts_and_a_benchmark_in_blocks(spark):
     items = [(1, question), (1, question), (2, question), (3, " ".join(essay)), (None, chinese), (4, None), (5, "Yes")]
     shouted = "WHICH  CAFÉ, is\nnorth of the old harbour"
     long = f"😀 {shouted} {' '.join(words(rng, 200_000))} {shouted}"
-    rows = [(1, long), (2, " ".join(essay[100:200])), (None, f"问：{chinese}？"), (3, None), (4, ""), (5, "Yes"), (5, "Yes")]
+    rows = [(1, long), (2, " ".join(essay[100:200])), (None, f"问：{chinese}？"), (3, None), (4, "")] + [(5, "Yes")] * 2
     docs, items, rules = documents(spark, rows), benchmark(spark, items), LeakRules(block_bytes=100)
     spans = {
         row.doc_id: [(leak.item_id, row.text[leak.start : leak.end]) for leak in row.leaks]
