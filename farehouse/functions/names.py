@@ -32,6 +32,11 @@ def day_folder(day: date) -> str:
     return day.strftime("%d-%m-%Y")
 
 
+def payload_folder(day: date) -> str:
+    """The folder of a day's published payloads."""
+    return f"deals/{day_folder(day)}"
+
+
 def folder_label(day: Column | str) -> Column:
     """:func:`day_folder` for a column of dates."""
     return F.date_format(day, "dd-MM-yyyy")

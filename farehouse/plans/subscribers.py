@@ -22,15 +22,14 @@ def subscriber_digest(spark: SparkSession, data_dir: str, run_date: date = defau
 def column_layout_payloads(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Encode each subscriber's digest as one column-oriented JSON document."""
     users, quotes = _users_and_quotes(spark, data_dir)
-    top = digest.best_deals(compute_deals(quotes, run_date))
-    return payloads.column_layout_payloads(users, top, pulled_on(quotes, run_date))
+    return payloads.column_layout_payloads(users, _deals_by_home(quotes, run_date)).drop("parses")
 
 
 def stage_payloads(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Check each subscriber's payload and stage it under its object key."""
     users, quotes = _users_and_quotes(spark, data_dir)
     area = staging.StagingArea(spark, new_folder(spark, "staging"))
-    staging.stage_payloads(users, compute_deals(quotes, run_date), pulled_on(quotes, run_date), area, run_date)
+    staging.stage_payloads(users, _deals_by_home(quotes, run_date), area, run_date)
     return area.read(run_date)
 
 
@@ -60,3 +59,7 @@ def subscriber_coverage(spark: SparkSession, data_dir: str, run_date: date = def
 
 def _users_and_quotes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "subscribed_users"), read_table(spark, data_dir, "quote_fact")
+
+
+def _deals_by_home(quotes: DataFrame, run_date: date) -> DataFrame:
+    return payloads.deals_by_home(digest.best_deals(compute_deals(quotes, run_date)), pulled_on(quotes, run_date))

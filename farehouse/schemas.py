@@ -59,8 +59,6 @@ PAYLOADS = f"""
     deals array<struct<deal_rank int, {DEALS}, n_links bigint, links array<string>>>
 """
 
-PAYLOAD_LINKS = f"deal_date date, {ORIGIN} string, {DESTINATION} string, deep_link string"
-
 OFFERS = f"""
     offer_id bigint, home_airport string, destination_airport string, local_date date, departs_at timestamp,
     arrives_at timestamp, price {PRICE}, legs array<struct<fly_from string, fly_to string, airline string>>,

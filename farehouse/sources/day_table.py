@@ -1,10 +1,12 @@
 """Tables kept in one folder per day."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.sources import filesystem
@@ -46,8 +48,9 @@ class DayTable:
         return self._load(folders) if folders else no_rows(self.spark, self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
+        """Replace the whole table. If writing fails, the old rows stay."""
+        with self._superseding(self.read):
+            self.replace_days(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days."""
@@ -64,14 +67,18 @@ class DayTable:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path, mode="overwrite")
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
-        """Make ``rows``, even if there are none, the content of one day. This needs no shuffle."""
-        content = conformed(rows, self.schema).drop(self.day_column)
-        content.write.save(self.folder(day), self.format, "overwrite", **self.write_options)
+        """Make ``rows``, even if there are none, the content of one day. If writing fails, the old rows stay."""
+        with self._superseding(lambda: self.read_days([day])):
+            content = conformed(rows, self.schema).withColumn(self.day_column, F.lit(day))
+            writer = content.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.day_column)
+            writer.save(self.path, self.format, "overwrite", **self.write_options)
+        if not self.is_complete(day):
+            filesystem.write_note(self.spark, f"{self.folder(day)}/_SUCCESS")
 
     def clear_day(self, day: date) -> None:
         """Empty a day if it has been written."""
         if filesystem.exists(self.spark, self.folder(day)):
-            self.replace_day(day, no_rows(self.spark, self.schema))
+            self._write_no_rows(self.folder(day))
 
     def is_complete(self, day: date) -> bool:
         """Whether the last :meth:`replace_day` of this day ran to its end."""
@@ -89,6 +96,19 @@ class DayTable:
         saved.commit(resolve(stored.unionByName(changes)))
         self._publish(saved)
 
+    @contextmanager
+    def _superseding(self, stored: Callable[[], DataFrame]) -> Iterator[None]:
+        """Once the block has written its days, empty those of ``stored`` that it had no rows for."""
+        self.create()
+        old_files = set(stored().inputFiles())
+        yield
+        untouched = old_files and old_files.intersection(stored().inputFiles())
+        for name in {file.split("/")[-2] for file in untouched}:
+            self._write_no_rows(f"{self.path}/{name}")
+
+    def _write_no_rows(self, folder: str) -> None:
+        no_rows(self.spark, self.schema).drop(self.day_column).write.save(folder, self.format, "overwrite")
+
     def _publish(self, saved: SummaryTable) -> None:
         folder = saved.current_folder()
         if folder and not filesystem.exists(self.spark, f"{folder}/_published"):

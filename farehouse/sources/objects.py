@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -18,6 +18,8 @@ from farehouse.sources.scratch import ship_library
 # An empty, "." or ".." step in a key could name a file outside the target folder.
 _UNSAFE_KEY = r"(\A|/)\.{0,2}(/|\z)|\x00"
 
+_OBJECTS_PER_BATCH = 256
+
 # Hadoop's settings for S3, and Arrow's names for them.
 _S3_SETTINGS = {
     "fs.s3a.access.key": "access_key",
@@ -44,6 +46,12 @@ class TaskFolder:
         options = {name: hadoop.get(setting) for setting, name in _S3_SETTINGS.items()}
         return cls(filesystem.qualified(spark, root), {name: value for name, value in options.items() if value})
 
+    def files_in(self, folder: str) -> list[fs.FileInfo]:
+        """The files directly in a subfolder, whatever their names; none if it is missing."""
+        store, base = self._location
+        found = store.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+        return [file for file in found if file.is_file]
+
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading from any position."""
         store, base = self._location
@@ -99,3 +107,42 @@ def write_objects(rows: DataFrame, root: str, key: str = "object_key", body: str
     refusal = F.raise_error(F.concat_ws(" ", F.lit("unsafe object key:"), name))
     objects = rows.select(F.when(~name.rlike(_UNSAFE_KEY), name).otherwise(refusal), F.col(body).cast("binary"))
     return objects.toDF("key", "body").mapInArrow(write, "n bigint").agg(F.sum("n")).first()[0] or 0
+
+
+def list_objects(spark: SparkSession, root: str, folders: Sequence[str], suffix: str = ".json") -> DataFrame:
+    """The ``object_key`` and, to the millisecond, ``modified_at`` of the files in some folders of ``root``.
+
+    Each folder is listed by a task. Unlike Spark's file sources, this hides no name.
+    """
+    ship_library(spark)
+    store = TaskFolder.at(spark, root)
+
+    def listed(batches):
+        for folder in (folders[number] for batch in batches for number in batch[0].to_pylist()):
+            if files := [file for file in store.files_in(folder) if file.path.endswith(suffix)]:
+                keys = [f"{folder}/{file.base_name}" for file in files]
+                yield pa.record_batch({"object_key": keys, "millis": [file.mtime_ns // 10**6 for file in files]})
+
+    numbers = spark.range(len(folders), numPartitions=max(len(folders), 1))
+    files = numbers.mapInArrow(listed, "object_key string, millis bigint")
+    return files.select("object_key", F.timestamp_millis("millis").alias("modified_at"))
+
+
+def read_objects(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """:func:`list_objects` with each file's text as ``body``. The reading is spread over all tasks."""
+    store = TaskFolder.at(spark, root)
+
+    def content(key: str) -> bytes:
+        with store.open(key) as file:
+            return file.read()
+
+    def read(batches):
+        for batch in batches:
+            for start in range(0, len(batch), _OBJECTS_PER_BATCH):
+                part = batch.slice(start, _OBJECTS_PER_BATCH)
+                yield part.append_column("body", pa.array(map(content, part[0].to_pylist()), pa.binary()))
+
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = list_objects(spark, root, folders).repartition(n_tasks, "object_key")
+    objects = keys.mapInArrow(read, "object_key string, modified_at timestamp, body binary")
+    return objects.withColumn("body", F.col("body").cast("string"))

@@ -77,9 +77,9 @@ class Warehouse:
         return DayTable(self.spark, path, schemas.PAYLOADS, "deal_date", "json", JSON_WRITE_OPTIONS)
 
     @property
-    def payload_links(self) -> DayTable:
-        """The booking links of deals that have too many to repeat in every payload."""
-        return self._by_day("payload_links", schemas.PAYLOAD_LINKS, "deal_date")
+    def stale_objects(self) -> DayTable:
+        """The keys of published objects that a later run of their day no longer has."""
+        return self._by_day("stale_objects", "object_key string, run_date date", "run_date")
 
     @property
     def route_totals(self) -> SummaryTable:
@@ -97,23 +97,22 @@ class Warehouse:
         return SummaryTable(self.spark, f"{self.root}/unusable_signups", f"{schemas.SUBSCRIBERS}, reason string")
 
     def read_deals(self, run_date: date | None = None) -> DataFrame:
-        """The deals of the latest run. If that wasn't on ``run_date``, reading them fails."""
-        deals = self.spark.read.schema(schemas.DEALS).parquet(f"{self.root}/deals")
-        if run_date is None:
-            return deals
-        check = F.assert_true(F.col("deal_date") == run_date, f"the deals table was not built for {run_date}")
-        return deals.where(check.isNull())
+        """The deals that were last built in full. If that wasn't for ``run_date``, this raises ``LookupError``."""
+        if run_date and run_date.isoformat() not in self._deals.loads():
+            raise LookupError(f"the deals table was not built for {run_date}")
+        return self._deals.read()
 
     def fare_tables(self) -> dict[str, DataFrame]:
-        """The history and, once they are built, the deals, by table name."""
-        tables = {"quote_fact": self.quotes.read()}
-        if filesystem.exists(self.spark, f"{self.root}/deals"):
-            tables["deals"] = self.read_deals()
-        return tables
-
-    def replace_deals(self, deals: DataFrame) -> None:
-        """Replace the whole deals table."""
-        deals.write.parquet(f"{self.root}/deals", mode="overwrite")
+        """The history and the deals, by table name."""
+        return {"quote_fact": self.quotes.read(), "deals": self.read_deals()}
+
+    def replace_deals(self, deals: DataFrame, run_date: date) -> None:
+        """Replace the whole deals table. Until the new deals are written in full, readers get the old."""
+        self._deals.restart(deals, [run_date.isoformat()])
+
+    @property
+    def _deals(self) -> SummaryTable:
+        return SummaryTable(self.spark, f"{self.root}/deals", schemas.DEALS)
 
     def _by_day(self, name: str, schema: str, day_column: str) -> DayTable:
         return DayTable(self.spark, f"{self.root}/{name}", schema, day_column)

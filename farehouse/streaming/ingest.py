@@ -57,6 +57,6 @@ def refresh_deals(
             totals.apply_once(load_id, lambda so_far: merge_totals(so_far.unionByName(added_totals)))
         else:
             totals.restart(route_totals(pulled_before(warehouse.quotes.read(), day)), [scan_id, load_id])
-        warehouse.replace_deals(deals_from_totals(totals.read(), day))
+        warehouse.replace_deals(deals_from_totals(totals.read(), day), day)
 
     return for_each_batch(files, store, checkpoint, every)

@@ -21,7 +21,7 @@ def stated_sql(name: str) -> str | None:
 WITH_SQL = [name for name in QUERIES if stated_sql(name)]
 
 
-def test_only_open_ended_and_iterative_queries_lack_sql():
+def test_only_queries_that_are_checked_in_other_ways_lack_sql():
     assert QUERIES.keys() - WITH_SQL == {
         "airport_rank",
         "approx_distinct_routes",
@@ -33,8 +33,10 @@ def test_only_open_ended_and_iterative_queries_lack_sql():
         "column_layout_payloads",
         "detect_mistake_fares",
         "forecast_route_fares",
+        "nearby_airport_savings",
         "predict_fares",
         "predict_ratings",
+        "publish_daily_run",
         "stage_payloads",
         "stratified_quote_sample",
         "vetted_deals",
