@@ -11,14 +11,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Spark's parser refuses a whole document for one string longer than this.
+_MAX_STRING = 20_000_000
+_IN_STRING = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_NEXT_OVERLONG_STRING = rf'\G((?:[^"]++|"{_IN_STRING}{{0,{_MAX_STRING}}}+")*+)"{_IN_STRING}*+"'
+
 
 def parse_document(text: Column) -> Column:
     """Parse text for the other functions here; null unless it is exactly one JSON document.
 
     The text is parsed as the first element of the array ``[text, seal]``. The seal is the hash of the
     text, which the text cannot contain, so it comes second only if nothing else follows the document.
+    A string of over 20 million characters reads as null and spoils nothing around it.
     """
     seal = F.xxhash64(text)
+    is_long = F.octet_length(text) > _MAX_STRING
+    text = F.when(is_long, F.regexp_replace(text, _NEXT_OVERLONG_STRING, "$1null")).otherwise(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     return _using(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair))
 

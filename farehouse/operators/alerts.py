@@ -7,15 +7,14 @@ from farehouse.operators.skew import skew_join
 from farehouse.operators.totals import priced
 from farehouse.schemas import DESTINATION, ORIGIN, PRICE, ROUTE
 
-ROUTE_LOWS = f"{ORIGIN} string, {DESTINATION} string, low {PRICE}"
-ALERTS = f"""
+RECORDS = f"""
     quote_id bigint, {ORIGIN} string, {DESTINATION} string, quote_datetime timestamp, quote_price {PRICE},
     previous_low {PRICE}, n_subscribers bigint
 """
 
 
-def record_lows(quotes: DataFrame, earlier_lows: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """The quotes that undercut ``earlier_lows`` and all quotes loaded before them, with their audience.
+def record_lows(quotes: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """The quotes that undercut all loaded before them, with their audience. A route's first has no ``previous_low``.
 
     Only the first quote at a price can set a record, so the window sees one row per distinct price.
     """
@@ -24,9 +23,8 @@ def record_lows(quotes: DataFrame, earlier_lows: DataFrame, subscribers: DataFra
         priced(quotes)
         .groupBy(*ROUTE, "quote_price")
         .agg(F.min(F.struct("quote_datetime", "quote_id")).alias("first"))
-        .join(earlier_lows, ROUTE, "left")
-        .withColumn("previous_low", F.least("low", F.min("quote_price").over(before)))
-        .where(F.col("quote_price") < F.col("previous_low"))
+        .withColumn("previous_low", F.min("quote_price").over(before))
+        .where(F.col("previous_low").isNull() | (F.col("quote_price") < F.col("previous_low")))
     )
     audience = subscribers.groupBy(F.col("home_airport_id").alias(ORIGIN)).agg(F.count("*").alias("n_subscribers"))
     return (
@@ -34,9 +32,3 @@ def record_lows(quotes: DataFrame, earlier_lows: DataFrame, subscribers: DataFra
         .fillna({"n_subscribers": 0})
         .select("first.quote_id", *ROUTE, "first.quote_datetime", "quote_price", "previous_low", "n_subscribers")
     )
-
-
-def lowered(lows: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each route's lowest positive price after ``quotes``."""
-    new = priced(quotes).select(*ROUTE, F.col("quote_price").alias("low"))
-    return lows.unionByName(new).groupBy(*ROUTE).agg(F.min("low").alias("low"))

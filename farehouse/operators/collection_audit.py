@@ -1,11 +1,13 @@
 """How well collection went: refusals, format changes, missing answers and wasted searches."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions import documents, names
 from farehouse.functions.dates import WEEKENDS_AHEAD
-from farehouse.operators.responses import STATUSES, check_responses, response_files, to_quotes, with_document
+from farehouse.operators.responses import STATUSES, check_responses, response_files, usable, with_document
 from farehouse.operators.searches import listed_routes, planned_routes
 from farehouse.schemas import ORIGIN, SEARCHED_ROUTE
 from farehouse.sources.scratch import materialized
@@ -111,17 +113,22 @@ def audit_route_lists(route_lists: DataFrame, files: DataFrame) -> DataFrame:
 def searched_code_airports(files: DataFrame) -> DataFrame:
     """Count quotes by the home searched and the airport flown, which differ where the home is a city.
 
-    ``n_overnight`` counts those that arrive on a later UTC date than they leave.
+    ``n_overnight`` counts the flights during which midnight passes on the origin's clock. One without a
+    local departure time is not counted.
     """
+    leaves, leaves_utc, lands_utc = (
+        F.col("itinerary")[time].cast("double") for time in ("dTime", "dTimeUTC", "aTimeUTC")
+    )
+    day = timedelta(days=1).total_seconds()
     return (
-        to_quotes(check_responses(files))
+        usable(check_responses(files))
         .withColumns(names.request_of(F.col("file_path")))
         .dropna(subset="home_airport")
-        .groupBy("home_airport", ORIGIN)
+        .groupBy("home_airport", F.col("itinerary.flyFrom").alias(ORIGIN))
         .agg(
             F.count("*").alias("n_quotes"),
-            F.min("quote_price").alias("min_price"),
-            F.count_if(F.col("date_arrival_key") > F.col("date_departure_key")).alias("n_overnight"),
+            F.min("itinerary.price").alias("min_price"),
+            F.count_if(F.pmod(leaves, day) + (lands_utc - leaves_utc) >= day).alias("n_overnight"),
         )
     )
 

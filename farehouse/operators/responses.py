@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions import dates, documents, names
 from farehouse.operators.offers import is_direct
-from farehouse.schemas import DESTINATION, ORIGIN, PRICE, PULL_DATE
+from farehouse.schemas import DELIVERY, DESTINATION, ORIGIN, PRICE, PULL_DATE
 
 STATUSES = ("ok", "empty", "api_error", "incomplete", "malformed")
 
@@ -17,7 +17,7 @@ SCHEDULED_LOAD = timedelta(hours=6)
 # What a quote takes from the first itinerary. Of the legs, only their number matters.
 _QUOTED_ITINERARY = f"""
     flyFrom string, flyTo string, cityCodeFrom string, dTimeUTC bigint, aTimeUTC bigint, price {PRICE},
-    deep_link string, route array<struct<>>
+    dTime bigint, deep_link string, route array<struct<>>
 """
 
 
@@ -73,7 +73,8 @@ def check_responses(files: DataFrame) -> DataFrame:
     )
     parsed = with_document(response_files(files))
     parsed = evaluate_once(parsed, "itinerary", documents.value_at(document, "$.data[0]", _QUOTED_ITINERARY))
-    return parsed.withColumns({"status": status, "healthy": is_healthy()}).drop("document")
+    landed = F.coalesce(F.unix_micros("landed_at"), F.lit(0))
+    return parsed.withColumns({"status": status, "healthy": is_healthy(), "landed_micros": landed}).drop("document")
 
 
 def usable(checked: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def usable(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The checked responses that give none, as quarantine rows."""
-    return checked.where(F.col("status") != "ok").select("file_path", "pull_date", "status", "healthy", "body")
+    return checked.where(F.col("status") != "ok").select(*DELIVERY, "pull_date", "status", "healthy", "body")
 
 
 def to_quotes(checked: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -98,7 +99,7 @@ def to_quotes(checked: DataFrame, loaded_at: datetime | None = None) -> DataFram
     )
     scheduled = F.timestamp_millis(dates.midnight_millis("pull_date") + SCHEDULED_LOAD // timedelta(milliseconds=1))
     return usable(checked).select(
-        "file_path",
+        *DELIVERY,
         itinerary.flyFrom.alias(ORIGIN),
         itinerary.flyTo.alias(DESTINATION),
         departure.alias("date_departure_key"),

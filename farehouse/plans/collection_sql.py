@@ -1,6 +1,6 @@
 """The collection queries' results for their default parameters, in DuckDB SQL."""
 
-from farehouse.plans.common_sql import DATED_QUOTES, LANDED_QUOTES, RESPONSES, SEARCHED, friday_of, requests, time_at
+from farehouse.plans.common_sql import DATED_QUOTES, LANDED_QUOTES, RESPONSES, SEARCHED, friday_of, number_at, requests
 from farehouse.plans.offers_sql import MATCH_OFFERS
 
 COLLECT_QUOTES = f"""
@@ -53,9 +53,11 @@ AUDIT_ROUTE_LISTS = f"""
     GROUP BY {SEARCHED}, times_listed
 """
 
+_LOCAL, _LEAVES, _LANDS = (number_at("doc", f"$.data[0].{t}", "BIGINT") for t in ("dTime", "dTimeUTC", "aTimeUTC"))
+
 SEARCHED_CODE_AIRPORTS = f"""
     SELECT name.home AS home_airport, origin_airport_cd, count(*) AS n_quotes, min(quote_price) AS min_price,
-           count(*) FILTER (strftime({time_at("doc", "$.data[0].aTimeUTC")}, '%Y%m%d')::INT > date_departure_key)
+           count(*) FILTER (floor((({_LANDS})::HUGEINT - {_LEAVES} + {_LOCAL}) / 86400) > floor({_LOCAL} / 86400))
                AS n_overnight
     FROM ({LANDED_QUOTES}) JOIN ({RESPONSES}) USING (file_path)
     WHERE name.weekend <> ''

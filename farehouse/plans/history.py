@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.dates import utc_date
 from farehouse.jobs import loading, upkeep
 from farehouse.operators import history, responses
 from farehouse.operators.totals import with_score
@@ -80,9 +79,9 @@ def upsert_current_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_route_totals(spark: SparkSession, data_dir: str, built_at: datetime = defaults.TOTALS_BUILT_AT) -> DataFrame:
-    """Store totals per route as of one instant, then catch up on each later day's load."""
+    """Store totals per route as of one instant, then catch up on the later loads, each known by its time."""
     warehouse, quotes = Warehouse.scratch(spark), read_table(spark, data_dir, "quote_fact")
     earlier = F.col("quote_datetime") < built_at
     upkeep.build_route_totals(quotes.where(earlier), warehouse)
-    upkeep.merge_route_totals(quotes.where(~earlier), utc_date("quote_datetime").cast("string"), warehouse)
+    upkeep.merge_route_totals(quotes.where(~earlier), F.unix_micros("quote_datetime"), warehouse)
     return with_score(warehouse.route_totals.read())

@@ -61,8 +61,7 @@ def stream_cheapest_offers(spark: SparkSession, data_dir: str, run_date: date =
 def stream_record_lows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each loaded quote that is its route's cheapest so far."""
     users, path = read_table(spark, data_dir, "subscribed_users"), new_folder(spark, "alerts")
-    # Files that are there already need not be in load order, so they must be ordered as one batch.
-    quotes = stream_table(spark, data_dir, "quote_fact", batch_bytes=None)
+    quotes = stream_table(spark, data_dir, "quote_fact")
     alerts.alert_on_record_lows(quotes, users, path, new_folder(spark, "stream")).awaitTermination()
     return alerts.read_alerts(spark, path)
 

@@ -27,15 +27,18 @@ RAW_RESPONSES = """
 
 STATUSES = "file_path string, pull_date date, status string, healthy boolean"
 
-REJECTS = f"{STATUSES}, body string"
+# A second pull reuses file names, so a delivery is known by its path and its landing time in microseconds.
+DELIVERY = ["file_path", "landed_micros"]
+
+REJECTS = f"{STATUSES}, body string, landed_micros bigint"
 
 QUOTES = f"""
     quote_id bigint, {ORIGIN} string, {DESTINATION} string, date_departure_key int, date_return_key int,
     quote_price {PRICE}, direct_flight boolean, quote_datetime timestamp, {PULL_DATE} date, deep_link string
 """
 
-# The stored history also says which file and which load a quote came from; imported quotes have neither.
-STORED_QUOTES = f"{QUOTES}, file_path string, load_id string"
+# The stored history also says which delivery and which load a quote came from; imported quotes have neither.
+STORED_QUOTES = f"{QUOTES}, file_path string, landed_micros bigint, load_id string"
 
 DEALS = f"""
     {ORIGIN} string, {DESTINATION} string, quote_price {PRICE}, average_price {PRICE}, deal_date date,

@@ -18,20 +18,23 @@ TABLE_SCHEMAS = {
     "ratings": schemas.RATINGS_TEXT,
 }
 
+# By default a stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = 2**38) -> DataFrame:
-    """Read an input table as a stream of its files, 256 GiB at a time, or all that is new for ``None``."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**38) -> DataFrame:
+    """Read an input table as a stream of its files, 256 GiB at a time, however old their modification time."""
     path = f"{data_dir}/{name}.parquet"
     if not filesystem.is_folder(spark, path):
         # A stream source must be a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return configure(spark).readStream.schema(TABLE_SCHEMAS[name]).options(**limit).parquet(path)
+    reader = configure(spark).readStream.schema(TABLE_SCHEMAS[name])
+    return reader.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE).parquet(path)
 
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:

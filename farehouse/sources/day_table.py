@@ -56,11 +56,20 @@ class DayTable:
         """Add rows to their days."""
         self._writer(rows).save(self.path, mode="append", **filesystem.isolated_commit())
 
-    def append_missing(self, rows: DataFrame, key: str) -> None:
-        """Add the rows whose ``key`` their day doesn't hold yet, so that a repeated call adds nothing."""
-        if filesystem.exists(self.spark, self.path):
-            rows = rows.join(self.read_days(distinct_days(rows, self.day_column)), key, "left_anti")
-        self.append(rows)
+    def missing(self, rows: DataFrame, *key: str) -> DataFrame:
+        """The rows whose ``key`` their day doesn't hold yet.
+
+        Only stored rows within the range that ``rows`` have in the last key column are read. If that
+        rises with time, Parquet's statistics skip all that earlier batches wrote.
+        """
+        if not filesystem.exists(self.spark, self.path) or not filesystem.subfolders(self.spark, self.path):
+            return rows
+        days, low, high = rows.agg(F.collect_set(self.day_column), F.min(key[-1]), F.max(key[-1])).first()
+        return rows.join(self.read_days(days).where(F.col(key[-1]).between(low, high)), list(key), "left_anti")
+
+    def append_missing(self, rows: DataFrame, *key: str) -> None:
+        """Add the :meth:`missing` rows, so that a repeated call adds nothing."""
+        self.append(self.missing(rows, *key))
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the others alone."""

@@ -23,6 +23,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder, such as one per day."""
+    filesystem, location = _resolve(spark, path)
+    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location) if entry.isDirectory())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""
     filesystem, location = _resolve(spark, path)

@@ -14,7 +14,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from farehouse import schemas
 from farehouse.functions.names import day_folder, pull_date_of
-from farehouse.sources.filesystem import isolated_commit
+from farehouse.sources.dataset import ANY_FILE_AGE
+from farehouse.sources.filesystem import is_folder, isolated_commit, subfolders
+from farehouse.sources.objects import read_objects
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LOOSE_FILES = {"format": "binaryFile", "schema": _BINARY_FILE, "pathGlobFilter": "*.json"}
@@ -25,18 +27,18 @@ JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ign
 
 
 def read_loose_files(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
-    """Read the ``.json`` files of one day's folder, or of all, each as one document.
-
-    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen.
-    """
-    files = spark.read.load(f"{root}/{day_folder(day) if day else '*'}", **_LOOSE_FILES)
-    # Spark would start a task, and later write a file, for every few dozen of these small files.
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return _as_landed(files).coalesce(n_tasks)
+    """Read every ``.json`` file of one day's folder, or of all, as one document. A missing folder is an error."""
+    if day and not is_folder(spark, f"{root}/{day_folder(day)}"):
+        raise FileNotFoundError(f"{root} has no folder {day_folder(day)}")
+    folders = [day_folder(day)] if day else subfolders(spark, root)
+    return read_objects(spark, root, folders).toDF("file_path", "landed_at", "body")
 
 
 def stream_loose_files(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Follow all day folders for new ``.json`` files, however old their modification time."""
+    """Follow all day folders for new ``.json`` files, however old their modification time.
+
+    Spark's stream source does not see names that start with ``_`` or ``.``. The day's batch load does.
+    """
     return _as_landed(_follower(spark, files_per_batch).load(f"{root}/*", **_LOOSE_FILES))
 
 
@@ -57,7 +59,7 @@ def write_bundles(files: DataFrame, root: str) -> None:
 
 
 def _follower(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
 
 
 def _as_landed(files: DataFrame) -> DataFrame:

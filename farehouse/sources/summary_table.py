@@ -1,7 +1,7 @@
 """Summaries that take in each load exactly once."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from farehouse.sources import filesystem
 from farehouse.sources.dataset import no_rows
 
 _COPIES = 3
+_LEDGER = "_ledger/ids"
 
 
 @dataclass(frozen=True)
@@ -40,14 +41,27 @@ class SummaryTable:
         """The ids of the loads that the current rows include."""
         return set(self._latest()[1])
 
-    def commit(self, rows: DataFrame, new_loads: Iterable[str] = ()) -> None:
-        """Make ``rows``, which may be derived from :meth:`read`, the current rows."""
-        self.restart(rows, self.loads().union(new_loads))
+    def ledger(self) -> DataFrame:
+        """The table of ``load_id`` that came with the current rows, for loads too many to hold in a note."""
+        folder = self.current_folder()
+        if folder and filesystem.exists(self.spark, f"{folder}/{_LEDGER}"):
+            return self.spark.read.schema("load_id string").parquet(f"{folder}/{_LEDGER}")
+        return no_rows(self.spark, "load_id string")
+
+    def commit(self, rows: DataFrame, new_loads: Collection[str] = ()) -> None:
+        """Make ``rows``, which may be derived from :meth:`read`, the current rows.
+
+        A stream replays only its last batch, so an id ``<stream>#<batch>`` displaces that stream's earlier one.
+        """
+        streams = tuple(load.rpartition("#")[0] + "#" for load in new_loads if "#" in load)
+        self.restart(rows, {load for load in self.loads() if not load.startswith(streams)}.union(new_loads))
 
-    def restart(self, rows: DataFrame, loads: Iterable[str]) -> None:
-        """Like :meth:`commit`, but ``rows`` include just ``loads``; earlier ones are forgotten."""
+    def restart(self, rows: DataFrame, loads: Iterable[str] = (), ledger: DataFrame | None = None) -> None:
+        """Like :meth:`commit`, but ``rows`` include just ``loads``, or those in ``ledger``; others are forgotten."""
         version = self._latest()[0] + 1
         rows.write.parquet(self._folder(version), mode="overwrite")
+        if ledger is not None:
+            ledger.write.parquet(f"{self._folder(version)}/{_LEDGER}")
         filesystem.write_note(self.spark, f"{self._folder(version)}/_commit", json.dumps([version, sorted(loads)]))
 
     def apply_once(self, load_id: str, change: Callable[[DataFrame], DataFrame]) -> None:

@@ -50,6 +50,11 @@ class Warehouse:
         """The imported quote ids that new ids must stay clear of, so that no load has to search the history."""
         return SummaryTable(self.spark, f"{self.root}/imported_ids", "quote_id bigint")
 
+    @property
+    def appended_ids(self) -> SummaryTable:
+        """The highest quote id of each day as of the last append, so that the next need only look above it."""
+        return SummaryTable(self.spark, f"{self.root}/appended_ids", "quote_id bigint")
+
     @property
     def statuses(self) -> DayTable:
         """The verdict on every classified response."""

@@ -12,22 +12,20 @@ from farehouse.streaming.batches import for_each_batch
 def alert_on_record_lows(
     quotes: DataFrame, subscribers: DataFrame, alerts_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Write an alert for every quote that beats its route's low. Batches must arrive in load order.
+    """Keep a table with one alert for every quote that beats its route's low, in whatever order batches come.
 
-    A batch's alerts go to a folder of their own before the lows move on, so a replayed batch either
-    writes the same alerts to the same place or is skipped.
+    A quote that is no record stays none whatever else arrives, so the stored records and a batch decide
+    all records. A batch that goes back in time corrects or withdraws the alerts that it overtakes, and
+    a replayed one changes nothing.
     """
-    lows = SummaryTable(quotes.sparkSession, f"{checkpoint}/route_lows", alerts.ROUTE_LOWS)
+    records = SummaryTable(quotes.sparkSession, alerts_path, alerts.RECORDS)
 
-    def store(batch: DataFrame, load_id: str) -> None:
-        if load_id not in lows.loads():
-            raised = alerts.record_lows(batch, lows.read(), subscribers)
-            raised.write.parquet(f"{alerts_path}/load_id={load_id}", mode="overwrite")
-            lows.commit(alerts.lowered(lows.read(), batch), [load_id])
+    def store(batch: DataFrame, _: str) -> None:
+        records.commit(alerts.record_lows(batch.union(records.read().select(batch.columns)), subscribers))
 
     return for_each_batch(quotes.select("quote_id", *ROUTE, "quote_datetime", "quote_price"), store, checkpoint, every)
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """All alerts written so far."""
-    return spark.read.schema(alerts.ALERTS).parquet(alerts_path).drop("load_id")
+    """All alerts so far."""
+    return SummaryTable(spark, alerts_path, alerts.RECORDS).read().dropna(subset="previous_low")

@@ -23,7 +23,7 @@ def for_each_batch(
     context = configure(stream.sparkSession).sparkContext
 
     def identified(batch: DataFrame, batch_no: int) -> None:
-        store(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_no}")
+        store(batch, f"{context.getLocalProperty('sql.streaming.queryId')}#{batch_no}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -12,6 +12,7 @@ from farehouse.operators.skew import skew_join
 from farehouse.schemas import PRICE, SEARCHED_ROUTE
 from farehouse.sources.dataset import conformed
 from farehouse.sources.day_table import DayTable, distinct_days
+from farehouse.sources.scratch import cached
 from farehouse.sources.summary_table import SummaryTable
 from farehouse.streaming.batches import for_each_batch
 
@@ -28,7 +29,7 @@ def store_offers(offers: DataFrame, table: DayTable, checkpoint: str, every: str
     """Add each offer once to a :data:`STORED_OFFERS` table kept by ``seen_date``.
 
     The table itself is the memory of what has arrived. Copies share their ``seen_at``, so a batch is
-    compared only with the days it mentions, and no stream state grows with the age of the feed.
+    compared only with its own days and range of ids, and no stream state grows with the age of the feed.
     """
     table.create()
     return for_each_batch(offers, lambda batch, load_id: _add_new(batch, load_id, table), checkpoint, every)
@@ -60,7 +61,8 @@ def _add_new(batch: DataFrame, load_id: str, table: DayTable) -> None:
         "seen_date": utc_date("seen_at"),
         "load_id": F.lit(load_id),
     }
-    table.append_missing(conformed(batch.withColumns(derived), STORED_OFFERS).distinct(), "offer_id")
+    with cached(conformed(batch.withColumns(derived), STORED_OFFERS).distinct()) as distinct:
+        table.append_missing(distinct, "offer_id")
 
 
 def _cheapest(candidates: DataFrame) -> DataFrame:

@@ -71,11 +71,18 @@ def test_every_shape_of_response_gets_its_status(spark):
     assert sorted(rows_of(checked, "body", "status", "healthy")) == sorted(VERDICTS)
 
 
+def test_a_string_too_long_for_the_parser_spoils_nothing_else(spark):
+    huge = '"quoted" ' * 1000 + "x" * 20_000_000
+    bodies = [answer(itinerary(note=huge)), answer(itinerary(deep_link=huge)), answer(itinerary(note=huge))[:-9]]
+    checked = responses.check_responses(files(spark, feb29=bodies))
+    assert [status for _, status in rows_of(checked, "file_path", "status")] == ["ok", "incomplete", "malformed"]
+
+
 def test_a_quote_is_the_first_itinerary_as_flown(spark):
     overnight = itinerary("EWR-IAD", 99.995, aTimeUTC=1709600400) | {"route": [{}, {}]}
     checked = responses.check_responses(files(spark, feb29=[answer(overnight, itinerary(price=1))]))
     link, six_o_clock = "https://book.example/EWR-IAD", instant("2024-02-29 06:00")
-    assert rows_of(responses.to_quotes(checked).drop("file_path")) == [
+    assert rows_of(responses.to_quotes(checked).drop(*schemas.DELIVERY)) == [
         ("EWR", "IAD", 20240304, 20240304, 20240305, Decimal(100), False, six_o_clock, DAY, link)
     ]
     assert rows_of(responses.to_quotes(checked, instant("2024-03-02 09:30")), "quote_datetime") == [
