@@ -6,13 +6,14 @@ line, and a running minimum hands each offer its best partner.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions import dates
 from farehouse.operators.offers import fare, weekend_offers
 from farehouse.operators.skew import skew_join, with_running
 from farehouse.schemas import REQUEST, SEARCHED_ROUTE
+from farehouse.sources.scratch import materialized
 
 _FIRST_HOP = ["home_airport", "via_airport"]
 _SECOND_HOP = ["via_airport", "destination_airport"]
@@ -69,7 +70,8 @@ def self_transfer_trips(
     if max_layover <= min_layover:
         raise ValueError("max_layover must be longer than min_layover")
     moves = F.col("home_airport") != F.col("destination_airport")
-    flights = offers.where(moves & F.col("price").isNotNull())
+    used = ["offer_id", *SEARCHED_ROUTE, "local_date", "departs_at", "arrives_at", "price"]
+    flights = materialized(offers.where(moves & F.col("price").isNotNull()).select(used))
     detours = _detours(routes.where(moves), flights.select(*SEARCHED_ROUTE).distinct())
 
     ready_at = dates.micros_after("arrives_at", min_layover)
@@ -86,7 +88,10 @@ def self_transfer_trips(
         .agg(F.min(fare()).alias("second"))
     )
     slack = (max_layover - min_layover) // timedelta(microseconds=1)
-    paired = _with_cheapest_onward(skew_join(firsts, detours, _FIRST_HOP), seconds, slack)
+    arrivals = materialized(_by_destination(firsts, detours, seconds, slack))
+    # However many homes feed a hub, a hop's time line has each instant once.
+    onward = _with_cheapest_onward(arrivals.select(*_SECOND_HOP, "at").distinct(), seconds, slack)
+    paired = arrivals.join(onward, [*_SECOND_HOP, "at"])
 
     trip = F.struct(
         (F.col("first.price") + F.col("second.price")).alias("total_price"),
@@ -137,17 +142,32 @@ def _detours(routes: DataFrame, links: DataFrame) -> DataFrame:
     return skew_join(candidates, links.toDF(*needed), needed, "left_semi").drop(*needed)
 
 
-def _with_cheapest_onward(arrivals: DataFrame, departures: DataFrame, width: int) -> DataFrame:
-    """Give each arrival the least ``second`` among its hop's departures from ``at`` to ``at + width``.
+def _by_destination(firsts: DataFrame, detours: DataFrame, seconds: DataFrame, width: int) -> DataFrame:
+    """Each first flight once for every wanted destination that has a departure in its block of time or the next."""
+    block = _block(width)
+    served = seconds.select(*_SECOND_HOP, F.explode(F.array(block, block - F.lit(width))).alias("block")).distinct()
+    firsts = firsts.withColumn("block", block)
+    chances = skew_join(detours, firsts.select(*_FIRST_HOP, "block").distinct(), _FIRST_HOP)
+    chances = skew_join(chances, served, [*_SECOND_HOP, "block"], "left_semi")
+    return firsts.join(chances, [*_FIRST_HOP, "block"]).drop("block")
+
+
+def _with_cheapest_onward(instants: DataFrame, departures: DataFrame, width: int) -> DataFrame:
+    """Give each instant the least ``second`` among its hop's departures from ``at`` to ``at + width``.
 
     Time is cut into blocks of that width, so the range is the tail of one block and the head of the
     next. Each departure is also moved one block back; both parts are then running minima in one block.
     """
     at = F.col("at")
     moved = departures.withColumn("moved", F.explode(F.array(F.lit(0), F.lit(1))))
-    events = arrivals.unionByName(moved.withColumn("at", at - F.col("moved") * F.lit(width)), allowMissingColumns=True)
-    events = events.withColumns({"block": at - F.pmod(at, F.lit(width)), "arrival": F.col("first").isNotNull()})
+    events = instants.unionByName(moved.withColumn("at", at - F.col("moved") * F.lit(width)), allowMissingColumns=True)
+    events = events.withColumns({"block": _block(width), "arrival": F.col("moved").isNull()})
     block = Window.partitionBy(*_SECOND_HOP, "block").rowsBetween(Window.unboundedPreceding, 0)
     in_tail = F.min(F.when(F.col("moved") == 0, F.col("second"))).over(block.orderBy(at.desc(), "arrival"))
     in_head = F.min(F.when(F.col("moved") == 1, F.col("second"))).over(block.orderBy(at, "arrival"))
-    return events.withColumn("second", F.least(in_tail, in_head)).where(F.col("arrival") & F.col("second").isNotNull())
+    found = events.withColumn("second", F.least(in_tail, in_head)).where(F.col("arrival") & F.col("second").isNotNull())
+    return found.select(*_SECOND_HOP, "at", "second")
+
+
+def _block(width: int) -> Column:
+    return F.col("at") - F.pmod("at", F.lit(width))
