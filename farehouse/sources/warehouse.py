@@ -4,11 +4,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.session import configure
-from farehouse.sources import filesystem
 from farehouse.sources.day_table import DayTable
 from farehouse.sources.landing import JSON_WRITE_OPTIONS
 from farehouse.sources.scratch import new_folder
