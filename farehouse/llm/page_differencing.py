@@ -53,8 +53,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     verdicts = materialized(skew_join(hosted, _differences(hosted), ["host", "version"]).select("page", "difference.*"))
     discard(outlines)
 
-    texts = pages.join(verdicts.distinct(), "page", "left").withColumn("text", extract("html", "shared")["text"])
-    return texts.select(
+    # There is a verdict for every page, so they are never broadcast, however well their file compresses.
+    judged = pages.join(verdicts.distinct().hint("merge"), "page", "left")
+    return judged.withColumn("text", extract("html", "shared")["text"]).select(
         "page_id",
         "url",
         "text",
