@@ -74,7 +74,10 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _live_postings(candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each group's prefix shingles that are in the prefixes of two sets or more, and the ``first`` group with each."""
+    """The lists of groups that share a prefix shingle, as rows of ``list_id``, ``group_id`` and the ``first`` group.
+
+    Near copies share many shingles with exactly the same groups, and those make one list.
+    """
     groups = candidates.groupBy("group_id", "n_shingles", "n_shared", "prefix").agg(
         (F.min("set_id") != F.max("set_id")).alias("is_varied")
     )
@@ -85,6 +88,7 @@ def _live_postings(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     postings = postings.select("shingle", "group_id", "is_varied", size, largest_partner.alias("reach"))
     lists = postings.groupBy("shingle").agg(
         ((F.count("*") > 1) | F.bool_or("is_varied")).alias("joins_sets"),
+        F.bit_xor(F.xxhash64("group_id")).alias("list_id"),
         F.min("group_id").alias("first"),
         F.min(size).alias("least_size"),
         F.max("reach").alias("most_reach"),
@@ -92,7 +96,8 @@ def _live_postings(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         skew_join(postings, lists.where("joins_sets"), "shingle")
         .where((size <= F.col("most_reach")) & (F.col("reach") >= F.col("least_size")))
-        .select("shingle", "group_id", "first")
+        .select("list_id", "group_id", "first")
+        .distinct()
     )
 
 
@@ -102,9 +107,9 @@ def _visits(postings: DataFrame) -> DataFrame:
     Two groups that share a prefix shingle meet once as resident and other: at the earlier of their homes.
     """
     housed = postings.join(postings.groupBy("group_id").agg(F.min("first").alias("home")), "group_id")
-    hosts = housed.select("shingle", F.col("home").alias("host")).distinct()
+    hosts = housed.select("list_id", F.col("home").alias("host")).distinct()
     return (
-        skew_join(housed, hosts, "shingle")
+        skew_join(housed, hosts, "list_id")
         .where(F.col("host") <= F.col("home"))
         .select("group_id", "host", (F.col("host") == F.col("home")).alias("resident"))
         .distinct()
