@@ -127,7 +127,8 @@ def _in_tiles(seats: DataFrame, details: DataFrame, tile_members: int) -> DataFr
     partners = F.sequence(F.lit(0), F.when(resident, own + visiting).otherwise(own) - 1)
     return (
         skew_join(seats, parts, "host")
-        .join(details, "member")
+        # Both sides grow with the corpus, so neither is ever broadcast.
+        .join(details.hint("merge"), "member")
         .withColumn("part", F.when(resident, F.pmod(lot, own)).otherwise(own + F.pmod(lot, visiting)))
         .withColumn("partner", F.explode(partners))
         .withColumns({"a": F.least("part", "partner"), "b": F.greatest("part", "partner")})
