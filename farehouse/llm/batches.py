@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from farehouse.sources.scratch import ship_library
 
-# Working arrays take about 30 bytes per character, so texts are handled this many bytes at a time.
-SLICE_BYTES = 2**20
+# Working arrays take up to 100 bytes per character, so texts are handled this many bytes at a time.
+SLICE_BYTES = 800_000
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:

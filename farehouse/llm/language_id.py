@@ -28,8 +28,6 @@ _AFFIX_SIZES, _NGRAM_SIZES = (1, 2, 3, 4), (1, 2, 3)
 _LEXICON_WORDS = 300
 _STRETCHES_PER_CHAIN, _CHAINS_PER_STEP, _MEAN_STRETCH_WORDS = 4, 64, 24
 _LEARNING_RATE, _TRANSITION_RATE = 0.05, 0.5
-# Each step along the chains has a fixed cost, which a larger slice spreads over more texts.
-_SLICE_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -127,7 +125,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 def _language(docs: DataFrame, model: LanguageModel) -> Column:
     # The model's size is fixed by its buckets and languages.
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return text_function(docs.sparkSession, lambda texts: shared.value.label(texts), _RESULT, _SLICE_BYTES)("text")
+    return text_function(docs.sparkSession, lambda texts: shared.value.label(texts), _RESULT)("text")
 
 
 def _train(model: LanguageModel, words: Words, labels: np.ndarray, steps: int, rng: np.random.Generator) -> None:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.batches import slices, text_function
 from farehouse.llm.words import Words, non_space_lower
+from farehouse.operators.responses import evaluate_once
 from farehouse.sources.scratch import materialized, ship_library
 
 _LINE_BREAKS_BEFORE = {"line": 1, "paragraph": 2}
@@ -73,7 +74,7 @@ def _judged(docs: DataFrame, rules: RepeatRules) -> DataFrame:
 
     cut = text_function(spark, partial(_cut, rules), _RESULT)
     judged = rows.join(lines, "doc_id", "left").join(passages, "doc_id", "left")
-    judged = judged.select("doc", cut("doc.text", "doc_id", "lines", "passages").alias("cut"))
+    judged = evaluate_once(judged, "cut", cut("doc.text", "doc_id", "lines", "passages"))
     return judged.select(F.col("doc").withField("text", F.coalesce("cut.text", "doc.text")).alias("doc"), "cut.removed")
 
 

@@ -37,7 +37,7 @@ class SpanHashes:
     """The 64-bit hash of any stretch of a sequence of integers, in constant time each."""
 
     def __init__(self, symbols: np.ndarray):
-        rising, self._falling = _powers(2 ** max(21, len(symbols).bit_length()))
+        rising, self._falling = _powers(2 ** max(20, len(symbols).bit_length()))
         self._sums = np.zeros(len(symbols) + 1, np.int64)
         np.multiply(symbols, rising[: len(symbols)], out=self._sums[1:])
         np.cumsum(self._sums, out=self._sums)
