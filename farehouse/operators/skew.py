@@ -58,8 +58,7 @@ def with_running(
     """
     measures = [_Measure(name, value, F.sum, _add) for name, value in (sums or {}).items()]
     measures += [_Measure(name, value, F.min, F.least) for name, value in (minima or {}).items()]
-    # As a struct, a key with nulls in it still equals itself in a join.
-    group = F.struct(*keys) if keys else F.struct(F.lit(0))
+    group = _group_of(keys)
     sizes = (rows if sized_by is None else sized_by).groupBy(group.alias("_hot")).count()
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(_HOT_GROUP_ROWS)))
     hot, n_hot = materialized_and_counted(sizes.where(F.col("count") > limit).select("_hot"))
@@ -72,6 +71,17 @@ def with_running(
     return _accumulate(cold_rows, keys, order, measures).unionByName(in_slices)
 
 
+def with_sums_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, sums: dict[str, Column]) -> DataFrame:
+    """The sums of :func:`with_running` for groups known to be large: all are sliced, none is counted first."""
+    measures = [_Measure(name, value, F.sum, _add) for name, value in sums.items()]
+    return _accumulate_in_slices(rows.withColumn("_group", _group_of(keys)), order, measures)
+
+
+def _group_of(keys: Sequence[str]) -> Column:
+    """The key as a struct, which equals itself in a join even with nulls in it."""
+    return F.struct(*keys) if keys else F.struct(F.lit(0))
+
+
 class _Measure(NamedTuple):
     name: str
     value: Column

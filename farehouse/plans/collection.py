@@ -44,7 +44,7 @@ def audit_route_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def searched_code_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which airports each searched home's fares leave from, and how many of them land a day later."""
+    """Show which airports each searched home's fares leave from, and how many fly through local midnight."""
     return collection_audit.searched_code_airports(read_table(spark, data_dir, "raw_responses"))
 
 
