@@ -90,9 +90,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
-def text_function(
-    spark: SparkSession, compute: Callable[..., list], fields: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[..., Column]:
+def text_function(spark: SparkSession, compute: Callable[..., list], fields: str) -> Callable[..., Column]:
     """A Spark function of a text column, and any others, that returns a struct of ``fields``.
 
     ``compute`` gets the columns as Arrow arrays, one slice at a time, and returns a column per field.
@@ -102,7 +100,7 @@ def text_function(
     layout = to_arrow_schema(result)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows] for column in columns)) for rows in slices(columns[0], slice_bytes))
+        parts = (compute(*(column[rows] for column in columns)) for rows in slices(columns[0]))
         return pa.concat_arrays([pa.record_batch(part, schema=layout).to_struct_array() for part in parts])
 
     return F.arrow_udf(apply, result)

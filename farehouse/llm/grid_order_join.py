@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.links import TALLY_SCHEMA, LinkTally, with_components
-from farehouse.operators.skew import skew_join, with_row_number
+from farehouse.operators.skew import skew_join, with_sums_in_slices
 from farehouse.sources.scratch import materialized, ship_library
 
 # Above the blocks, an interval splits into 2 ** _SPLIT_BITS pieces.
@@ -122,7 +122,7 @@ def _in_grid_order(distinct: DataFrame, epsilon: float, n_axes: int, block_rows:
 
     cell = F.transform("point", lambda x: F.floor(x / epsilon))
     points = distinct.withColumn("point", projected("vector")).withColumn("cell", cell)
-    ranked = with_row_number(points, ["space"], ["cell", "point", "fingerprint"], "rank", sized_by=distinct)
+    ranked = with_sums_in_slices(points, ["space"], ["cell", "point", "fingerprint"], {"rank": F.lit(1)})
     return ranked.drop("cell", "fingerprint").withColumn("block", F.floor((F.col("rank") - 1) / block_rows))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.words import WORD_PATTERN
-from farehouse.operators.skew import with_row_number, with_running
+from farehouse.operators.skew import with_row_number, with_sums_in_slices
 from farehouse.sources.scratch import materialized
 
 # A large source's claims are listed by many tasks, this many at a time.
@@ -81,7 +81,7 @@ def mix_sources(
     sources = materialized(sources.join(granted, "key", "left").withColumn("used", used))
 
     shuffled = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size"]
-    ring = with_running(sizes, ["key"], shuffled, sums={"end": F.col("size"), "place": F.lit(1)})
+    ring = with_sums_in_slices(sizes, ["key"], shuffled, {"end": F.col("size"), "place": F.lit(1)})
     ring = materialized(ring.withColumn("start", F.col("end") - F.col("size"))).join(sources, "key")
     pieces = _pieces(ring, max_epochs, block_words).join(blocks, ["key", "seat"])
     taken = pieces.groupBy("key", "place").agg(F.sum("n_words").alias("taken"))
