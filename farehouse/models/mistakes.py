@@ -1,16 +1,18 @@
 """Telling mistaken prices from real sales.
 
-Nobody labels mistakes, but hindsight does: a sale lasts or ends with a moderate step, whereas a
-mistake is corrected by a huge one. The model learns that verdict from features that need no later
-pull, so it can also judge the newest quotes, which are the ones about to be served.
+Spot checks of what the booking page charged are the best labels. Without any, hindsight serves: a
+sale lasts or ends with a moderate step, whereas a gross mistake is corrected by a huge one. Either
+model uses only features that need no later pull, so it can judge the quotes about to be served.
 """
 
 import math
+from datetime import date
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.models.linear import fit_logistic
+from farehouse.models.linear import clipped, fit_logistic
 from farehouse.operators.distributions import route_medians
 from farehouse.operators.skew import skew_join
 from farehouse.operators.totals import priced, with_weekend_start
@@ -19,6 +21,8 @@ from farehouse.sources.scratch import materialized
 
 # The next pull corrects a price if it moves it by more than this factor, towards the route's median.
 CORRECTION_FACTOR = 4
+# A checked price was wrong if the checkout price differs from it by more than this factor.
+CHECKOUT_FACTOR = 1.3
 
 _SHOWN = ["quote_id", *ROUTE, PULL_DATE, "quote_price", "median_price"]
 _FEATURES = ["below_median", "above_median", "sudden_part"]
@@ -40,6 +44,48 @@ def score_mistakes(quotes: DataFrame) -> DataFrame:
     return evidence.select(*_SHOWN, p_mistake.alias("p_mistake"), (p_mistake > 0.5).alias("is_mistake"))
 
 
+def score_by_checks(quotes: DataFrame, checks: DataFrame, cutoff: date) -> DataFrame:
+    """Like :func:`score_mistakes`, but learned from the ``checks`` of pulls before ``cutoff``, so mild mistakes count.
+
+    ``held_out`` marks the later pulls, and ``was_wrong`` is the verdict of a quote's own check, if any.
+    A price is compared with its route's median, its previous pull, and the day's other weekends.
+    """
+    held_out, log_price, route_day = F.col(PULL_DATE) >= cutoff, F.log("quote_price"), [*ROUTE, PULL_DATE]
+    dated, day, level = with_weekend_start(quotes), Window.partitionBy(*route_day), F.col("level")
+    pulls = (
+        priced(dated)
+        .groupBy(*route_day, "weekend_start")
+        .agg(F.avg(log_price).alias("level"))
+        .withColumn("before", F.lag(level).over(Window.partitionBy(*ROUTE_WEEKEND).orderBy(PULL_DATE)))
+        .withColumn("others", F.try_divide(F.sum(level).over(day) - level, F.count(level).over(day) - 1))
+        .join(route_medians(priced(quotes).where(~held_out)), ROUTE, "left")
+    )
+    charged, price = F.col("checkout_price"), F.col("quote_price")
+    evidence = materialized(
+        skew_join(dated, pulls, [*route_day, "weekend_start"], "left")
+        .join(checks.select("quote_id", charged).distinct(), "quote_id", "left")
+        .withColumn("was_wrong", (charged > price * CHECKOUT_FACTOR) | (price > charged * CHECKOUT_FACTOR))
+    )
+
+    usual = log_price - F.log("median_price")
+    gaps = {"median": usual, **{name: F.coalesce(log_price - F.col(name), usual) for name in ("before", "others")}}
+    features = {
+        f"{side} {' and '.join(names)}": _least_excess([sign * gaps[name] for name in names])
+        for side, sign in (("above", 1), ("below", -1))
+        for n in (1, 2, 3)
+        for names in combinations(gaps, n)
+    }
+    model = fit_logistic(priced(evidence).where(~held_out).dropna(subset="was_wrong"), features, F.col("was_wrong"))
+    p_mistake = F.when(price > 0, model.probability(features)).otherwise(1.0)
+    verdicts = {"p_mistake": p_mistake, "is_mistake": p_mistake > 0.5, "held_out": held_out}
+    return evidence.withColumns(verdicts).select(*_SHOWN, *verdicts, "was_wrong")
+
+
+def _least_excess(gaps: list[Column]) -> Column:
+    """By how much all of some gaps in log price are positive. An unknown gap is none."""
+    return F.greatest(F.lit(0.0), F.array_min(F.array(*(clipped(gap, 2.0) for gap in gaps))))
+
+
 def _evidence(quotes: DataFrame) -> DataFrame:
     """How far each log price is from its route's median and from the pull before, and what came next."""
     dated = with_weekend_start(quotes)

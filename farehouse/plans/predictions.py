@@ -37,6 +37,12 @@ def detect_mistake_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return mistakes.score_mistakes(read_table(spark, data_dir, "quote_fact"))
 
 
+def detect_reseller_mistakes(spark: SparkSession, data_dir: str, cutoff: date = defaults.FALL_CUTOFF) -> DataFrame:
+    """Learn from spot checks which of the reseller's prices are wrong, mildly or grossly, and which are real sales."""
+    quotes, checks = (read_table(spark, data_dir, name) for name in ("reseller_quotes", "price_checks"))
+    return mistakes.score_by_checks(quotes, checks, cutoff)
+
+
 def vetted_deals(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Score the deals with mistaken prices left out, so that none is served or skews an average."""
     scored = mistakes.score_mistakes(pulled_before(read_table(spark, data_dir, "quote_fact"), run_date))

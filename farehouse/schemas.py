@@ -68,6 +68,13 @@ OFFERS = f"""
     seen_at timestamp
 """
 
+RESELLER_QUOTES = f"""
+    quote_id bigint, {ORIGIN} string, {DESTINATION} string, date_departure_key int, quote_price {PRICE},
+    direct_flight boolean, {PULL_DATE} date
+"""
+
+PRICE_CHECKS = f"quote_id bigint, checked_at timestamp, checkout_price {PRICE}"
+
 SUBSCRIBERS = "user_id bigint, email string, home_airport_id string, subscribed_at timestamp"
 
 MOVIES = "movie_id string, title string, genres string"

@@ -12,6 +12,8 @@ TABLE_SCHEMAS = {
     "route_lists": schemas.ROUTE_LISTS,
     "raw_responses": schemas.LANDED_FILES,
     "quote_fact": schemas.QUOTES,
+    "reseller_quotes": schemas.RESELLER_QUOTES,
+    "price_checks": schemas.PRICE_CHECKS,
     "fare_offers": schemas.OFFERS,
     "subscribed_users": schemas.SUBSCRIBERS,
     "movies": schemas.MOVIES,

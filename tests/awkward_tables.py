@@ -16,6 +16,8 @@ import pyarrow.parquet as pq
 _TEXT, _PRICE, _TIME = pa.string(), pa.decimal128(12, 2), pa.timestamp("us", "UTC")
 _LEG = pa.struct({"fly_from": _TEXT, "fly_to": _TEXT, "airline": _TEXT})
 _COLUMNS = {
+    "reseller_quotes": {"quote_id": pa.int64()},
+    "price_checks": {"quote_id": pa.int64()},
     "route_lists": {"home_airport": _TEXT, "destination_airport": _TEXT},
     "raw_responses": {"file_path": _TEXT, "landed_at": _TIME, "body": _TEXT},
     "quote_fact": {

@@ -164,6 +164,17 @@ def test_planted_mistakes_are_found_and_half_price_sales_are_not(spark, tmp_path
     assert 0.4 < deals.agg(F.max("deal_value")).first()[0] < 0.65
 
 
+def test_learning_from_checks_beats_the_four_times_median_rule_on_held_out_days(spark, data_root):
+    scored = predictions.detect_reseller_mistakes(spark, str(data_root / "sf0.1"))
+    cases = scored.where("held_out AND quote_price > 0").dropna().toPandas()
+    ratio = cases.quote_price.astype(float) / cases.median_price.astype(float)
+
+    def f_score(flagged):
+        return 2 * (flagged & cases.was_wrong).sum() / (flagged.sum() + cases.was_wrong.sum())
+
+    assert f_score(cases.is_mistake) > f_score(~ratio.between(0.25, 4)) + 0.15
+
+
 def test_predicted_ratings_beat_the_mean_by_more_than_biases_alone_can(spark, sample_dir):
     complete = f"FROM ({TYPED_RATINGS}) WHERE COLUMNS(*) IS NOT NULL"
     [(mean,)] = run_duckdb(f"""SELECT avg(rating) {complete} AND "timestamp" < '2024-01-01'""", sample_dir)[1]

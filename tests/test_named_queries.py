@@ -32,6 +32,7 @@ def test_only_queries_that_are_checked_in_other_ways_lack_sql():
         "cluster_routes",
         "column_layout_payloads",
         "detect_mistake_fares",
+        "detect_reseller_mistakes",
         "forecast_route_fares",
         "nearby_airport_savings",
         "predict_fares",
