@@ -35,10 +35,9 @@ def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_collection_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each home's landing responses into unbroken runs, which shows stalls and retries."""
-    table = SummaryTable(spark, new_folder(spark, "runs"), monitoring.RUNS)
-    files = stream_table(spark, data_dir, "raw_responses")
-    monitoring.track_runs(files, table, new_folder(spark, "stream")).awaitTermination()
-    return table.read()
+    files, path = stream_table(spark, data_dir, "raw_responses"), new_folder(spark, "runs")
+    monitoring.track_runs(files, path, new_folder(spark, "stream")).awaitTermination()
+    return monitoring.read_runs(spark, path)
 
 
 def stream_dedupe_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,16 +93,19 @@ class DayTable:
         """Whether the last :meth:`replace_day` of this day ran to its end."""
         return filesystem.exists(self.spark, f"{self.folder(day)}/_SUCCESS")
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], load_id: str | None = None) -> None:
         """Rewrite the days that ``changes`` touch as ``resolve`` of their stored and new rows together.
 
         The new content is saved beside the table before any day is replaced, so a merge that stops
-        half-way loses no stored row: the next merge finishes it first.
+        half-way loses no stored row: the next merge finishes it first. Changes with a ``load_id``
+        are merged only once, so ``resolve`` may add them up.
         """
         saved = SummaryTable(self.spark, f"{self.path}/_merge", self.schema)
         self._publish(saved)
+        if load_id in saved.loads():
+            return
         stored = self.read_days(distinct_days(changes, self.day_column))
-        saved.commit(resolve(stored.unionByName(changes)))
+        saved.commit(resolve(stored.unionByName(changes)), [load_id] if load_id else [])
         self._publish(saved)
 
     @contextmanager

@@ -1,19 +1,31 @@
 """Watching collection while responses land.
 
-No watermark is set, so no late file is dropped. State stays small all the same: it grows with the
-number of quarter hours and of runs, not with the number of files.
+No watermark is set, so no late file is dropped. What is kept stays small all the same: it grows with
+the number of quarter hours and of runs, not with the number of files.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.functions.dates import micros_after, utc_date
 from farehouse.operators import responses
+from farehouse.sources.day_table import DayTable
+from farehouse.sources.scratch import cached
 from farehouse.sources.summary_table import SummaryTable
 from farehouse.streaming.batches import for_each_batch
 
 HEALTH = "period_start timestamp, n_files bigint, n_healthy bigint, n_ok bigint, n_api_error bigint"
-RUNS = "home_airport string, started_at timestamp, ended_at timestamp, n_files bigint, n_unhealthy bigint"
+
+# A longer pause between two of a home's files ends its run.
+MAX_PAUSE = timedelta(minutes=5)
+
+_RUNS_BY_DAY = """
+    home_airport string, landing_date date, started_at timestamp, ended_at timestamp, n_files bigint,
+    n_unhealthy bigint
+"""
 
 
 def service_health(files: DataFrame, period: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
@@ -30,30 +42,70 @@ def service_health(files: DataFrame, period: str = "1 hour", slide: str = "15 mi
     )
 
 
-def collection_runs(files: DataFrame, max_pause: str = "5 minutes") -> DataFrame:
-    """Group each home's responses into runs that a longer pause ends. Works on tables and streams."""
+def track_health(files: DataFrame, table: SummaryTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep a :data:`HEALTH` table up to date with the periods that each batch changes."""
+    return for_each_batch(
+        service_health(files), lambda changed, _: table.upsert(changed, ["period_start"]), checkpoint, every, "update"
+    )
+
+
+def track_runs(
+    files: DataFrame, path: str, checkpoint: str, every: str | None = None, max_pause: timedelta = MAX_PAUSE
+) -> StreamingQuery:
+    """Keep each home's unbroken runs of responses at ``path``, for :func:`read_runs`.
+
+    Runs are stored by landing day and cut at midnight, so a batch reads and rewrites only the days on
+    which its own files landed. A late file may join two stored runs into one.
+    """
+    table = _runs_by_day(files.sparkSession, path)
+
+    def store(batch: DataFrame, load_id: str) -> None:
+        with cached(_short_runs(batch, max_pause)) as added:
+            table.merge(added, lambda runs: _joined(runs, ["home_airport", "landing_date"], max_pause), load_id)
+
+    table.create()
+    return for_each_batch(files, store, checkpoint, every)
+
+
+def read_runs(spark: SparkSession, path: str, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """The runs that :func:`track_runs` has stored with this ``max_pause`` or a shorter one, whole across midnight."""
+    return _joined(_runs_by_day(spark, path).read(), ["home_airport"], max_pause)
+
+
+def _runs_by_day(spark: SparkSession, path: str) -> DayTable:
+    return DayTable(spark, path, _RUNS_BY_DAY, "landing_date")
+
+
+def _short_runs(files: DataFrame, max_pause: timedelta) -> DataFrame:
+    """One run per home and stretch of the clock too short to hold a pause, so even a busy home has few rows."""
+    stretch = F.window("landed_at", f"{max_pause // timedelta(microseconds=1)} microseconds")
     return (
         responses.with_request_keys(responses.response_files(files))
         .dropna(subset="home_airport")
-        .select("home_airport", "landed_at", responses.is_healthy().alias("healthy"))
-        .groupBy("home_airport", F.session_window("landed_at", max_pause))
+        .groupBy("home_airport", utc_date("landed_at").alias("landing_date"), stretch)
         .agg(
             F.min("landed_at").alias("started_at"),
             F.max("landed_at").alias("ended_at"),
             F.count("*").alias("n_files"),
-            F.count_if(~F.col("healthy")).alias("n_unhealthy"),
+            F.count_if(~responses.is_healthy()).alias("n_unhealthy"),
         )
-        .drop("session_window")
+        .drop("window")
     )
 
 
-def track_health(files: DataFrame, table: SummaryTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep a :data:`HEALTH` table up to date with the periods that each batch changes."""
-    return for_each_batch(
-        service_health(files), lambda changed, _: table.upsert(changed, ["period_start"]), checkpoint, every, "update"
+def _joined(runs: DataFrame, by: list[str], max_pause: timedelta) -> DataFrame:
+    """Join each group's runs where they overlap or lie at most ``max_pause`` apart."""
+    in_order = Window.partitionBy(*by).orderBy("started_at")
+    last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("after_pause", F.unix_micros("started_at") > micros_after(last_end, max_pause))
+        .withColumn("run_no", F.count_if("after_pause").over(in_order))
+        .groupBy(*by, "run_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_files").alias("n_files"),
+            F.sum("n_unhealthy").alias("n_unhealthy"),
+        )
+        .drop("run_no")
     )
-
-
-def track_runs(files: DataFrame, table: SummaryTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep a :data:`RUNS` table up to date. It is replaced whole, as a late file may join two runs into one."""
-    return for_each_batch(collection_runs(files), lambda runs, _: table.commit(runs), checkpoint, every, "complete")

@@ -112,22 +112,39 @@ def test_health_counts_each_file_once(feed, summary, awkward_dir):
     assert_matches_sql(table.read(), streams_sql.STREAM_RESPONSE_HEALTH, awkward_dir)
 
 
-def test_runs_are_joined_across_batches(feed, summary, awkward_dir):
-    table = summary(monitoring.RUNS)
-    feed("raw_responses", lambda files, checkpoint: monitoring.track_runs(files, table, checkpoint))
-    assert_matches_sql(table.read(), streams_sql.STREAM_COLLECTION_RUNS, awkward_dir)
+def test_runs_are_joined_across_batches(spark, feed, awkward_dir, tmp_path):
+    path = str(tmp_path / "runs")
+    feed("raw_responses", lambda files, checkpoint: monitoring.track_runs(files, path, checkpoint))
+    assert_matches_sql(monitoring.read_runs(spark, path), streams_sql.STREAM_COLLECTION_RUNS, awkward_dir)
 
 
-def test_a_stream_on_an_interval_keeps_running_with_a_clusters_settings(spark, summary, awkward_dir, set_conf):
+def test_a_late_file_joins_runs_across_midnight_and_rewrites_only_its_own_day(spark, tmp_path):
+    root, path = str(tmp_path / "landing"), tmp_path / "runs"
+
+    def land(*times):
+        files = [landed("29-02-2024/BOS_MIA_1.json", answer(), at) for at in times]
+        landing.write_bundles(table(spark, files, schemas.LANDED_FILES), root)
+        monitoring.track_runs(landing.stream_bundles(spark, root), str(path), f"{path}-checkpoint").awaitTermination()
+        return rows_of(monitoring.read_runs(spark, str(path)), "n_files"), set(path.glob("*=2024-02-29/*.parquet"))
+
+    runs, first_day = land("2024-02-29 23:56", "2024-03-01 00:06", "2024-03-01 00:11:00.000001")
+    assert runs == [(1,), (1,), (1,)] and first_day
+    assert land("2024-03-01 00:01") == ([(1,), (3,)], first_day)
+
+
+def test_streams_on_an_interval_keep_running_with_a_clusters_settings(spark, summary, awkward_dir, set_conf, tmp_path):
     set_conf(CLUSTER_DEFAULTS | {"spark.sql.shuffle.partitions": "2"})
-    table, files = summary(monitoring.RUNS), stream_table(spark, awkward_dir, "raw_responses")
-    stream = monitoring.track_runs(files, table, f"{table.path}-checkpoint", every="1 second")
-    try:
-        stream.processAllAvailable()
-        assert stream.isActive
-    finally:
-        stream.stop()
-    assert_matches_sql(table.read(), streams_sql.STREAM_COLLECTION_RUNS, awkward_dir)
+    health, runs = summary(monitoring.HEALTH), str(tmp_path / "runs")
+    for track, target in [(monitoring.track_health, health), (monitoring.track_runs, runs)]:
+        files = stream_table(spark, awkward_dir, "raw_responses")
+        stream = track(files, target, str(tmp_path / track.__name__), every="1 second")
+        try:
+            stream.processAllAvailable()
+            assert stream.isActive
+        finally:
+            stream.stop()
+    assert_matches_sql(health.read(), streams_sql.STREAM_RESPONSE_HEALTH, awkward_dir)
+    assert_matches_sql(monitoring.read_runs(spark, runs), streams_sql.STREAM_COLLECTION_RUNS, awkward_dir)
 
 
 def test_repeated_offers_are_recognised_after_a_restart(spark, feed, awkward_dir, tmp_path):
