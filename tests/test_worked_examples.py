@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from hashlib import md5
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.awkward_tables import write_tables
 from tests.support import answer, instant, itinerary, landed, offer, quote, rows_of
 
 BOS_MIA = [{"home_airport": "BOS", "destination_airport": "mia"}]
+REFUSAL = '{"message": "no such place"}'
 
 
 @pytest.fixture
@@ -36,6 +38,23 @@ def response(name, *itineraries):
     return landed(f"29-02-2024/{name}.json", answer(*itineraries))
 
 
+def day_folder(**bodies):
+    return [landed(f"29-02-2024/{name}.json", body) for name, body in bodies.items()]
+
+
+def departures(route, day, prices_by_key):
+    """Quotes pulled on one day of February 2024, by their date of departure."""
+    return [quote(route, f"2024-02-{day:02}", price, date_departure_key=key) for key, price in prices_by_key.items()]
+
+
+def living_at(*homes):
+    return [{"user_id": n, "email": None, "home": home} for n, home in enumerate(homes, 1)]
+
+
+def records(*rows):
+    return [dict(enumerate(row)) for row in rows]
+
+
 def test_a_drop_of_exactly_a_fifth_counts(ask):
     quotes = pulls("A-B", {1: 100, 2: 0, 5: [90, 80], 6: "64.01"})
     columns = "pull_date quote_price previous_date previous_price saving"
@@ -164,3 +183,221 @@ def test_the_store_ends_up_with_each_parsed_response_and_a_payload_per_subscribe
         ("deals/01-03-2024/deal_7.json", "03-01", "payload", 1),
         ("deals/01-03-2024/deal_8.json", "03-01", "payload", 0),
     }
+
+
+def test_the_booking_curve_sets_each_fare_against_its_own_route(ask):
+    quotes = pulls("A-B", {20: 300, 28: [100, 0]}) + pulls("A-C", {28: 10}) + departures("A-D", 28, {20240227: 7})
+    curve = ask("booking_curve", "lead_days n_quotes mean_price mean_relative_price", quote_fact=quotes)
+    assert curve == {(-1, 1, 7, 1), (2, 2, 55, 0.75), (10, 1, 300, 1.5)}
+
+
+def test_subtotals_count_a_pull_day_once_and_round_half_a_cent_up(ask):
+    quotes = pulls("A-B", {1: ["0.01", 0]}, date_departure_key=20240223)
+    quotes += pulls("A-B", {1: 10}, direct_flight=False) + pulls("A-C", {2: 30})
+    columns = "grain destination_airport_cd departure_month n_quotes n_direct n_pull_days average_price"
+    assert ask("fare_rollup", columns, quote_fact=quotes) == {
+        ("month", "B", 202402, 2, 2, 1, 0.01),
+        ("month", "B", 202403, 1, 0, 1, 10),
+        ("month", "C", 202403, 1, 1, 1, 30),
+        ("route", "B", None, 3, 2, 1, 3.34),
+        ("route", "C", None, 1, 1, 1, 30),
+        ("origin", None, None, 4, 3, 2, 10),
+        ("all", None, None, 4, 3, 2, 10),
+    }
+
+
+def test_a_friday_pull_skips_its_own_weekend_and_the_earlier_of_equal_weekends_is_best(ask):
+    quotes = departures("A-B", 23, {20240225: 1, 20240301: 60, 20240304: 50, 20240315: 50, 20240329: 2})
+    matrix = ask("weekend_fare_matrix", "price_1 price_2 price_3 price_4 best_weekend_no", quote_fact=quotes)
+    assert matrix == {(50, None, 50, None, 1)}
+
+
+def test_a_weekend_counts_its_monday_and_not_its_tuesday(ask):
+    quotes = departures("A-B", 23, dict.fromkeys([20240225, 20240301, 20240304, 20240305, 20240322], 9))
+    assert ask("weekend_calendar", "folder_label weekend_no date_from date_to n_quotes", quote_fact=quotes) == {
+        ("23-02-2024", 1, "03-01", "03-03", 2),
+        ("23-02-2024", 2, "03-08", "03-10", 0),
+        ("23-02-2024", 3, "03-15", "03-17", 0),
+        ("23-02-2024", 4, "03-22", "03-24", 1),
+    }
+
+
+def test_carriers_tied_for_the_lowest_fare_are_all_cheapest(ask):
+    def flown(price, *airlines):
+        legs = [{"airline": airline} for airline in airlines]
+        return offer("BOS-MIA", "2024-03-01 08:00", "2024-03-01 12:00", price, legs=legs)
+
+    offers = [flown(40, "AA", None, "AA")] * 2 + [flown(90, "AA"), flown(40, "AA", "aa"), flown(70)]
+    offers += [flown(1, "AA") | {"local_date": None}]
+    shares = ask("airline_fare_share", "carrier n_offers offer_share min_price n_cheapest", fare_offers=offers)
+    assert shares == {("AA", 2, 0.5, 40, 1), ("mixed", 1, 0.25, 40, 1), ("unknown", 1, 0.25, 70, 0)}
+
+
+def test_scores_round_halves_away_from_zero_and_recency_starts_at_the_newest_low(ask):
+    quotes = pulls("A-B", {26: [70, 90], 27: [160, 0], 28: 1})
+    stats = ask("quote_route_stats", "recency_no quote_price average_price deal_value", quote_fact=quotes)
+    assert stats == {(1, 0, 80, 1), (2, 160, 80, -1), (3, 70, 80, 0.13), (4, 90, 80, -0.13)}
+
+
+def test_a_new_price_at_the_same_rank_is_a_change(ask):
+    quotes = pulls("A-A", {26: 0}) + pulls("A-B", {25: 150, 26: 50}) + pulls("A-C", {25: 120, 26: 80, 27: 70})
+    quotes += pulls("A-D", {26: 100}) + pulls("A-E", {26: 100, 27: 80})
+    columns = "destination_airport_cd old_rank old_price new_rank new_price change_type"
+    assert ask("top_deal_changes", columns, quote_fact=quotes) == {
+        ("B", 1, 50, 1, 50, "same"),
+        ("C", 2, 80, 2, 70, "changed"),
+        ("D", 3, 100, None, None, "left"),
+        ("E", None, None, 3, 80, "entered"),
+    }
+
+
+def test_a_bookable_fare_is_scored_against_weekends_equally_far_off(ask):
+    quotes = departures("A-B", 21, {20240223: 80, 20240301: 500})
+    quotes += departures("A-B", 28, {20240301: 90, 20240302: 60, 20240315: 40})
+    assert ask("bookable_weekend_deals", "weekend_no deep_link average_price deal_value", quote_fact=quotes) == {
+        (1, "https://book.example/A-B/60", 80, 0.25),
+        (3, "https://book.example/A-B/40", None, None),
+    }
+
+
+def test_a_city_has_the_airports_of_usable_first_itineraries(ask):
+    def leaving(airport, price=50):
+        return itinerary(f"{airport}-MIA", price, cityCodeFrom="NYC")
+
+    files = [response("NYC_MIA_1", leaving("JFK"), leaving("LGA")), response("NYC_MIA_2", leaving("EWR", None))]
+    files += [response("NYC_MIA_3", leaving("NYC"))]
+    quotes = pulls("JFK-MIA", {26: 150, 27: 50})
+    quotes += [quote(f"{airport}-MIA", "2024-02-27", 10) for airport in ("NYC", "LGA", "EWR")]
+    tables = {"raw_responses": files, "quote_fact": quotes, "subscribed_users": living_at(" nyc ", "lga", None)}
+    digest = ask("city_digest", "user_id deal_rank origin_airport_cd deal_value", **tables)
+    assert digest == {(1, 1, "JFK", 0.5), (1, 2, "NYC", 0), (2, 1, "LGA", 0)}
+
+
+def test_the_newsletter_takes_the_whole_week_but_only_trips_after_it(ask):
+    quotes = pulls("A-B", {18: 100, 19: 70, 25: 60, 26: 1}) + pulls("A-C", {18: 100})
+    quotes += departures("A-C", 19, {20240225: 2, 20240226: 50}) + pulls("A-D", {19: 5}) + pulls("A-E", {18: 0, 19: 0})
+    columns = "user_id deal_rank destination_airport_cd quote_price average_price deal_value"
+    picks = ask("weekly_newsletter", columns, quote_fact=quotes, subscribed_users=living_at("A", "a"))
+    assert picks == {(1, 1, "C", 50, 100, 0.5), (1, 2, "B", 60, 100, 0.4)}
+
+
+def test_every_home_without_deals_has_its_reason(ask):
+    tables = {
+        "subscribed_users": living_at(None, "", "BOS", "bos", "NYC", "NIL"),
+        "route_lists": records(("NYC", "mia"), ("NYC", "tys")),
+        "quote_fact": pulls("BOS-MIA", {27: 5}) + pulls("NIL-MIA", {27: 0}) + pulls("NYC-MIA", {28: 5}),
+    }
+    assert ask("subscriber_coverage", "home_airport_id n_subscribers n_deals status", **tables) == {
+        ("", 2, 0, "no_home"),
+        ("BOS", 1, 1, "served"),
+        ("NYC", 1, 0, "searched_no_deals"),
+        ("bos", 1, 0, "not_searched"),
+        ("NIL", 1, 0, "not_searched"),
+    }
+
+
+def test_equally_rated_titles_go_by_code_point_with_the_untitled_last(ask):
+    movies = records(("1", "b", "Noir||Noir"), ("2", "B", "Noir"), ("3", "", "Noir"), ("4", None, "Noir"), ("5", "x"))
+    votes = [("1", "4"), ("1", "1"), ("2", "5"), ("2", None), ("3", "1"), ("4", "2"), ("5", "5")]
+    ratings = records(*(("7", movie, rating, "1700000000") for movie, rating in votes), ("8", "1", "4", None))
+    top = ask("top_titles_per_genre", "genre title_rank title qty_ratings avg_rating", movies=movies, ratings=ratings)
+    assert top == {("Noir", 1, "B", 2, 5), ("Noir", 2, "b", 2, 3), ("Noir", 3, None, 2, 1.5)}
+
+
+def test_the_keyed_sample_is_the_lowest_tenth_of_the_digests(ask):
+    tags = {key: md5(f"123:{key}".encode()).hexdigest() for key in range(-100, 100)}
+    quotes = [quote("A-B", "2024-02-01", 9, quote_id=key) for key in tags]
+    drawn = ask("keyed_sample", "quote_id tag", quote_fact=quotes)
+    assert drawn and drawn == {(key, tag) for key, tag in tags.items() if int(tag[:8], 16) <= 2**32 // 10}
+
+
+def test_a_broken_answer_has_landed_and_an_empty_or_misnamed_file_has_not(ask):
+    files = [landed("01-03-2024/BOS_MIA_1.json", "<html>"), landed("01-03-2024/BOS_MIA_2.json", "")]
+    files += [landed("01-03-2024/BOS_mia_3.json", answer()), response("BOS_MIA_4")]
+    pending = ask("pending_requests", "weekend_no date_from date_to", route_lists=BOS_MIA, raw_responses=files)
+    assert pending == {(2, "03-15", "03-17"), (3, "03-22", "03-24"), (4, "03-29", "03-31")}
+
+
+def test_every_planned_search_has_exactly_one_outcome(ask):
+    files = day_folder(BOS_MIA_1=answer(itinerary()), BOS_MIA_2=answer(), BOS_MIA_3=REFUSAL, BOS_MIA_4=answer({}))
+    files += day_folder(BOS_TYS_1="{", BOS_TYS_2="", BOS_LAX_1=answer(itinerary()))
+    columns = "n_planned n_ok n_empty n_api_error n_incomplete n_malformed n_missing"
+    coverage = ask("collection_coverage", columns, route_lists=records(("BOS", "mia tys MIA")), raw_responses=files)
+    assert coverage == {(8, 1, 1, 1, 1, 1, 3)}
+
+
+def test_a_listed_destination_gets_the_first_verdict_that_applies(ask):
+    fare, lists = answer(itinerary()), records(("bos", "mia  bos bos lax LAX sfo tys den"))
+    files = day_folder(bos_MIA_1=fare, bos_MIA_2=REFUSAL, bos_TYS_1=REFUSAL, bos_DEN_1=REFUSAL, bos_DEN_2=answer())
+    files += day_folder(BOS_SFO_1=fare, bos_SFO_5=fare)
+    columns = "destination_airport times_listed n_files n_ok verdict"
+    assert ask("audit_route_lists", columns, route_lists=lists, raw_responses=files) == {
+        ("", 1, 0, 0, "blank"),
+        ("BOS", 2, 0, 0, "same_place"),
+        ("LAX", 2, 0, 0, "repeated"),
+        ("SFO", 1, 0, 0, "unsearched"),
+        ("TYS", 1, 1, 0, "refused"),
+        ("DEN", 1, 2, 0, "no_fares"),
+        ("MIA", 1, 2, 1, "fine"),
+    }
+
+
+def test_a_mistyped_field_empties_only_its_own_column(ask):
+    sound = itinerary(dTime=1709496000, duration={"total": 10800}, availability={"seats": 3})
+    mistyped = itinerary(price="50", flyFrom=7, duration=10800)
+    files = [response("BOS_MIA_1", sound | {"route": [{"price": 1}, {}]}, mistyped | {"route": None}, None)]
+    columns = "itinerary_no fly_from departs_at local_date price duration_seconds seats n_legs"
+    assert ask("flatten_itineraries", columns, raw_responses=files) == {
+        (1, "BOS", "03-04", "03-03", 50, 10800, 3, 2),
+        (2, None, "03-04", None, None, None, None, None),
+        (3, None, None, None, None, None, None, None),
+    }
+
+
+def test_a_layover_needs_the_arrival_of_the_leg_right_before_it(ask):
+    legs = [{"dTimeUTC": 0, "aTimeUTC": 100}, {"dTimeUTC": 160}, {"dTimeUTC": 500, "aTimeUTC": 600}]
+    files = [response("BOS_MIA_1", {"route": legs}, {"route": []}, {"route": legs[2:]})]
+    layovers = ask("flatten_legs", "itinerary_no leg_no layover_seconds", raw_responses=files)
+    assert layovers == {(1, 1, None), (1, 2, 60), (1, 3, None), (3, 1, None)}
+
+
+def test_missing_airport_details_have_no_vote_and_ties_go_to_the_least(ask):
+    legs = [{"flyFrom": "ZRH", "cityFrom": "Zürich", "latFrom": 47, "lngFrom": 9, "flyTo": "NIL"}]
+    legs += [{"flyTo": "ZRH", "cityTo": "Zurich", "latTo": 47, "lngTo": 8}] + [{"flyTo": "ZRH", "latTo": 1}] * 2
+    files = [response("ZRH_NIL_1", {"route": legs})]
+    airports = ask("airport_directory", "airport_cd city latitude longitude n_mentions", raw_responses=files)
+    assert airports == {("ZRH", "Zurich", 47, 8, 4), ("NIL", None, None, None, 1)}
+
+
+def test_the_dearest_bare_fare_can_be_the_cheapest_with_a_bag(ask):
+    fares = [(40, {"2": 1}), (50, {"1": 30}), (60, {"1": 5.5}), ("1", {"1": 1})]
+    files = [response("BOS_MIA_1", *(itinerary(price=price, bags_price=fees) for price, fees in fares))]
+    files += [response("BOS_TYS_1", itinerary("BOS-TYS", 20, bags_price={"1": "9"}))]
+    lows = ask("fares_with_bag", "fly_to n_itineraries bare_price price_with_bag", raw_responses=files)
+    assert lows == {("MIA", 3, 40, 65.5), ("TYS", 1, 20, None)}
+
+
+def test_a_field_is_first_and_last_seen_per_type(ask):
+    files = [
+        landed("28-02-2024/a.json", '{"data": [{"price": 1}, {"price": 2.5, "duration": {"total": 1}}, 7]}'),
+        landed("01-03-2024/a.json", '{"data": [{"price": 3}, {"price": null}], "Data": true}'),
+    ]
+    columns = "pull_date scope field_name json_type n_values first_seen last_seen"
+    assert ask("response_field_drift", columns, raw_responses=files) == {
+        ("02-28", "response", "data", "array", 1, "02-28", "03-01"),
+        ("02-28", "itinerary", "price", "number", 2, "02-28", "03-01"),
+        ("02-28", "itinerary", "duration", "object", 1, "02-28", "02-28"),
+        ("03-01", "response", "data", "array", 1, "02-28", "03-01"),
+        ("03-01", "response", "Data", "boolean", 1, "03-01", "03-01"),
+        ("03-01", "itinerary", "price", "number", 1, "02-28", "03-01"),
+        ("03-01", "itinerary", "price", "null", 1, "03-01", "03-01"),
+    }
+
+
+def test_a_load_at_midnight_is_late_and_a_day_without_quotes_is_shown(ask):
+    quotes = pulls("a-B", {1: 5, 3: 5}, deep_link="")
+    for loaded_at in ("2024-02-01 23:59:59.999999", "2024-02-02 00:00"):
+        quotes += pulls("A-B", {1: 0}, quote_datetime=instant(loaded_at))
+    columns = "pull_date n_quotes n_routes n_repeats n_late n_bad_price n_no_link"
+    days = ask("audit_quote_loads", columns, quote_fact=quotes)
+    assert days == {("02-01", 3, 2, 1, 1, 2, 1), ("02-02", 0, 0, 0, 0, 0, 0), ("02-03", 1, 1, 0, 0, 0, 1)}
