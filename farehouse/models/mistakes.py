@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farehouse.models.linear import clipped, fit_logistic
 from farehouse.operators.distributions import route_medians
-from farehouse.operators.skew import skew_join
+from farehouse.operators.skew import skew_join, top_per_group
 from farehouse.operators.totals import priced, with_weekend_start
 from farehouse.schemas import PULL_DATE, ROUTE, ROUTE_WEEKEND
 from farehouse.sources.scratch import materialized
@@ -23,6 +23,8 @@ from farehouse.sources.scratch import materialized
 CORRECTION_FACTOR = 4
 # A checked price was wrong if the checkout price differs from it by more than this factor.
 CHECKOUT_FACTOR = 1.3
+# The plain rule that a model has to beat flags prices beyond this factor of their route's median.
+RULE_FACTOR = 4
 
 _SHOWN = ["quote_id", *ROUTE, PULL_DATE, "quote_price", "median_price"]
 _FEATURES = ["below_median", "above_median", "sudden_part"]
@@ -81,6 +83,35 @@ def score_by_checks(quotes: DataFrame, checks: DataFrame, cutoff: date) -> DataF
     return evidence.withColumns(verdicts).select(*_SHOWN, *verdicts, "was_wrong")
 
 
+def vetting_outcomes(scored: DataFrame) -> DataFrame:
+    """Count, per held-out ``pull_date`` of :func:`score_by_checks`, the false and sound deals that vetting removes.
+
+    A route's lowest fare of a pull is the price of its next deal. That deal is false or sound as the
+    checks of its price say, and neither without one. It is removed if all quotes at that price are
+    flagged. The counts ``_by_rule`` are those of the four-times-median rule, for comparison.
+    """
+    price, median, route_day = F.col("quote_price"), F.col("median_price"), [*ROUTE, PULL_DATE]
+    breaks_rule = (price <= 0) | (price * RULE_FACTOR < median) | (price > median * RULE_FACTOR)
+    fares = (
+        scored.where("held_out")
+        .groupBy(*route_day, price)
+        .agg(
+            F.bool_or("was_wrong").alias("is_false"),
+            F.bool_and("is_mistake").alias("removed"),
+            F.bool_and(breaks_rule).alias("removed_by_rule"),
+        )
+    )
+    kinds = {"false": F.col("is_false"), "sound": ~F.col("is_false")}
+    counts = [F.count_if(is_kind).alias(f"n_{kind}") for kind, is_kind in kinds.items()]
+    counts += [
+        F.count_if(is_kind & F.col(outcome)).alias(f"n_{kind}_{outcome}")
+        for outcome in ("removed", "removed_by_rule")
+        for kind, is_kind in kinds.items()
+    ]
+    deals = top_per_group(fares, route_day, [price], 1, "price_rank")
+    return deals.groupBy(F.col(PULL_DATE).alias("pull_date")).agg(F.count("*").alias("n_deals"), *counts)
+
+
 def _least_excess(gaps: list[Column]) -> Column:
     """By how much all of some gaps in log price are positive. An unknown gap is none."""
     return F.greatest(F.lit(0.0), F.array_min(F.array(*(clipped(gap, 2.0) for gap in gaps))))

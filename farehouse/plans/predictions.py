@@ -43,6 +43,11 @@ def detect_reseller_mistakes(spark: SparkSession, data_dir: str, cutoff: date =
     return mistakes.score_by_checks(quotes, checks, cutoff)
 
 
+def false_deals_removed(spark: SparkSession, data_dir: str, cutoff: date = defaults.FALL_CUTOFF) -> DataFrame:
+    """Count per held-out day the reseller's false deals that vetting removes, and the sound ones that it costs."""
+    return mistakes.vetting_outcomes(detect_reseller_mistakes(spark, data_dir, cutoff))
+
+
 def vetted_deals(spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE) -> DataFrame:
     """Score the deals with mistaken prices left out, so that none is served or skews an average."""
     scored = mistakes.score_mistakes(pulled_before(read_table(spark, data_dir, "quote_fact"), run_date))

@@ -175,6 +175,28 @@ def test_learning_from_checks_beats_the_four_times_median_rule_on_held_out_days(
     assert f_score(cases.is_mistake) > f_score(~ratio.between(0.25, 4)) + 0.15
 
 
+def test_only_a_routes_lowest_fare_is_a_deal_and_goes_only_with_all_its_quotes(spark):
+    schema = f"""
+        {schemas.DESTINATION} string, quote_price double, is_mistake boolean, was_wrong boolean, held_out boolean,
+        {schemas.ORIGIN} string, {schemas.PULL_DATE} date, median_price double
+    """
+    quotes = [
+        ("MILD", 60, True, True, True),
+        ("MILD", 900, True, True, True),
+        ("GROSS", 5, True, True, True),
+        ("SALE", 24, False, False, True),
+        ("TWICE", 25, True, True, True),
+        ("TWICE", 25, False, None, True),
+        ("UNCHECKED", 1, True, None, True),
+        ("LEARNT", 1, True, True, False),
+    ]
+    scored = table(spark, [(*row, "A", FALL_CUTOFF, 100) for row in quotes], schema)
+    (day,) = mistakes.vetting_outcomes(scored).collect()
+    assert (day.pull_date, day.n_deals, day.n_false, day.n_sound) == (FALL_CUTOFF, 5, 3, 1)
+    assert (day.n_false_removed, day.n_sound_removed) == (2, 0)
+    assert (day.n_false_removed_by_rule, day.n_sound_removed_by_rule) == (1, 1)
+
+
 def test_predicted_ratings_beat_the_mean_by_more_than_biases_alone_can(spark, sample_dir):
     complete = f"FROM ({TYPED_RATINGS}) WHERE COLUMNS(*) IS NOT NULL"
     [(mean,)] = run_duckdb(f"""SELECT avg(rating) {complete} AND "timestamp" < '2024-01-01'""", sample_dir)[1]

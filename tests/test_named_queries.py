@@ -33,6 +33,7 @@ def test_only_queries_that_are_checked_in_other_ways_lack_sql():
         "column_layout_payloads",
         "detect_mistake_fares",
         "detect_reseller_mistakes",
+        "false_deals_removed",
         "forecast_route_fares",
         "nearby_airport_savings",
         "predict_fares",
