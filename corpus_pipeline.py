@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
 the stage before it kept. Other columns of the documents pass through, whatever their names. Null and
 empty texts go in the first stage, but every stage accepts them, and an empty table gives an empty one.
+
+As a job that resumes after a stop: ``spark-submit corpus_pipeline.py DATA_DIR WORK_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from farehouse.llm.jaccard_join import drop_near_duplicates
 from farehouse.llm.language_id import fit_language_model, keep_identified
 from farehouse.llm.queries import read_corpus_table
 from farehouse.llm.repeated_text import drop_repeats
-from farehouse.session import configure
+from farehouse.llm.stages import store_stages
+from farehouse.session import configure, get_session
 from farehouse.sources.scratch import discard, materialized
 
 
@@ -67,5 +72,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the stages that are not finished yet, and print the row count and folder of each. The last is the mix."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="where each stage's result is kept; name it again to resume")
+    arguments = parser.parse_args()
+    for stage in store_stages(get_session("corpus-pipeline"), STAGES, arguments.data_dir, arguments.work_dir):
+        print(stage.name, stage.n_rows, stage.folder, sep="\t")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    main()
