@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.sources.scratch import materialized
+from farehouse.sources.scratch import discard, materialized
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
@@ -42,9 +42,12 @@ def predict_ratings(
     guesses = (F.pmod(F.xxhash64("movie_id", F.lit(seed + n)), 1000) / 1000 - 0.5 for n in range(n_tastes))
     bias = F.sum("above_mean") / (F.count("*") + _BIAS_PENALTY)
     films = materialized(training.groupBy("movie_id").agg(F.array(bias, *guesses).alias("profile")))
+    spent = [films]
     for _ in range(sweeps):
         raters = _fit_profiles(training.join(films, "movie_id"), "rater_id", n_tastes)
+        discard(*spent)
         films = _fit_profiles(training.join(raters, "rater_id"), "movie_id", n_tastes)
+        spent = [raters, films]
 
     rater, film = F.col("rater"), F.col("film")
     terms = [rater[0], film[0], *(rater[n] * film[n] for n in range(1, n_tastes + 1))]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.skew import skew_join
 from farehouse.schemas import ROUTE
-from farehouse.sources.scratch import materialized
+from farehouse.sources.scratch import discard, materialized
 
 _STEPS_PER_SAVE = 6
 
@@ -32,9 +32,12 @@ def airport_rank(quotes: DataFrame, damping: float = 0.85, tolerance: float = 5e
     # A weightless link from each airport to itself keeps it, and its earlier scores, in every step.
     links = materialized(shares.union(airports.select("airport_cd", "airport_cd", F.lit(0.0))))
 
-    scores, error = links.where(~moves).select("source", F.lit(1.0).alias("x0")), math.inf
+    scores, error, spent = links.where(~moves).select("source", F.lit(1.0).alias("x0")), math.inf, []
     while error > tolerance:
-        scores, error = _best_estimate(materialized(_steps(links, scores)))
+        steps = materialized(_steps(links, scores))
+        discard(*spent)
+        (scores, error), spent = _best_estimate(steps), [steps]
+    discard(links)
     normalised = scores.select("source", F.col("x0") / scores.agg(F.sum("x0")).scalar())
     return normalised.toDF("airport_cd", "score").join(airports, "airport_cd")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.dates import micros_after
 from farehouse.operators.totals import priced
 from farehouse.schemas import DESTINATION, ORIGIN, PRICE_TOTAL
-from farehouse.sources.scratch import materialized
+from farehouse.sources.scratch import discard, materialized
 
 
 def cheapest_paths(quotes: DataFrame, start: str) -> DataFrame:
@@ -67,7 +67,9 @@ def _best_labels(links: DataFrame, start: str, first: Column, extend: Callable[[
     best = _least(_offered(links.where(F.col("source") == start), first))
     while not (frontier := best.where("improved")).isEmpty():
         onward = _offered(links.join(frontier, F.col("source") == F.col("airport_cd")), extend(F.col("label")))
-        best = _least(best.withColumn("improved", F.lit(False)).unionByName(onward))
+        spent, best = best, _least(best.withColumn("improved", F.lit(False)).unionByName(onward))
+        discard(spent)
+    discard(links)
     return best.select("airport_cd", "label.*")
 
 
