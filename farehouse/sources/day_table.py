@@ -1,6 +1,7 @@
 """Tables kept in one folder per day."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -47,6 +48,14 @@ class DayTable:
         folders = [folder for folder in map(self.folder, days) if filesystem.exists(self.spark, folder)]
         return self._load(folders) if folders else no_rows(self.spark, self.schema)
 
+    def files_by_day(self) -> dict[date, list[str]]:
+        """The sorted names of each day's files. No two writes use the same name, so they change with the rows."""
+        names = defaultdict(list)
+        for file in sorted(self.read().inputFiles()):
+            folder, name = file.split("/")[-2:]
+            names[date.fromisoformat(folder.partition("=")[2])].append(name)
+        return dict(names)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. If writing fails, the old rows stay."""
         with self._superseding(self.read):
@@ -84,6 +93,19 @@ class DayTable:
         if not self.is_complete(day):
             filesystem.write_note(self.spark, f"{self.folder(day)}/_SUCCESS")
 
+    def refresh(self, versions: Mapping[date, str], build: Callable[[list[date]], DataFrame]) -> DataFrame:
+        """The rows of some days, each as built from the version of its input that ``versions`` names.
+
+        ``build`` is asked, in one call, for the days that were last built from another version or not in full.
+        """
+        notes = {day: f"{self.folder(day)}/_built_from_{version}" for day, version in versions.items()}
+        if outdated := [day for day, note in notes.items() if not filesystem.exists(self.spark, note)]:
+            with self._superseding(lambda: self.read_days(outdated)):
+                self.replace_days(build(outdated))
+            for day in outdated:
+                filesystem.write_note(self.spark, notes[day])
+        return self.read_days(versions)
+
     def clear_day(self, day: date) -> None:
         """Empty a day if it has been written."""
         if filesystem.exists(self.spark, self.folder(day)):

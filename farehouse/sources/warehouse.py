@@ -89,6 +89,11 @@ class Warehouse:
         """Running price totals per route."""
         return SummaryTable(self.spark, f"{self.root}/route_totals", schemas.ROUTE_TOTALS)
 
+    @property
+    def monthly_totals(self) -> DayTable:
+        """Price totals per route and month of pulls, so that a daily run need not read the settled months' quotes."""
+        return self._by_day("monthly_totals", f"{schemas.ROUTE_TOTALS}, pull_month date", "pull_month")
+
     @property
     def coverage_sketches(self) -> SummaryTable:
         """One small, mergeable summary per pull date."""

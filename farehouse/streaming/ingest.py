@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.jobs.loading import append_files
+from farehouse.jobs.upkeep import totals_before
 from farehouse.operators.deals import deals_from_totals, pulled_before
 from farehouse.operators.totals import merge_totals, route_totals
 from farehouse.schemas import ROUTE_TOTALS
@@ -41,9 +42,8 @@ def refresh_deals(
 ) -> StreamingQuery:
     """Ingest landed files and replace the deals table after each batch.
 
-    The history is scanned once per run date, for route totals that are kept with the checkpoint. After
-    that only a batch's own quotes are merged in, so quotes that other jobs add count from the next run
-    date on.
+    The history's route totals are fetched once per run date and kept with the checkpoint. After that
+    only a batch's own quotes are merged in, so quotes that other jobs add count from the next run date on.
     """
 
     def store(batch: DataFrame, load_id: str) -> None:
@@ -56,7 +56,7 @@ def refresh_deals(
             added_totals = route_totals(pulled_before(added, day))
             totals.apply_once(load_id, lambda so_far: merge_totals(so_far.unionByName(added_totals)))
         else:
-            totals.restart(route_totals(pulled_before(warehouse.quotes.read(), day)), [scan_id, load_id])
+            totals.restart(totals_before(warehouse, day), [scan_id, load_id])
         warehouse.replace_deals(deals_from_totals(totals.read(), day), day)
 
     return for_each_batch(files, store, checkpoint, every)
