@@ -1,8 +1,8 @@
 """Telling mistaken prices from real sales.
 
 Spot checks of what the booking page charged are the best labels. Without any, hindsight serves: a
-sale lasts or ends with a moderate step, whereas a gross mistake is corrected by a huge one. Either
-model uses only features that need no later pull, so it can judge the quotes about to be served.
+sale lasts, whereas a mistake appears suddenly and is gone two pulls later. Either model uses only
+features that need no later pull, so it can judge the quotes about to be served.
 """
 
 import math
@@ -19,72 +19,47 @@ from farehouse.operators.totals import priced, with_weekend_start
 from farehouse.schemas import PULL_DATE, ROUTE, ROUTE_WEEKEND
 from farehouse.sources.scratch import materialized
 
-# The next pull corrects a price if it moves it by more than this factor, towards the route's median.
-CORRECTION_FACTOR = 4
+# A price was corrected if it lies by this factor to one side of its route's median and of the pulls around it.
+CORRECTION_FACTOR = 1.5
 # A checked price was wrong if the checkout price differs from it by more than this factor.
 CHECKOUT_FACTOR = 1.3
 # The plain rule that a model has to beat flags prices beyond this factor of their route's median.
 RULE_FACTOR = 4
 
-_SHOWN = ["quote_id", *ROUTE, PULL_DATE, "quote_price", "median_price"]
-_FEATURES = ["below_median", "above_median", "sudden_part"]
+_SHOWN = ["quote_id", *ROUTE, PULL_DATE, "quote_price", "median_price", "held_out"]
+_GAPS = ["to_median", "to_before", "to_others"]
+_MAX_GAP = 2.0
 
 
-def score_mistakes(quotes: DataFrame) -> DataFrame:
+def score_mistakes(quotes: DataFrame, cutoff: date = date.max) -> DataFrame:
     """Every quote's id, route, pull date and price, with ``median_price``, ``p_mistake`` and ``is_mistake``.
 
-    A price of zero or less is always a mistake.
+    The model learns by hindsight from the pulls before ``cutoff``; ``held_out`` marks the others. A
+    price of zero or less is always a mistake.
     """
-    evidence = materialized(_evidence(quotes))
-    features = {name: F.col(name) for name in _FEATURES}
-    # Rounded features take few distinct values, so the fit runs on counts and not on all quotes.
-    rounded = (F.round(name, 1).alias(name) for name in _FEATURES)
-    cases = evidence.dropna(subset="corrected").groupBy(*rounded, "corrected").count()
-    model = fit_logistic(cases, features, F.col("corrected"), times="count")
-
-    p_mistake = F.when(F.col("quote_price") > 0, model.probability(features)).otherwise(1.0)
-    return evidence.select(*_SHOWN, p_mistake.alias("p_mistake"), (p_mistake > 0.5).alias("is_mistake"))
+    evidence = materialized(_evidence(quotes, cutoff))
+    gaps, step = ["to_median", "to_before", "to_later"], math.log(CORRECTION_FACTOR)
+    corrected = (F.least(*gaps) > step) | (F.greatest(*gaps) < -step)
+    return _scored(evidence, F.when(F.col("to_later").isNotNull(), corrected))
 
 
 def score_by_checks(quotes: DataFrame, checks: DataFrame, cutoff: date) -> DataFrame:
-    """Like :func:`score_mistakes`, but learned from the ``checks`` of pulls before ``cutoff``, so mild mistakes count.
+    """Like :func:`score_mistakes`, but learned from the ``checks``, whose verdicts are added as ``was_wrong``."""
+    return _scored(materialized(with_check_verdicts(_evidence(quotes, cutoff), checks)), F.col("was_wrong"))
 
-    ``held_out`` marks the later pulls, and ``was_wrong`` is the verdict of a quote's own check, if any.
-    A price is compared with its route's median, its previous pull, and the day's other weekends.
-    """
-    held_out, log_price, route_day = F.col(PULL_DATE) >= cutoff, F.log("quote_price"), [*ROUTE, PULL_DATE]
-    dated, day, level = with_weekend_start(quotes), Window.partitionBy(*route_day), F.col("level")
-    pulls = (
-        priced(dated)
-        .groupBy(*route_day, "weekend_start")
-        .agg(F.avg(log_price).alias("level"))
-        .withColumn("before", F.lag(level).over(Window.partitionBy(*ROUTE_WEEKEND).orderBy(PULL_DATE)))
-        .withColumn("others", F.try_divide(F.sum(level).over(day) - level, F.count(level).over(day) - 1))
-        .join(route_medians(priced(quotes).where(~held_out)), ROUTE, "left")
-    )
+
+def with_check_verdicts(quotes: DataFrame, checks: DataFrame) -> DataFrame:
+    """Add whether each quote's price ``was_wrong`` at checkout; null without a check that shows a price."""
     charged, price = F.col("checkout_price"), F.col("quote_price")
-    evidence = materialized(
-        skew_join(dated, pulls, [*route_day, "weekend_start"], "left")
-        .join(checks.select("quote_id", charged).distinct(), "quote_id", "left")
+    return (
+        quotes.join(checks.select("quote_id", charged).distinct(), "quote_id", "left")
         .withColumn("was_wrong", (charged > price * CHECKOUT_FACTOR) | (price > charged * CHECKOUT_FACTOR))
+        .drop("checkout_price")
     )
 
-    usual = log_price - F.log("median_price")
-    gaps = {"median": usual, **{name: F.coalesce(log_price - F.col(name), usual) for name in ("before", "others")}}
-    features = {
-        f"{side} {' and '.join(names)}": _least_excess([sign * gaps[name] for name in names])
-        for side, sign in (("above", 1), ("below", -1))
-        for n in (1, 2, 3)
-        for names in combinations(gaps, n)
-    }
-    model = fit_logistic(priced(evidence).where(~held_out).dropna(subset="was_wrong"), features, F.col("was_wrong"))
-    p_mistake = F.when(price > 0, model.probability(features)).otherwise(1.0)
-    verdicts = {"p_mistake": p_mistake, "is_mistake": p_mistake > 0.5, "held_out": held_out}
-    return evidence.withColumns(verdicts).select(*_SHOWN, *verdicts, "was_wrong")
-
 
 def vetting_outcomes(scored: DataFrame) -> DataFrame:
-    """Count, per held-out ``pull_date`` of :func:`score_by_checks`, the false and sound deals that vetting removes.
+    """Count, per held-out ``pull_date`` of scored and checked quotes, the false and sound deals that vetting removes.
 
     A route's lowest fare of a pull is the price of its next deal. That deal is false or sound as the
     checks of its price say, and neither without one. It is removed if all quotes at that price are
@@ -112,29 +87,56 @@ def vetting_outcomes(scored: DataFrame) -> DataFrame:
     return deals.groupBy(F.col(PULL_DATE).alias("pull_date")).agg(F.count("*").alias("n_deals"), *counts)
 
 
-def _least_excess(gaps: list[Column]) -> Column:
-    """By how much all of some gaps in log price are positive. An unknown gap is none."""
-    return F.greatest(F.lit(0.0), F.array_min(F.array(*(clipped(gap, 2.0) for gap in gaps))))
-
+def _evidence(quotes: DataFrame, cutoff: date) -> DataFrame:
+    """The gaps in log price from each quote to its route's median, its previous pull and the day's other weekends.
 
-def _evidence(quotes: DataFrame) -> DataFrame:
-    """How far each log price is from its route's median and from the pull before, and what came next."""
-    dated = with_weekend_start(quotes)
-    log_price, log_median = F.log("quote_price"), F.log("median_price")
-    in_order = Window.partitionBy(*ROUTE_WEEKEND).orderBy(PULL_DATE)
+    ``to_later`` is the gap to the pull after next, or to the next if that is the last. Neither it nor
+    the median sees a held-out pull.
+    """
+    dated = with_weekend_start(quotes).withColumn("held_out", F.col(PULL_DATE) >= cutoff)
+    log_price, level, known = F.log("quote_price"), F.col("level"), ~F.col("held_out")
+    day, in_order = Window.partitionBy(*ROUTE, PULL_DATE), Window.partitionBy(*ROUTE_WEEKEND).orderBy(PULL_DATE)
     pulls = (
         priced(dated)
-        .groupBy(*ROUTE_WEEKEND, PULL_DATE)
+        .groupBy(*ROUTE_WEEKEND, PULL_DATE, "held_out")
         .agg(F.avg(log_price).alias("level"))
-        .join(route_medians(priced(quotes)), ROUTE)
-        .withColumns({"before": F.lag("level").over(in_order), "after": F.lead("level").over(in_order)})
+        .select(
+            *ROUTE_WEEKEND,
+            PULL_DATE,
+            F.lag(level).over(in_order).alias("before"),
+            F.coalesce(*(F.lead(F.when(known, level), n).over(in_order) for n in (2, 1))).alias("later"),
+            F.try_divide(F.sum(level).over(day) - level, F.count(level).over(day) - 1).alias("others"),
+        )
+        .join(route_medians(priced(dated).where(known)), ROUTE, "left")
     )
-    deviation, after = log_price - log_median, F.col("after")
-    leaps = F.abs(after - log_price) > math.log(CORRECTION_FACTOR)
+    to_median = log_price - F.log("median_price")
     return skew_join(dated, pulls, [*ROUTE_WEEKEND, PULL_DATE], "left").select(
         *_SHOWN,
-        F.greatest(-deviation, F.lit(0.0)).alias("below_median"),
-        F.greatest(deviation, F.lit(0.0)).alias("above_median"),
-        F.least(F.abs(deviation), F.abs(log_price - F.col("before"))).alias("sudden_part"),
-        (leaps & (F.abs(after - log_median) < F.abs(deviation))).alias("corrected"),
+        to_median.alias("to_median"),
+        *(F.coalesce(log_price - F.col(name), to_median).alias(f"to_{name}") for name in ("before", "others")),
+        (log_price - F.col("later")).alias("to_later"),
     )
+
+
+def _scored(evidence: DataFrame, label: Column) -> DataFrame:
+    """Learn ``label``, where it is known and not held out, and put each quote's score in place of its gaps."""
+    features = {
+        f"{side} {' and '.join(names)}": _least_excess([sign * F.col(name) for name in names])
+        for side, sign in (("above", 1), ("below", -1))
+        for n in (1, 2, 3)
+        for names in combinations(_GAPS, n)
+    }
+    # Rounded gaps take few distinct values, so the fit runs on counts and not on all quotes.
+    rounded = (F.round(clipped(F.col(name), _MAX_GAP), 1).alias(name) for name in _GAPS)
+    labelled = priced(evidence).where(~F.col("held_out") & label.isNotNull())
+    cases = labelled.groupBy(*rounded, label.alias("label")).count()
+    model = fit_logistic(cases, features, F.col("label"), times="count")
+
+    p_mistake = F.when(F.col("quote_price") > 0, model.probability(features)).otherwise(1.0)
+    scored = evidence.withColumn("p_mistake", p_mistake).withColumn("is_mistake", F.col("p_mistake") > 0.5)
+    return scored.drop(*_GAPS, "to_later")
+
+
+def _least_excess(gaps: list[Column]) -> Column:
+    """By how much all of some gaps in log price are positive. An unknown gap is none."""
+    return F.greatest(F.lit(0.0), F.array_min(F.array(*(clipped(gap, _MAX_GAP) for gap in gaps))))

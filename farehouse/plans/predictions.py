@@ -54,6 +54,12 @@ def vetted_deals(spark: SparkSession, data_dir: str, run_date: date = defaults.R
     return compute_deals(scored.where(~scored.is_mistake), run_date)
 
 
+def vetting_backtest(spark: SparkSession, data_dir: str, cutoff: date = defaults.FALL_CUTOFF) -> DataFrame:
+    """Count the reseller's false and sound deals that the model of the vetted deals removes, without seeing a check."""
+    quotes, checks = (read_table(spark, data_dir, name) for name in ("reseller_quotes", "price_checks"))
+    return mistakes.vetting_outcomes(mistakes.with_check_verdicts(mistakes.score_mistakes(quotes, cutoff), checks))
+
+
 def predict_ratings(spark: SparkSession, data_dir: str, cutoff: datetime = defaults.RATING_CUTOFF) -> DataFrame:
     """Predict how raters score the films that they first rate after a cutoff."""
     return tastes.predict_ratings(type_ratings(read_table(spark, data_dir, "ratings")), cutoff)

@@ -164,8 +164,14 @@ def test_planted_mistakes_are_found_and_half_price_sales_are_not(spark, tmp_path
     assert 0.4 < deals.agg(F.max("deal_value")).first()[0] < 0.65
 
 
-def test_learning_from_checks_beats_the_four_times_median_rule_on_held_out_days(spark, data_root):
-    scored = predictions.detect_reseller_mistakes(spark, str(data_root / "sf0.1"))
+def score_reseller_by_hindsight(spark, data_dir):
+    scored = mistakes.score_mistakes(read_table(spark, data_dir, "reseller_quotes"), FALL_CUTOFF)
+    return mistakes.with_check_verdicts(scored, read_table(spark, data_dir, "price_checks"))
+
+
+@pytest.mark.parametrize("score", [predictions.detect_reseller_mistakes, score_reseller_by_hindsight])
+def test_learning_from_checks_or_hindsight_beats_the_four_times_median_rule_on_held_out_days(spark, data_root, score):
+    scored = score(spark, str(data_root / "sf0.1"))
     cases = scored.where("held_out AND quote_price > 0").dropna().toPandas()
     ratio = cases.quote_price.astype(float) / cases.median_price.astype(float)
 

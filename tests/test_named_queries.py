@@ -42,6 +42,7 @@ def test_only_queries_that_are_checked_in_other_ways_lack_sql():
         "stage_payloads",
         "stratified_quote_sample",
         "vetted_deals",
+        "vetting_backtest",
     }
 
 
