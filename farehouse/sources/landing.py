@@ -15,11 +15,11 @@ from pyspark.sql.streaming import DataStreamReader
 from farehouse import schemas
 from farehouse.functions.names import day_folder, pull_date_of
 from farehouse.sources.dataset import ANY_FILE_AGE
-from farehouse.sources.filesystem import is_folder, isolated_commit, subfolders
-from farehouse.sources.objects import read_objects
+from farehouse.sources.filesystem import is_folder, isolated_commit, make_folder, subfolders
+from farehouse.sources.objects import list_objects, read_objects, with_bodies
+from farehouse.sources.scratch import cached
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_LOOSE_FILES = {"format": "binaryFile", "schema": _BINARY_FILE, "pathGlobFilter": "*.json"}
+_INBOX = {"format": "parquet", "schema": schemas.LANDED_FILES}
 _BUNDLES = {"format": "json", "schema": schemas.LANDED_FILES, "recursiveFileLookup": True, "mode": "FAILFAST"}
 
 # Spark's default format for JSON stops at milliseconds.
@@ -34,12 +34,28 @@ def read_loose_files(spark: SparkSession, root: str, day: date | None = None) ->
     return read_objects(spark, root, folders).toDF("file_path", "landed_at", "body")
 
 
-def stream_loose_files(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Follow all day folders for new ``.json`` files, however old their modification time.
+def gather_loose_files(spark: SparkSession, root: str, inbox: str) -> None:
+    """Copy the ``.json`` files that have landed since the last call into the Parquet folder ``inbox``.
 
-    Spark's stream source does not see names that start with ``_`` or ``.``. The day's batch load does.
+    A file is known by its path and modification time, so one that lands again is copied again. Tasks
+    list the day folders and open only the new files.
     """
-    return _as_landed(_follower(spark, files_per_batch).load(f"{root}/*", **_LOOSE_FILES))
+    make_folder(spark, inbox)
+    listed = list_objects(spark, root, subfolders(spark, root))
+    known = spark.read.load(inbox, **_INBOX).select("file_path", "landed_at").toDF(*listed.columns)
+    with cached(listed.join(known, listed.columns, "left_anti")) as new:
+        if not new.isEmpty():
+            files = with_bodies(new, root).toDF("file_path", "landed_at", "body")
+            files.write.options(**isolated_commit()).parquet(inbox, mode="append", compression="zstd")
+
+
+def stream_loose_files(spark: SparkSession, root: str, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Gather the loose files so far, and follow ``inbox`` for all that :func:`gather_loose_files` puts there.
+
+    A stream on the files themselves would miss second pulls and names that start with ``_`` or ``.``.
+    """
+    gather_loose_files(spark, root, inbox)
+    return _follower(spark, files_per_batch).load(inbox, **_INBOX)
 
 
 def read_bundles(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
@@ -60,11 +76,3 @@ def write_bundles(files: DataFrame, root: str) -> None:
 
 def _follower(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-
-
-def _as_landed(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -2).alias("file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("body"),
-    )

@@ -129,7 +129,13 @@ def list_objects(spark: SparkSession, root: str, folders: Sequence[str], suffix:
 
 
 def read_objects(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """:func:`list_objects` with each file's text as ``body``. The reading is spread over all tasks."""
+    """:func:`list_objects` with each file's text as ``body``."""
+    return with_bodies(list_objects(spark, root, folders), root)
+
+
+def with_bodies(listed: DataFrame, root: str) -> DataFrame:
+    """Add each file's text to rows of :func:`list_objects`, as ``body``. The reading is spread over all tasks."""
+    spark = listed.sparkSession
     store = TaskFolder.at(spark, root)
 
     def content(key: str) -> bytes:
@@ -143,6 +149,6 @@ def read_objects(spark: SparkSession, root: str, folders: Sequence[str]) -> Data
                 yield part.append_column("body", pa.array(map(content, part[0].to_pylist()), pa.binary()))
 
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keys = list_objects(spark, root, folders).repartition(n_tasks, "object_key")
+    keys = listed.select("object_key", "modified_at").repartition(n_tasks, "object_key")
     objects = keys.mapInArrow(read, "object_key string, modified_at timestamp, body binary")
     return objects.withColumn("body", F.col("body").cast("string"))

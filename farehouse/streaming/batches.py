@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.session import configure
@@ -28,3 +28,8 @@ def for_each_batch(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     return writer.foreachBatch(identified).start()
+
+
+def interval_seconds(spark: SparkSession, every: str) -> float:
+    """The length of an interval as a trigger takes it, such as ``"5 minutes"``."""
+    return spark.sql("SELECT unix_millis(timestamp_millis(0) + CAST(? AS INTERVAL))", [every]).first()[0] / 1000

@@ -12,9 +12,10 @@ from farehouse.jobs.upkeep import totals_before
 from farehouse.operators.deals import deals_from_totals, pulled_before
 from farehouse.operators.totals import merge_totals, route_totals
 from farehouse.schemas import ROUTE_TOTALS
+from farehouse.sources.landing import gather_loose_files, stream_loose_files
 from farehouse.sources.summary_table import SummaryTable
 from farehouse.sources.warehouse import Warehouse
-from farehouse.streaming.batches import for_each_batch
+from farehouse.streaming.batches import for_each_batch, interval_seconds
 
 
 def utc_today() -> date:
@@ -60,3 +61,19 @@ def refresh_deals(
         warehouse.replace_deals(deals_from_totals(totals.read(), day), day)
 
     return for_each_batch(files, store, checkpoint, every)
+
+
+def follow_loose_files(root: str, warehouse: Warehouse, checkpoint: str, every: str | None = None) -> None:
+    """Run :func:`refresh_deals` on the loose files under ``root`` until the stream ends or is stopped.
+
+    New files are gathered into an inbox that is kept with the checkpoint, at first and then once per interval.
+    """
+    spark, inbox = warehouse.spark, f"{checkpoint}/inbox"
+    pause = max(interval_seconds(spark, every), 1) if every else None
+    stream = refresh_deals(stream_loose_files(spark, root, inbox), warehouse, checkpoint, every=every)
+    try:
+        while pause and not stream.awaitTermination(pause):
+            gather_loose_files(spark, root, inbox)
+        stream.awaitTermination()
+    finally:
+        stream.stop()

@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -85,7 +86,7 @@ def test_loose_files_count_for_their_own_day_once_the_run_date_has_passed_it(spa
         file = tmp_path / "landing" / path
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(answer(itinerary(price=price)))
-        files = landing.stream_loose_files(spark, str(tmp_path / "landing"))
+        files = landing.stream_loose_files(spark, str(tmp_path / "landing"), str(tmp_path / "inbox"))
         ingest.refresh_deals(files, warehouse, str(tmp_path / "checkpoint"), lambda: today).awaitTermination()
         return rows_of(warehouse.read_deals(today), "quote_price", "average_price")
 
@@ -95,6 +96,39 @@ def test_loose_files_count_for_their_own_day_once_the_run_date_has_passed_it(spa
     assert [day.day for (day,) in rows_of(warehouse.quotes.read(), schemas.PULL_DATE)] == [28, 28, 29]
 
 
+def test_a_running_stream_loads_hidden_names_and_second_pulls_of_loose_files(spark, warehouse, tmp_path):
+    folder, checkpoint = tmp_path / "landing" / "29-02-2024", tmp_path / "checkpoint"
+    folder.mkdir(parents=True)
+    arguments = (str(folder.parent), warehouse, str(checkpoint))
+
+    def land(name, price):
+        (tmp_path / "draft").write_text(answer(itinerary(price=price)))
+        (tmp_path / "draft").replace(folder / name)
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not (checkpoint / "commits" / str(number)).exists():
+            assert not following.done(), following.exception()
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    land("_MIA_1.json", 40)
+    land(".X_MIA_1.json", 70)
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(ingest.follow_loose_files, *arguments, every="2 seconds")
+        try:
+            wait_for_batch(0)
+            land("_MIA_1.json", 100)
+            wait_for_batch(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+        following.result()
+    ingest.follow_loose_files(*arguments)
+    assert sorted(rows_of(warehouse.quotes.read(), "quote_price")) == [(40,), (70,), (100,)]
+    assert spark.read.parquet(str(checkpoint / "inbox")).count() == 3
+
+
 def test_a_second_pull_under_the_same_name_counts_and_a_second_copy_of_it_does_not(spark, warehouse, tmp_path):
     root, today = str(tmp_path / "landing"), date(2024, 3, 1)
     for price, at in [(40, "2024-02-29 01:00"), (100, "2024-02-29 13:00"), (100, "2024-02-29 13:00")]:
