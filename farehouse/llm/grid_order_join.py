@@ -12,6 +12,7 @@ dimensions leave few boxes apart, and then the work grows with the square of a l
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,15 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _sketches(units: np.ndarray) -> np.ndarray:
+    """Half of each unit vector and the length of the rest, in single precision.
+
+    The product of two sketches costs a quarter as much as the cosine, and is below it only by rounding.
+    """
+    half = units.shape[1] // 2
+    return np.column_stack([units[:, :half], np.linalg.norm(units[:, half:], axis=1)]).astype(np.float32)
+
+
 def _principal_axes(distinct: DataFrame, n_axes: int) -> np.ndarray:
     """The leading axes, as columns, of all vectors of the commonest length."""
     length = distinct.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
@@ -156,16 +166,29 @@ def _join_tile(tile: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
     tile = tile.sort_by("rank")
     units, tally = _unit_rows(tile["vector"]), LinkTally(tile)
     points = pc.list_flatten(tile["point"]).to_numpy().reshape(len(tile), -1)
+    sketches = _sketches(units)
+    min_product = min_cosine - (sketches.shape[1] + 4) * np.finfo(np.float32).eps
+
+    @cache
+    def box(start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        return points[start:stop].min(axis=0), points[start:stop].max(axis=0)
+
+    def compare(a: slice, b: slice) -> None:
+        products = sketches[a] @ sketches[b].T
+        if products.max() >= min_product:
+            hopeful = a.start + np.flatnonzero(products.max(axis=1) >= min_product)
+            one, other = np.nonzero(units[hopeful] @ units[b].T >= min_cosine)
+            one, other = hopeful[one], other + b.start
+            tally.add(one[one < other], other[one < other])
 
     def join(a: slice, b: slice) -> None:
-        gaps = np.maximum(points[a].min(0) - points[b].max(0), points[b].min(0) - points[a].max(0)).clip(min=0)
+        (low_a, high_a), (low_b, high_b) = box(a.start, a.stop), box(b.start, b.stop)
+        gaps = np.maximum(low_a - high_b, low_b - high_a).clip(min=0)
         if a.start >= b.stop or gaps @ gaps > epsilon**2:
             return
         longer = max(a, b, key=lambda rows: rows.stop - rows.start)
         if longer.stop - longer.start <= _LEAF_ROWS:
-            one, other = np.nonzero(units[a] @ units[b].T >= min_cosine)
-            one, other = one + a.start, other + b.start
-            tally.add(one[one < other], other[one < other])
+            compare(a, b)
             return
         middle = (longer.start + longer.stop) // 2
         for half in (slice(longer.start, middle), slice(middle, longer.stop)):

@@ -38,6 +38,15 @@ def test_the_recursion_within_a_block_loses_no_link(spark):
     assert_equals_brute_force(spark, {key: (vector, 0) for key, vector in enumerate(vectors)}, n_axes=3)
 
 
+def test_cosines_that_single_precision_cannot_tell_from_the_threshold(spark):
+    rng, items = np.random.default_rng(3), {}
+    for pair in range(200):
+        cosine = 0.93 + (1e-12 if pair % 2 else -1e-12)
+        one, across = np.pad(np.linalg.qr(rng.normal(size=(32, 2)))[0].T, [(0, 0), (0, 32)])
+        items |= {2 * pair: (one, 0), 2 * pair + 1: (cosine * one + math.sqrt(1 - cosine**2) * across, 0)}
+    assert_equals_brute_force(spark, items)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
