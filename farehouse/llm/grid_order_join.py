@@ -26,6 +26,8 @@ from farehouse.sources.scratch import materialized, ship_library
 
 # Above the blocks, an interval splits into 2 ** _SPLIT_BITS pieces.
 _SPLIT_BITS = 3
+# A block holds at most about this many numbers, so long vectors make for fewer rows.
+_BLOCK_VALUES = 2**22
 # Intervals this short are compared by one matrix product.
 _LEAF_ROWS = 256
 # Rounding must not make two boxes look farther apart than they are.
@@ -33,12 +35,13 @@ _ROUNDING_ROOM = 1e-6
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.93, n_axes: int = 8, block_rows: int = 4096
+    vectors: DataFrame, min_cosine: float = 0.93, n_axes: int = 8, block_rows: int = 32768
 ) -> DataFrame:
     """Link the rows of ``vec_id``, ``embedding`` and ``label`` that share a label and reach ``min_cosine``.
 
     Returns each row's ``vec_id``, its ``n_links`` to other rows, the smallest id in reach of its
-    links as ``component_id``, and whether it is the one ``kept`` of its component.
+    links as ``component_id``, and whether it is the one ``kept`` of its component. A block is shuffled
+    once for every block near it, so fewer ``block_rows`` mean less memory, more shuffle and the same result.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero or holds
     a null or non-finite number. Vectors of different lengths never link. Repeated rows all stay and
@@ -133,7 +136,8 @@ def _in_grid_order(distinct: DataFrame, epsilon: float, n_axes: int, block_rows:
     cell = F.transform("point", lambda x: F.floor(x / epsilon))
     points = distinct.withColumn("point", projected("vector")).withColumn("cell", cell)
     ranked = with_sums_in_slices(points, ["space"], ["cell", "point", "fingerprint"], {"rank": F.lit(1)})
-    return ranked.drop("cell", "fingerprint").withColumn("block", F.floor((F.col("rank") - 1) / block_rows))
+    n_rows = F.least(F.lit(block_rows), F.ceil(_BLOCK_VALUES / F.size("vector")))
+    return ranked.drop("cell", "fingerprint").withColumn("block", F.floor((F.col("rank") - 1) / n_rows))
 
 
 def _close_blocks(points: DataFrame, epsilon: float, n_axes: int) -> DataFrame:

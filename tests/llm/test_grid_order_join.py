@@ -47,6 +47,14 @@ def test_cosines_that_single_precision_cannot_tell_from_the_threshold(spark):
     assert_equals_brute_force(spark, items)
 
 
+def test_longer_vectors_get_blocks_of_fewer_rows(spark, monkeypatch):
+    monkeypatch.setattr(grid_order_join, "_BLOCK_VALUES", 24)
+    rows = [(n, str(length), [float(n)] + [1.0] * (length - 1)) for length in (2, 12) for n in range(10)]
+    distinct = table(spark, rows, "fingerprint bigint, space string, vector array<double>")
+    sizes = grid_order_join._in_grid_order(distinct, 0.4, n_axes=2, block_rows=5).groupBy("space", "block").count()
+    assert set(rows_of(sizes, "space", "count")) == {("2", 5), ("12", 2)}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
