@@ -37,8 +37,8 @@ class RepeatRules:
 
     unit: str = "line"
     """Either "line" or "paragraph", which ends at a blank line."""
-    min_words: int = 20
-    """Shorter units, such as headings and closing braces, repeat innocently and stay; 1 removes them too."""
+    min_words: int = 1
+    """Every unit that is not blank counts. A higher value spares shorter ones, such as the closing braces of code."""
     passage_words: int = 50
     """A repeated run of this many words goes wherever it starts and ends."""
 

@@ -49,7 +49,15 @@ def test_a_passage_of_fifty_words_goes_from_the_end_of_a_long_line_and_one_of_49
     passage, long = words(rng, 50), " ".join(words(rng, 200_000))
     texts = [" ".join(passage), f"{long} {' '.join(passage)} end", f"a {' '.join(passage[1:])} z", "Yes.", "Yes."]
     result = remove_repeats(documents(spark, list(enumerate(texts))))
-    assert [text for _, text in rows_of(result, "doc_id", "text")] == [texts[0], f"{long} end", *texts[2:]]
+    assert [text for _, text in rows_of(result, "doc_id", "text")] == [texts[0], f"{long} end", *texts[2:4], ""]
+
+
+def test_short_lines_and_copies_of_short_documents_go(spark):
+    # The page texts are made up for the test.
+    page = "Home\nFares fall in May\nAll rights reserved"
+    texts = [page, "HOME\nFares rise in June\nall  rights reserved", page, "Top\nNew routes\nTop"]
+    kept = drop_repeats(documents(spark, list(enumerate(texts))))
+    assert rows_of(kept, "doc_id", "text") == [(0, page), (1, "Fares rise in June"), (3, "Top\nNew routes")]
 
 
 def test_paragraphs_and_odd_rows(spark):
