@@ -42,7 +42,7 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop documents that hold an item of the folder's ``benchmark`` table, or a part of one."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

@@ -6,6 +6,8 @@ that it collides with is then checked by exact edit distance, so nothing is repo
 
 An edit spoils at most two pairs of neighbouring words. A window with more pairs that no item of the
 class has is thus certain to miss, and is not embedded. The corpus is never shuffled.
+
+Parts of items, down to a few words, are found in the same pass (:mod:`farehouse.llm.excerpts`).
 """
 
 import math
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.batches import Ragged, text_function
 from farehouse.llm.cgk import calibrated_hasher, closest_end
+from farehouse.llm.excerpts import ExcerptIndex
 from farehouse.llm.words import Words, letters_or_single_signs, scrambled
 from farehouse.operators.skew import with_running
 from farehouse.sources.scratch import materialized
 
-_LEAKS = "array<struct<start: bigint, end: bigint, item_id: bigint, edits: int>>"
+_LEAKS = "array<struct<start: bigint, end: bigint, item_id: bigint, edits: int, whole: boolean>>"
 _CLASS_RATIO = 1.25
 _FILTER_SLOTS_PER_PAIR = 64
 _KEYS_AT_ONCE = 2**18
@@ -45,6 +48,11 @@ class LeakRules:
     block_bytes: int = 2**21
     """The benchmark is indexed and broadcast in blocks of this much text."""
     seed: int = 0
+    excerpt_words: int = 10
+    """Every run of this many words of an item is looked for too, with the same share of edits, and always found."""
+
+    def edits_in(self, n_words: int) -> int:
+        return int(n_words * self.max_edit_share + 1e-9)
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -54,18 +62,26 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     Case, punctuation and spacing are ignored. Each row is searched on its own, by its whole text,
     however long; a null or empty one has no leaks. Equal items are each reported, a repeated row of
     the benchmark once. An empty benchmark gives no leaks, and no rows give no rows.
+
+    ``excerpts`` is added in the same way and lists the parts of items that their leaks do not cover: runs
+    of ``excerpt_words``, and verbatim lines of at least ``min_words``. Overlapping parts of one item are
+    joined, with the ``edits`` of the closest.
     """
-    searched = _searched(docs, benchmark, rules)
-    return searched.select(F.col("doc").withField("leaks", F.col("leaks")).alias("doc")).select("doc.*")
+
+    def listed(whole: bool) -> Column:
+        return F.transform(F.filter("leaks", lambda hit: hit["whole"] == whole), lambda hit: hit.dropFields("whole"))
+
+    doc = F.col("doc").withField("leaks", listed(True)).withField("excerpts", listed(False))
+    return _searched(docs, benchmark, rules).select(doc.alias("doc")).select("doc.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows, unchanged, in which :func:`with_leaks` finds nothing."""
+    """The rows, unchanged, in which :func:`with_leaks` finds neither a leak nor an excerpt."""
     return _searched(docs, benchmark, rules).where(F.size("leaks") == 0).select("doc.*")
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each row as the struct ``doc``, with its ``leaks``. Every block of the benchmark takes one pass."""
+    """Each row as the struct ``doc``, with its ``leaks``, whole or not. Every block of the benchmark takes one pass."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct()
     items = with_running(items, [], ["item_id", "text"], sums={"end": F.octet_length("text")})
     items = materialized(items.withColumn("block", F.floor(F.col("end") / rules.block_bytes)))
@@ -89,11 +105,13 @@ def _searched(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFr
 
 
 class _ItemIndex:
-    """The passages of one block of the benchmark, by class of length."""
+    """The passages of one block of the benchmark, by class of length, and its excerpts."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
         words, by_width = Words(items["text"], letters_or_single_signs()), {}
-        for item_id, item in zip(items["item_id"].to_pylist(), np.split(words.hashes, words.bounds[1:-1])):
+        self._item_ids = items["item_id"].to_pylist()
+        self._excerpts = ExcerptIndex(words, rules.excerpt_words, rules.edits_in(rules.excerpt_words), rules.min_words)
+        for item_id, item in zip(self._item_ids, np.split(words.hashes, words.bounds[1:-1])):
             if len(item) >= rules.min_words:
                 for passage in np.array_split(item, math.ceil(len(item) / rules.passage_words)):
                     width = math.ceil(_CLASS_RATIO ** math.floor(math.log(len(passage), _CLASS_RATIO)))
@@ -103,10 +121,14 @@ class _ItemIndex:
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         words = Words(texts, letters_or_single_signs())
         pairs, leaks = _word_pairs(words.hashes), [set() for _ in words.texts]
-        for length_class in self._classes:
-            for first, after, item_id, edits in length_class.search(words, pairs):
-                origin = words.origins[row := words.rows[first]]
-                leaks[row].add((words.starts[first] - origin, words.ends[after - 1] - origin, item_id, edits))
+        hits = [(*hit, True) for length_class in self._classes for hit in length_class.search(words, pairs)]
+        covered = {(item_id, at) for first, after, item_id, *_ in hits for at in range(first, after)}
+        for first, after, item, edits in self._excerpts.search(words):
+            if any((self._item_ids[item], at) not in covered for at in range(first, after)):
+                hits.append((first, after, self._item_ids[item], edits, False))
+        for first, after, *details in hits:
+            origin = words.origins[row := words.rows[first]]
+            leaks[row].add((words.starts[first] - origin, words.ends[after - 1] - origin, *details))
         return [list(found) for found in leaks]
 
 
@@ -115,7 +137,7 @@ class _LengthClass:
 
     def __init__(self, width: int, passages: list[tuple[int, np.ndarray]], rules: LeakRules):
         self._item_ids, self._passages = zip(*passages)
-        self._edits = [int(len(passage) * rules.max_edit_share + 1e-9) for passage in self._passages]
+        self._edits = [rules.edits_in(len(passage)) for passage in self._passages]
         rng = np.random.default_rng([rules.seed, width])
         self._hasher = calibrated_hasher(self._passages, self._edits, width, rules.recall, rng)
 

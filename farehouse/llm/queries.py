@@ -88,9 +88,10 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document whether and where it holds an item of the benchmark."""
+    """Say for every document whether and where it holds an item of the benchmark, or a part of one."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     searched = with_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    searched = searched.withColumn("leaks", F.sort_array(F.concat("leaks", "excerpts")))
     n_leaks = F.size("leaks")
     return searched.select("doc_id", (n_leaks > 0).alias("contaminated"), n_leaks.alias("n_leaks"), "leaks")
 

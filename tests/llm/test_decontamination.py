@@ -2,11 +2,14 @@
 
 import random
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from farehouse.llm.cgk import closest_end
 from farehouse.llm.decontamination import LeakRules, drop_contaminated, with_leaks
+from farehouse.llm.excerpts import ExcerptIndex
+from farehouse.llm.words import Words, letters
 from tests.llm.support import documents, edited, with_clashing_columns, words
 from tests.support import rows_of, table
 
@@ -66,6 +69,34 @@ def test_odd_rows_long_texts_and_a_benchmark_in_blocks(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == rows[3:]
 
 
+def test_excerpts_across_a_passage_border_and_around_a_cut_line(spark):
+    rng = random.Random(18)
+    essay, (head, middle, tail) = words(rng, 300), (" ".join(words(rng, n)) for n in (7, 27, 9))
+    border, item = " ".join(essay[85:115]), f"{head}\n{middle}\n{tail}"
+    rows = list(enumerate([f"a {border} z", f"a {head}\n{tail} z", item, " ".join(essay[:7]), " ".join(essay[7:14])]))
+    docs, items = documents(spark, rows), benchmark(spark, [(1, " ".join(essay)), (2, item)])
+    result = sorted(with_leaks(docs, items).collect())
+    found = [[(part.item_id, row.text[part.start : part.end]) for part in row.excerpts] for row in result]
+    assert found == [[(1, border)], [(2, head), (2, tail)], [], [], []]
+    assert rows_of(drop_contaminated(docs, items), "doc_id", "text") == rows[3:]
+
+
+def test_excerpts_equal_brute_force():
+    rng = random.Random(19)
+    items = [rng.choices("abcde", k=rng.randrange(10, 25)) for _ in range(6)]
+    texts = [edited(rng, rng.choice(items), rng.randrange(6))[rng.randrange(8) :] for _ in range(200)]
+    item_words, text_words = (Words(pa.array(map(" ".join, each)), letters()) for each in (items, texts))
+    found = {}
+    for first, _, key, edits in ExcerptIndex(item_words, 10, 2, 5).search(text_words):
+        found[text_words.rows[first], key] = min(edits, found.get((text_words.rows[first], key), edits))
+    least = {
+        (row, key): min(min(distances_by_end(item[at : at + 10], text)) for at in range(len(item) - 9))
+        for row, text in enumerate(texts)
+        for key, item in enumerate(items)
+    }
+    assert len(found) > 50 and found == {pair: edits for pair, edits in least.items() if edits <= 2}
+
+
 def test_no_rows_or_no_items(spark):
     assert with_leaks(documents(spark, []), benchmark(spark, [(1, "a b c d e")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "a b c d e")]), benchmark(spark, [])).count() == 1
