@@ -11,8 +11,10 @@ Parts of items, down to a few words, are found in the same pass (:mod:`farehouse
 """
 
 import math
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,8 @@ from farehouse.llm.cgk import calibrated_hasher, closest_end
 from farehouse.llm.excerpts import ExcerptIndex
 from farehouse.llm.words import Words, letters_or_single_signs, scrambled
 from farehouse.operators.skew import with_running
-from farehouse.sources.scratch import materialized
+from farehouse.sources.objects import TaskFolder
+from farehouse.sources.scratch import materialized, new_folder, ship_library
 
 _LEAKS = "array<struct<start: bigint, end: bigint, item_id: bigint, edits: int, whole: boolean>>"
 _CLASS_RATIO = 1.25
@@ -46,7 +49,7 @@ class LeakRules:
     passage_words: int = 100
     """A longer item is cut into equal passages of at most this length, and each is a leak by itself."""
     block_bytes: int = 2**21
-    """The benchmark is indexed and broadcast in blocks of this much text."""
+    """The benchmark is indexed and searched for in blocks of this much text."""
     seed: int = 0
     excerpt_words: int = 10
     """Every run of this many words of an item is looked for too, with the same share of edits, and always found."""
@@ -82,20 +85,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def _searched(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """Each row as the struct ``doc``, with its ``leaks``, whole or not. Every block of the benchmark takes one pass."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct()
-    items = with_running(items, [], ["item_id", "text"], sums={"end": F.octet_length("text")})
-    items = materialized(items.withColumn("block", F.floor(F.col("end") / rules.block_bytes)))
-    blocks = sorted(block for (block,) in items.select("block").distinct().collect())
+    spark = docs.sparkSession
+    folder = TaskFolder.at(spark, new_folder(spark, "indexes"))
+    blocks = _store_indexes(benchmark, rules, folder)
     rows = docs.select(F.struct("*").alias("doc"))
+    if not blocks:
+        return rows.withColumn("leaks", F.array().cast(_LEAKS))
 
     def leaks_of(block: int) -> Column:
-        own = items.where(F.col("block") == block).toArrow().sort_by("end")
-        index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(own, rules))
-        search = text_function(docs.sparkSession, lambda texts: [index.value.search(texts)], f"leaks {_LEAKS}")
+        stored = _StoredIndex(folder.uri, block, folder)
+        search = text_function(spark, lambda texts: [_loaded(stored).search(texts)], f"leaks {_LEAKS}")
         return search("doc.text")["leaks"]
 
     # So that a task holds one index at a time, the few hits of all blocks but the last are stored and joined back.
-    leaks, digest = leaks_of(blocks.pop() if blocks else 0), F.sha2("doc.text", 256)
+    leaks, digest = leaks_of(blocks.pop()), F.sha2("doc.text", 256)
     for block in blocks:
         hits = docs.select(F.struct("text").alias("doc")).select(digest.alias("digest"), leaks_of(block).alias("hits"))
         hits = materialized(hits.where(F.size("hits") > 0).distinct()).toDF("digest", f"hits_{block}")
@@ -104,6 +107,40 @@ def _searched(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFr
     return rows.select("doc", F.sort_array(leaks).alias("leaks"))
 
 
+def _store_indexes(benchmark: DataFrame, rules: LeakRules, folder: TaskFolder) -> list[int]:
+    """Index the blocks of the benchmark in tasks, each into a file of ``folder``, and return their numbers."""
+    spark = benchmark.sparkSession
+    ship_library(spark)
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct()
+    items = with_running(items, [], ["item_id", "text"], sums={"end": F.octet_length("text")})
+    items = items.withColumn("block", F.floor(F.col("end") / rules.block_bytes))
+
+    def store(own: pa.Table) -> pa.Table:
+        index = _ItemIndex(own.sort_by("end"), rules)
+        with folder.create(str(own["block"][0].as_py())) as stream:
+            pickle.dump(index, stream)
+        return own.select(["block"])[:1]
+
+    # Blocks are small but slow to index, so a fixed number of partitions keeps Spark from merging them.
+    spread = items.repartition(spark.sparkContext.defaultParallelism, "block")
+    return sorted(block for (block,) in spread.groupBy("block").applyInArrow(store, "block bigint").collect())
+
+
+@dataclass(frozen=True)
+class _StoredIndex:
+    """Where a block's index lies. It is equal from task to task, so a worker reads the file once."""
+
+    uri: str
+    block: int
+    folder: TaskFolder = field(compare=False)
+
+
+@lru_cache(maxsize=1)
+def _loaded(stored: _StoredIndex) -> "_ItemIndex":
+    with stored.folder.open(str(stored.block)) as stream:
+        return pickle.loads(stream.read())
+
+
 class _ItemIndex:
     """The passages of one block of the benchmark, by class of length, and its excerpts."""
 

@@ -97,6 +97,14 @@ def test_excerpts_equal_brute_force():
     assert len(found) > 50 and found == {pair: edits for pair, edits in least.items() if edits <= 2}
 
 
+def test_the_benchmark_is_indexed_in_tasks(spark, monkeypatch):
+    # Tasks run in other processes, which the patch does not reach.
+    monkeypatch.setattr("farehouse.llm.decontamination.calibrated_hasher", None)
+    docs = documents(spark, [(1, "a b c d e"), (2, "f g h i j"), (3, "k l m n o")])
+    items = benchmark(spark, [(1, "a b c d e"), (2, "f g h i j")])
+    assert rows_of(drop_contaminated(docs, items, LeakRules(block_bytes=10)), "doc_id") == [(3,)]
+
+
 def test_no_rows_or_no_items(spark):
     assert with_leaks(documents(spark, []), benchmark(spark, [(1, "a b c d e")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "a b c d e")]), benchmark(spark, [])).count() == 1
