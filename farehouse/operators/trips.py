self_transfer_trips: match flight times once per hop

Symptom: The search shuffled about fifteen times the size of its input.
Evidence: To learn which connections are possible, it sent a row per connection and five-hour block through repeated shuffles of 0.7 to 0.9 million rows, for 511,500 offers.
Fix: Gather each hop's blocks into one set, whose size the calendar limits, and intersect the two sets of a connection. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 587 -> 525 s, shuffle 2.12 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 1962 -> 1565 s, shuffle 13.51 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.12 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 552 -> 512 s, shuffle 1.99 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -143,13 +143,17 @@ def _detours(routes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _by_destination(firsts: DataFrame, detours: DataFrame, seconds: DataFrame, width: int) -> DataFrame:
-    """Each first flight once for every wanted destination that has a departure in its block of time or the next."""
+    """Each first flight once for every wanted destination that has a departure in its block of time or the next.
+
+    A hop's blocks go through the joins as one set, which the calendar keeps short however busy the hop is.
+    """
     block = _block(width)
-    served = seconds.select(*_SECOND_HOP, F.explode(F.array(block, block - F.lit(width))).alias("block")).distinct()
-    firsts = firsts.withColumn("block", block)
-    chances = skew_join(detours, firsts.select(*_FIRST_HOP, "block").distinct(), _FIRST_HOP)
-    chances = skew_join(chances, served, [*_SECOND_HOP, "block"], "left_semi")
-    return firsts.join(chances, [*_FIRST_HOP, "block"]).drop("block")
+    ready = firsts.groupBy(*_FIRST_HOP).agg(F.collect_set(block).alias("ready"))
+    leaving = seconds.groupBy(*_SECOND_HOP).agg(F.collect_set(block).alias("leaving"))
+    timed = skew_join(skew_join(detours, ready, _FIRST_HOP), leaving, _SECOND_HOP)
+    served = F.concat("leaving", F.transform("leaving", lambda number: number - 1))
+    chances = timed.select(*detours.columns, F.explode(F.array_intersect("ready", served)).alias("block"))
+    return firsts.withColumn("block", block).join(chances, [*_FIRST_HOP, "block"]).drop("block")
 
 
 def _with_cheapest_onward(instants: DataFrame, departures: DataFrame, width: int) -> DataFrame:
@@ -170,4 +174,5 @@ def _with_cheapest_onward(instants: DataFrame, departures: DataFrame, width: int
 
 
 def _block(width: int) -> Column:
-    return F.col("at") - F.pmod("at", F.lit(width))
+    """The number of the block of time that holds ``at``."""
+    return F.call_function("div", F.col("at") - F.pmod("at", F.lit(width)), F.lit(width))

@@ -115,6 +115,23 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_counted(frame: DataFrame, node_name: str, metric: str) -> list[int]:
+    """Run a query and return one counter of each step of its final plan whose name starts with ``node_name``."""
+    frame.collect()
+    counts, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().startswith(node_name):
+            counts.append(node.metrics().apply(metric).value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return counts
+
+
 class Interrupted(Exception):
     """Stands for a job being stopped from outside."""
 
