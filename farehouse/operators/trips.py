self_transfer_trips: sort each onward flight at most once

Symptom: Picking each arrival's cheapest onward flight was the largest shuffle and the largest task.
Evidence: Every departure went on the time line twice, even those that no weekend arrival can reach: 1,206,814 rows and 34 MB.
Fix: Put only departures within reach of a weekend's arrivals on the time line, once each, and repeat the narrow arrival times instead. The reach comes from an aggregate of four rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 587 -> 525 s, shuffle 2.12 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.36 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 1962 -> 1565 s, shuffle 13.51 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.12 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 552 -> 512 s, shuffle 1.99 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -5,6 +5,8 @@ line, and a running minimum hands each offer its best partner.
 """
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,13 +83,13 @@ def self_transfer_trips(
         .groupBy(*_FIRST_HOP, "weekend_no", ready_at.alias("at"))
         .agg(F.min(fare()).alias("first"))
     )
+    slack = (max_layover - min_layover) // timedelta(microseconds=1)
     seconds = (
-        flights.dropna(subset="departs_at")
+        flights.where(_within_reach(F.unix_micros("departs_at"), firsts, slack))
         .withColumnRenamed("home_airport", "via_airport")
         .groupBy(*_SECOND_HOP, F.unix_micros("departs_at").alias("at"))
         .agg(F.min(fare()).alias("second"))
     )
-    slack = (max_layover - min_layover) // timedelta(microseconds=1)
     arrivals = materialized(_by_destination(firsts, detours, seconds, slack))
     # However many homes feed a hub, a hop's time line has each instant once.
     onward = _with_cheapest_onward(arrivals.select(*_SECOND_HOP, "at").distinct(), seconds, slack)
@@ -142,6 +144,12 @@ def _detours(routes: DataFrame, links: DataFrame) -> DataFrame:
     return skew_join(candidates, links.toDF(*needed), needed, "left_semi").drop(*needed)
 
 
+def _within_reach(departure: Column, firsts: DataFrame, width: int) -> Column:
+    """Whether ``departure`` lies between the earliest ``at`` of some searched weekend and ``width`` after its last."""
+    spans = firsts.groupBy("weekend_no").agg(F.min("at"), F.max("at")).collect()
+    return reduce(or_, (departure.between(start, end + width) for _, start, end in spans), F.lit(False))
+
+
 def _by_destination(firsts: DataFrame, detours: DataFrame, seconds: DataFrame, width: int) -> DataFrame:
     """Each first flight once for every wanted destination that has a departure in its block of time or the next.
 
@@ -157,20 +165,24 @@ def _by_destination(firsts: DataFrame, detours: DataFrame, seconds: DataFrame, w
 
 
 def _with_cheapest_onward(instants: DataFrame, departures: DataFrame, width: int) -> DataFrame:
-    """Give each instant the least ``second`` among its hop's departures from ``at`` to ``at + width``.
+    """Give each instant the least ``second`` among its hop's departures from ``at`` to ``at + width``, in two parts.
 
     Time is cut into blocks of that width, so the range is the tail of one block and the head of the
-    next. Each departure is also moved one block back; both parts are then running minima in one block.
+    next. Each instant is also moved one block on; both parts are then running minima in one block.
+    An instant gets a row for each part that has a departure.
     """
-    at = F.col("at")
-    moved = departures.withColumn("moved", F.explode(F.array(F.lit(0), F.lit(1))))
-    events = instants.unionByName(moved.withColumn("at", at - F.col("moved") * F.lit(width)), allowMissingColumns=True)
-    events = events.withColumns({"block": _block(width), "arrival": F.col("moved").isNull()})
+    at, moved = F.col("at"), F.col("moved")
+    shift = moved * F.lit(width)
+    ends = instants.withColumn("moved", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("at", at + shift)
+    events = ends.unionByName(departures, allowMissingColumns=True)
+    # The block follows from ``at``, so it is added after the shuffle instead of being sent along.
+    events = events.repartition(*_SECOND_HOP, _block(width)).withColumn("block", _block(width))
     block = Window.partitionBy(*_SECOND_HOP, "block").rowsBetween(Window.unboundedPreceding, 0)
-    in_tail = F.min(F.when(F.col("moved") == 0, F.col("second"))).over(block.orderBy(at.desc(), "arrival"))
-    in_head = F.min(F.when(F.col("moved") == 1, F.col("second"))).over(block.orderBy(at, "arrival"))
-    found = events.withColumn("second", F.least(in_tail, in_head)).where(F.col("arrival") & F.col("second").isNotNull())
-    return found.select(*_SECOND_HOP, "at", "second")
+    # Departures, whose ``moved`` is null, sort first within an instant, so the range includes both its ends.
+    in_tail = F.min("second").over(block.orderBy(at.desc(), moved))
+    in_head = F.min("second").over(block.orderBy(at, moved))
+    cheapest = F.when(moved == 0, in_tail).when(moved == 1, in_head)
+    return events.select(*_SECOND_HOP, (at - shift).alias("at"), cheapest.alias("second")).dropna(subset="second")
 
 
 def _block(width: int) -> Column:
