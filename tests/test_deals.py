@@ -14,7 +14,7 @@ from farehouse.operators import ad_hoc, digest, payloads
 from farehouse.operators.deals import compute_deals, deals_on_dates, pulled_on
 from farehouse.plans import subscribers as subscriber_queries
 from farehouse.plans.subscribers_sql import SUBSCRIBER_DIGEST
-from tests.support import quote, rows_of, run_duckdb, table
+from tests.support import quote, rows_counted, rows_of, run_duckdb, table
 
 FARES = {
     ("BOS-MIA", "2021-03-03"): [28, 20, 20, 20],
@@ -135,3 +135,15 @@ def test_payloads_hold_every_link_in_one_layout_however_many(spark, quotes, user
     assert served[3] == served[4] == served[5] == []
     encoded = dict(rows_of(payloads.column_layout_payloads(users, home_deals), "user_id", "payload"))
     assert list(json.loads(encoded[1])["deep_link"].values()) == sum(links, [])
+
+
+def test_links_are_gathered_in_one_scan_with_repeats_kept_and_nulls_left_out(spark, quotes, tmp_path, like_a_cluster):
+    repeated = quote("BOS-TYS", "2021-03-06", 9)
+    today = [repeated, repeated, *(repeated | {column: None} for column in (*schemas.ROUTE, "deep_link"))]
+    today += [quote("BOS-BHB", "2021-03-06", 9, deep_link=None)]
+    table(spark, today, schemas.QUOTES).write.parquet(path := str(tmp_path / "today"))
+    top = digest.best_deals(compute_deals(quotes, SATURDAY))
+    home_deals = payloads.deals_by_home(top, spark.read.parquet(path))
+    served = [(deal.destination_airport_cd, deal.n_links, deal.links) for deal in dict(rows_of(home_deals))["BOS"]]
+    assert served == [("TYS", 2, [repeated["deep_link"]] * 2), ("BHB", 0, []), ("MIA", 0, [])]
+    assert len(rows_counted(home_deals, "Scan parquet", "numOutputRows")) == 1
